@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formatbench.operators import aggregate, conform
+from formatbench.operators import aggregate, bench, conform, line_items, storage
 from formatbench.sources import formats
 from formatbench.sources.tables import load_table, sales
 from formatbench.workspace import new_run_dir
@@ -93,3 +93,83 @@ def line_totals_by_part_type(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "line-totals") + "/sales"
     formats.write_parquet(sales(spark, folder), path)
     return aggregate.category_totals(formats.scan_parquet(spark, path))
+
+
+def rank_part_types_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Part types ranked within each brand by revenue, units and line count."""
+    metrics = line_items.brand_metrics(
+        load_table(spark, folder, "lineitem"), load_table(spark, folder, "part")
+    )
+    return line_items.rank_part_types(metrics)
+
+
+def best_part_type_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand and metric, the smallest part type and the worst type's multiple of ECONOMY."""
+    metrics = line_items.brand_metrics(
+        load_table(spark, folder, "lineitem"), load_table(spark, folder, "part")
+    )
+    return line_items.best_part_types(metrics)
+
+
+# ------------------------------------------------------------ recorded benchmark results
+
+
+def _results(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "bench_results")
+
+
+def rank_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Formats of every recorded run ranked by each metric, smallest first."""
+    return bench.rank_formats(_results(spark, folder))
+
+
+def best_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning format of every recorded run for each metric."""
+    return bench.best_formats(_results(spark, folder))
+
+
+def ratio_to_best(spark: SparkSession, folder: str) -> DataFrame:
+    """Each format's figures as multiples of its run's best."""
+    return bench.format_ratios(_results(spark, folder))
+
+
+def worst_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the worst format's storage and full read over Parquet's."""
+    return bench.parquet_factors(_results(spark, folder))
+
+
+def metric_means_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each metric per test type and format."""
+    return bench.metric_means(_results(spark, folder))
+
+
+def win_counts_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each format wins each metric across recorded runs."""
+    return bench.win_counts(_results(spark, folder))
+
+
+def missing_format_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Formats without a result in a recorded run."""
+    return bench.missing_formats(_results(spark, folder))
+
+
+# ------------------------------------------------------------ stored dataset listings
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "dataset_files")
+
+
+def storage_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files and bytes of every stored dataset and format folder."""
+    return storage.dataset_sizes(_listing(spark, folder))
+
+
+def storage_ratio_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Each format's size relative to its dataset's smallest, and the largest over Parquet."""
+    return storage.size_ratios(storage.dataset_sizes(_listing(spark, folder)))
+
+
+def storage_by_format_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bytes and files per format over all datasets, with shares and Parquet multiples."""
+    return storage.format_totals(storage.dataset_sizes(_listing(spark, folder)))
