@@ -22,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formatbench.operators import aggregate, bench, conform, line_items, storage
-from formatbench.sources import formats
+from formatbench.plans import landing
+from formatbench.sources import exports, formats
+from formatbench.streaming import landing as stream_landing
+from formatbench.streaming import totals as stream_totals
 from formatbench.sources.tables import load_table, sales
 from formatbench.workspace import new_run_dir
 
@@ -173,3 +176,74 @@ def storage_ratio_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def storage_by_format_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stored bytes and files per format over all datasets, with shares and Parquet multiples."""
     return storage.format_totals(storage.dataset_sizes(_listing(spark, folder)))
+
+
+# ------------------------------------------------------------ landed exports
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "order_text_lines")
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows from the accepted landed CSV lines."""
+    return exports.scan_csv(_lines(spark, folder))
+
+
+def scan_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows from the accepted landed JSON lines."""
+    return exports.scan_json(_lines(spark, folder))
+
+
+def export_line_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that neither parser accepts, with a reason."""
+    return exports.export_line_errors(_lines(spark, folder))
+
+
+def category_totals_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals computed straight from the accepted landed lines."""
+    return aggregate.category_totals(exports.scan_exports(_lines(spark, folder)))
+
+
+def filter_category_from_exports(
+    spark: SparkSession, folder: str, category: str = "Electronics"
+) -> DataFrame:
+    """One category's orders read straight from the accepted landed lines."""
+    return aggregate.filter_category(exports.scan_exports(_lines(spark, folder)), category)
+
+
+def infer_export_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and types of the landed exports, inferred without a schema."""
+    return exports.infer_export_schema(_lines(spark, folder))
+
+
+def convert_exports_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the export lines as one typed Parquet orders dataset plus a quarantine."""
+    root = new_run_dir(spark, "landing")
+    orders_path, quarantine_path = landing.land_exports(
+        _lines(spark, folder), f"{root}/orders", f"{root}/quarantine"
+    )
+    return formats.scan_parquet(spark, orders_path)
+
+
+# ------------------------------------------------------------ streams
+
+
+def stream_exports_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the export lines with the streaming landing job, then read the orders dataset."""
+    root = new_run_dir(spark, "stream-landing")
+    source = f"{folder.rstrip('/')}/order_text_lines.parquet"
+    stream_landing.land_available_exports(
+        spark, source, f"{root}/orders", f"{root}/quarantine", f"{root}/checkpoints"
+    )
+    return formats.scan_parquet(spark, f"{root}/orders")
+
+
+def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals of the order feed maintained by a streaming aggregation."""
+    root = new_run_dir(spark, "stream-totals")
+    query = stream_totals.start_category_totals(
+        spark, f"{folder.rstrip('/')}/order_records.parquet", f"{root}/totals", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_totals.published_totals(spark, f"{root}/totals")
