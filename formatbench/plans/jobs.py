@@ -20,13 +20,15 @@ The input tables are:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formatbench.operators import aggregate, bench, conform, line_items, storage
-from formatbench.plans import landing
-from formatbench.sources import exports, formats
+from formatbench.operators import aggregate, bench, conform, line_items, storage, validate
+from formatbench.plans import compare, copies, export, landing, report, roundtrip
+from formatbench.schema import ORDER_SCHEMA
+from formatbench.sources import exports, formats, synthetic
+from formatbench.sources.tables import load_table, sales
 from formatbench.streaming import landing as stream_landing
 from formatbench.streaming import totals as stream_totals
-from formatbench.sources.tables import load_table, sales
 from formatbench.workspace import new_run_dir
 
 
@@ -247,3 +249,168 @@ def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream_totals.published_totals(spark, f"{root}/totals")
+
+
+# ------------------------------------------------------------ validation
+
+
+def order_domain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the order feed breaking each domain and vocabulary rule."""
+    vocabulary = synthetic.vocabulary_from_table(load_table(spark, folder, "order_vocab"))
+    return validate.order_domain_check(_orders(spark, folder), vocabulary)
+
+
+# ------------------------------------------------------------ format copies
+
+
+def write_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order feed as Snappy Parquet and read the written dataset back."""
+    path = new_run_dir(spark, "write-parquet") + "/orders.parquet"
+    formats.write_parquet(_orders(spark, folder), path)
+    return formats.scan_parquet(spark, path)
+
+
+def write_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Conform the order feed, write it as uncompressed Avro and read it back.
+
+    Fails, writing nothing, when a conformed row holds a null in a required field.
+    """
+    path = new_run_dir(spark, "write-avro") + "/orders.avro"
+    copies.write_order_avro(conform.conform_schema(_orders(spark, folder)), path)
+    return formats.scan_avro(spark, path)
+
+
+def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the conformed order feed as CSV and read it back under the declared record."""
+    path = new_run_dir(spark, "write-csv") + "/orders.csv"
+    formats.write_csv(conform.conform_schema(_orders(spark, folder)), path)
+    return formats.read_table(spark, path, "CSV", ORDER_SCHEMA)
+
+
+def write_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the conformed order feed as JSON Lines and read it back under the declared record."""
+    path = new_run_dir(spark, "write-json") + "/orders.json"
+    formats.write_json(conform.conform_schema(_orders(spark, folder)), path)
+    return formats.read_table(spark, path, "JSON", ORDER_SCHEMA)
+
+
+def scan_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """An Avro copy of the conformed feed, keeping rows valid for the record, read in full."""
+    path = new_run_dir(spark, "scan-avro") + "/orders.avro"
+    conformed = conform.conform_schema(_orders(spark, folder))
+    copies.write_order_avro(conformed.where(~conform.any_required_null()), path)
+    return formats.scan_avro(spark, path)
+
+
+def category_totals_each_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals computed on each stored format copy of the order feed."""
+    stored = copies.order_copies(spark, _orders(spark, folder), new_run_dir(spark, "each-format"))
+    return copies.per_format(stored, lambda df: aggregate.category_totals(df))
+
+
+def filter_category_each_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Electronics orders read from each stored format copy: rows and summed total price."""
+    stored = copies.order_copies(spark, _orders(spark, folder), new_run_dir(spark, "each-format"))
+    return copies.per_format(
+        stored,
+        lambda df: aggregate.filter_category(df, "Electronics").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("total_price").alias("total_price")
+        ),
+    )
+
+
+def read_filtered_each_format(spark: SparkSession, folder: str, filters=None) -> DataFrame:
+    """One filter applied to each stored format copy: matching rows and summed quantity."""
+    filters = filters or [("product_category", "=", "Electronics")]
+    stored = copies.order_copies(spark, _orders(spark, folder), new_run_dir(spark, "each-format"))
+    return copies.per_format(
+        stored,
+        lambda df: formats.read_filtered(df, filters).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.col("quantity").cast("bigint")).alias("quantity")
+        ),
+    )
+
+
+def read_columns_each_format(spark: SparkSession, folder: str) -> DataFrame:
+    """The aggregate's four columns read from each stored format copy."""
+    stored = copies.order_copies(spark, _orders(spark, folder), new_run_dir(spark, "each-format"))
+    return copies.per_format(stored, lambda df: formats.read_columns(df))
+
+
+def roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the conformed feed that do not survive each format's write and read."""
+    conformed = conform.conform_schema(_orders(spark, folder))
+    return roundtrip.roundtrip_orders(spark, conformed, new_run_dir(spark, "roundtrip"))
+
+
+def roundtrip_shared_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether events and documents survive every format's write and read."""
+    tables = {name: load_table(spark, folder, name) for name in ("events", "documents")}
+    return roundtrip.roundtrip_tables(spark, tables, new_run_dir(spark, "roundtrip-shared"))
+
+
+def export_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order feed to all four formats; the manifest of paths, sizes and rows."""
+    return export.export_formats(_orders(spark, folder), new_run_dir(spark, "export"))
+
+
+def compare_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark the four formats on the order feed; one metrics row per format."""
+    root = new_run_dir(spark, "compare")
+    return compare.compare_formats(
+        _orders(spark, folder), root, results_path=f"{root}/performance_results"
+    )
+
+
+def compare_formats_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The format benchmark on line items joined to parts, filtering on ECONOMY."""
+    root = new_run_dir(spark, "compare-line-items")
+    return compare.compare_formats(sales(spark, folder), root, category="ECONOMY")
+
+
+# ------------------------------------------------------------ generated orders
+
+
+def _vocabulary(spark: SparkSession, folder: str) -> synthetic.Vocabulary:
+    return synthetic.vocabulary_from_table(load_table(spark, folder, "order_vocab"))
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic orders as the order feed holds, seed 42, vocabularies from the table."""
+    n = _orders(spark, folder).count()
+    return synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
+
+
+def generate_and_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate as many orders as the feed holds and write them to all four formats."""
+    n = _orders(spark, folder).count()
+    generated = synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
+    return export.export_formats(generated, new_run_dir(spark, "generate-export"))
+
+
+def _preset(spark: SparkSession, folder: str, n: int, test_type: str) -> DataFrame:
+    root = new_run_dir(spark, f"benchmark-{test_type}")
+    generated = synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
+    metrics = compare.compare_formats(generated, root, results_path=f"{root}/performance_results")
+    report.write_report(metrics, n, test_type, f"{root}/performance_report_{test_type}")
+    return metrics
+
+
+def benchmark_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """The quick preset: compare the four formats on 1,000,000 generated orders."""
+    return _preset(spark, folder, synthetic.QUICK_RECORDS, "quick")
+
+
+def benchmark_medium(spark: SparkSession, folder: str) -> DataFrame:
+    """The medium preset: compare the four formats on 5,000,000 generated orders."""
+    return _preset(spark, folder, synthetic.MEDIUM_RECORDS, "medium")
+
+
+def benchmark_full(spark: SparkSession, folder: str) -> DataFrame:
+    """The full preset: compare the four formats on 10,485,760 generated orders."""
+    return _preset(spark, folder, synthetic.FULL_RECORDS, "full")
+
+
+def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A Markdown report per recorded benchmark run."""
+    return report.run_reports(_results(spark, folder))
