@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formatbench.schema import STORED_ORDER_SCHEMA
+
 
 def _col(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -126,3 +128,47 @@ def profile_dataset(df: DataFrame) -> DataFrame:
         F.col("_rows").alias("row_count"),
         F.lit(len(fields)).alias("column_count"),
     )
+
+
+# DuckDB statements over the stored tables (registered as views by name) that
+# state what the order-table questions return.
+
+CATEGORY_TOTALS_SQL = """
+SELECT product_category,
+       coalesce(sum(CASE WHEN isnan(CAST(CAST(total_price AS VARCHAR) AS DOUBLE)) THEN NULL ELSE total_price END), 0.0) AS total_price,
+       CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(order_id) AS order_id
+FROM order_records
+WHERE product_category IS NOT NULL
+GROUP BY product_category
+ORDER BY product_category
+"""
+
+ELECTRONICS_ORDERS_SQL = "SELECT * FROM order_records WHERE product_category = 'Electronics'"
+
+FIRST_FIVE_ORDERS_SQL = "SELECT * FROM order_records ORDER BY order_id LIMIT 5"
+
+ALL_ORDERS_SQL = "SELECT * FROM order_records"
+
+AGGREGATE_COLUMNS_SQL = "SELECT product_category, total_price, quantity, order_id FROM order_records"
+
+
+def _profile_sql() -> str:
+    parts = []
+    for position, field in enumerate(STORED_ORDER_SCHEMA.fields, start=1):
+        name = field.name
+        if isinstance(field.dataType, T.StringType):
+            size = f"coalesce(sum(strlen({name})), 0)"
+        else:
+            width = 4 if isinstance(field.dataType, T.IntegerType) else 8
+            size = f"count({name}) * {width}"
+        parts.append(
+            f"SELECT '{name}' AS column_name, {position} AS position, "
+            f"'{field.dataType.simpleString()}' AS data_type, count({name}) AS non_null, "
+            f"count(*) - count({name}) AS nulls, CAST({size} AS BIGINT) AS logical_bytes, "
+            f"count(*) AS row_count, {len(STORED_ORDER_SCHEMA.fields)} AS column_count FROM order_records"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+ORDER_PROFILE_SQL = _profile_sql()

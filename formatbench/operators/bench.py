@@ -45,20 +45,18 @@ def format_rank_column(col: Column) -> Column:
     return result
 
 
-def clean_results(results: DataFrame, by_run: bool = True) -> DataFrame:
+def clean_results(results: DataFrame, by_run: bool = True, keep_unknown: bool = False) -> DataFrame:
     """Exact repeats counted once and format names in canonical spelling.
 
-    Rows whose format is none of the four are dropped. With ``by_run`` the rows
+    Rows whose format is none of the four are dropped (kept with a null format
+    when ``keep_unknown``). With ``by_run`` the rows
     are hash-partitioned by ``run_id`` before the de-duplication, so the
     de-duplication and every later per-run window or aggregate share that one
     shuffle.
     """
     rows = results.repartition("run_id") if by_run else results
-    return (
-        rows.dropDuplicates()
-        .withColumn("format", canonical_format_column(F.col("format")))
-        .where(F.col("format").isNotNull())
-    )
+    clean = rows.dropDuplicates().withColumn("format", canonical_format_column(F.col("format")))
+    return clean if keep_unknown else clean.where(F.col("format").isNotNull())
 
 
 def rank_formats(results: DataFrame) -> DataFrame:
@@ -134,9 +132,88 @@ def missing_formats(results: DataFrame) -> DataFrame:
     Per run the set of present formats holds at most four names, so the
     per-run set is bounded however many rows a run repeats.
     """
-    clean = clean_results(results)
+    clean = clean_results(results, keep_unknown=True)
     present = clean.groupBy("run_id").agg(F.collect_set("format").alias("_present"))
     everything = F.array(*[F.lit(f) for f in FORMATS])
     return present.select(
         "run_id", F.explode(F.array_except(everything, F.col("_present"))).alias("format")
     )
+
+
+# DuckDB statements over bench_results: the cleaned results, their long form,
+# and what each question returns.
+_CLEAN_RESULTS_SQL = """
+WITH c AS (
+  SELECT run_id, test_type, record_count,
+         CASE lower(trim(format)) WHEN 'parquet' THEN 'Parquet' WHEN 'avro' THEN 'Avro'
+              WHEN 'csv' THEN 'CSV' WHEN 'json' THEN 'JSON' END AS format,
+         storage_mb, write_time_sec, read_full_time_sec, read_sample_time_sec, aggregation_time_sec
+  FROM (SELECT DISTINCT * FROM bench_results)
+), k AS (
+  SELECT *, CASE format WHEN 'Parquet' THEN 0 WHEN 'Avro' THEN 1 WHEN 'CSV' THEN 2 ELSE 3 END AS k
+  FROM c WHERE format IS NOT NULL
+), long AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT run_id, format, k, '{m}' AS metric, {m} AS value FROM k WHERE {m} IS NOT NULL AND NOT isnan(CAST(CAST({m} AS VARCHAR) AS DOUBLE))"
+    for m in METRICS
+) + "\n)\n"
+
+RANK_FORMATS_SQL = _CLEAN_RESULTS_SQL + """
+SELECT run_id, metric, format, value,
+       CAST(row_number() OVER (PARTITION BY run_id, metric ORDER BY value, k) AS INTEGER) AS rank
+FROM long
+"""
+
+BEST_FORMATS_SQL = _CLEAN_RESULTS_SQL + """
+SELECT run_id, metric, first(format ORDER BY value, k) AS best_format, min(value) AS best_value
+FROM long GROUP BY run_id, metric
+"""
+
+WIN_COUNTS_SQL = _CLEAN_RESULTS_SQL + """
+SELECT metric, best_format AS format, count(*) AS wins FROM (
+  SELECT run_id, metric, first(format ORDER BY value, k) AS best_format FROM long GROUP BY run_id, metric
+) GROUP BY metric, best_format
+"""
+
+FORMAT_RATIOS_SQL = _CLEAN_RESULTS_SQL + """
+, v AS (
+  SELECT run_id, format,
+""" + ",\n".join(
+    f"         CASE WHEN isnan(CAST(CAST({m} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {m} END AS {m}" for m in RATIO_METRICS
+) + """
+  FROM k
+)
+SELECT run_id, format,
+""" + ",\n".join(
+    f"       {m} / nullif(min({m}) OVER (PARTITION BY run_id), 0) AS {n}"
+    for m, n in zip(RATIO_METRICS, RATIO_NAMES)
+) + """
+FROM v
+"""
+
+PARQUET_FACTORS_SQL = _CLEAN_RESULTS_SQL + """
+SELECT run_id,
+       max(storage_mb) / nullif(max(CASE WHEN format = 'Parquet' THEN storage_mb END), 0) AS storage_factor,
+       max(read_full_time_sec) / nullif(max(CASE WHEN format = 'Parquet' THEN read_full_time_sec END), 0) AS read_factor
+FROM (
+  SELECT run_id, format,
+         CASE WHEN isnan(CAST(CAST(storage_mb AS VARCHAR) AS DOUBLE)) THEN NULL ELSE storage_mb END AS storage_mb,
+         CASE WHEN isnan(CAST(CAST(read_full_time_sec AS VARCHAR) AS DOUBLE)) THEN NULL ELSE read_full_time_sec END AS read_full_time_sec
+  FROM k
+)
+GROUP BY run_id
+HAVING bool_or(format = 'Parquet')
+"""
+
+METRIC_MEANS_SQL = _CLEAN_RESULTS_SQL + """
+SELECT test_type, format, count(DISTINCT run_id) AS runs,
+""" + ",\n".join(f"       avg(CASE WHEN isnan(CAST(CAST({m} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {m} END) AS {m}" for m in METRICS) + """
+FROM k GROUP BY test_type, format
+"""
+
+MISSING_FORMATS_SQL = _CLEAN_RESULTS_SQL + """
+SELECT r.run_id, f.format
+FROM (SELECT DISTINCT run_id FROM bench_results) r,
+     (VALUES ('Parquet'), ('Avro'), ('CSV'), ('JSON')) f(format)
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.run_id = r.run_id AND k.format = f.format)
+"""

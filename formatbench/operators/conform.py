@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.schema import ORDER_SCHEMA, REQUIRED_COLUMNS
+from formatbench.schema import ORDER_FIELDS, ORDER_SCHEMA, REQUIRED_COLUMNS
 
 
 def _conformed(name: str, source: T.DataType, target: T.DataType) -> Column:
@@ -70,3 +70,33 @@ def avro_schema_violations(conformed: DataFrame, columns: list[str] = REQUIRED_C
         .groupBy("order_id", "column_name")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def _conformed_select() -> str:
+    items = []
+    for name, dtype in ORDER_FIELDS:
+        if name == "customer_rating":
+            items.append(
+                "CAST(trunc(CASE WHEN isnan(CAST(CAST(customer_rating AS VARCHAR) AS DOUBLE)) THEN NULL ELSE customer_rating END) AS INTEGER)"
+                " AS customer_rating"
+            )
+        elif isinstance(dtype, T.DoubleType):
+            items.append(f"CASE WHEN isnan(CAST(CAST({name} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {name} END AS {name}")
+        else:
+            items.append(name)
+    return "SELECT " + ", ".join(items) + " FROM order_records"
+
+
+# DuckDB statements: the conformed order rows, and the required-field nulls among them.
+# NaN is tested on the value's text form throughout these statements, because
+# DuckDB folds isnan() on a Parquet column to false from column statistics,
+# which do not record NaN.
+CONFORMED_ORDERS_SQL = _conformed_select()
+
+REQUIRED_NULLS_SQL = (
+    f"WITH c AS ({CONFORMED_ORDERS_SQL}), u AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT order_id, '{c}' AS column_name FROM c WHERE {c} IS NULL" for c in REQUIRED_COLUMNS
+    )
+    + ")\nSELECT order_id, column_name, count(*) AS rows FROM u GROUP BY order_id, column_name"
+)

@@ -65,3 +65,49 @@ def best_part_types(metrics: DataFrame, baseline: str = "ECONOMY") -> DataFrame:
         "best_value",
         F.when(F.col("_base") != 0, F.col("_worst") / F.col("_base")).alias("worst_vs_economy"),
     )
+
+
+# DuckDB statements over lineitem and part: the joined category totals, and the
+# brand metrics with their rankings and winners.
+LINE_TOTALS_BY_PART_TYPE_SQL = """
+SELECT p_type AS product_category,
+       coalesce(sum(CASE WHEN isnan(CAST(CAST(l_extendedprice AS VARCHAR) AS DOUBLE)) THEN NULL ELSE l_extendedprice END), 0.0) AS total_price,
+       CAST(sum(CAST(trunc(l_quantity) AS INTEGER)) AS BIGINT) AS quantity,
+       count(l_orderkey) AS order_id
+FROM lineitem JOIN part ON l_partkey = p_partkey
+WHERE p_type IS NOT NULL
+GROUP BY p_type
+ORDER BY p_type
+"""
+
+_BRAND_METRICS_SQL = """
+WITH m AS (
+  SELECT p_brand, p_type,
+         sum(CASE WHEN isnan(CAST(CAST(l_extendedprice AS VARCHAR) AS DOUBLE)) THEN NULL ELSE l_extendedprice END) AS revenue,
+         sum(CASE WHEN isnan(CAST(CAST(l_quantity AS VARCHAR) AS DOUBLE)) THEN NULL ELSE l_quantity END) AS units,
+         CAST(count(*) AS DOUBLE) AS lines
+  FROM lineitem JOIN part ON l_partkey = p_partkey
+  WHERE p_type IS NOT NULL
+  GROUP BY p_brand, p_type
+), long AS (
+  SELECT p_brand, p_type, 'revenue' AS metric, revenue AS value FROM m WHERE revenue IS NOT NULL
+  UNION ALL SELECT p_brand, p_type, 'units', units FROM m WHERE units IS NOT NULL
+  UNION ALL SELECT p_brand, p_type, 'lines', lines FROM m WHERE lines IS NOT NULL
+)
+"""
+
+RANK_PART_TYPES_BY_BRAND_SQL = _BRAND_METRICS_SQL + """
+SELECT p_brand, metric, p_type, value,
+       CAST(row_number() OVER (PARTITION BY p_brand, metric ORDER BY value, p_type) AS INTEGER) AS rank
+FROM long
+"""
+
+BEST_PART_TYPE_BY_BRAND_SQL = _BRAND_METRICS_SQL + """
+SELECT p_brand, metric,
+       arg_min(p_type, (value, p_type)) AS best_type,
+       min(value) AS best_value,
+       CASE WHEN max(CASE WHEN p_type = 'ECONOMY' THEN value END) <> 0
+            THEN max(value) / max(CASE WHEN p_type = 'ECONOMY' THEN value END) END AS worst_vs_economy
+FROM long
+GROUP BY p_brand, metric
+"""

@@ -114,3 +114,46 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select(F.col("path"), F.col("length"), F.col("modificationTime").alias("modified_at"))
     )
+
+
+# DuckDB statements over dataset_files: data files and bytes per dataset and
+# format folder, and the ratios and totals built on them.
+DATASET_SIZES_SQL = """
+WITH p AS (
+  SELECT string_split(path, '/') AS parts, length FROM (SELECT DISTINCT path, length FROM dataset_files)
+), f AS (
+  SELECT array_to_string(parts[1:4], '/') AS dataset, lower(parts[5]) AS format, length,
+         NOT coalesce(list_bool_or(list_transform(parts[6:], lambda x: starts_with(x, '_') OR starts_with(x, '.'))), false) AS is_data
+  FROM p WHERE len(parts) >= 5
+), sizes AS (
+  SELECT dataset, format,
+         count(*) FILTER (WHERE is_data) AS files,
+         CAST(coalesce(sum(length) FILTER (WHERE is_data), 0) AS BIGINT) AS size_bytes
+  FROM f WHERE format IS NOT NULL AND format <> ''
+  GROUP BY dataset, format
+)
+"""
+
+STORAGE_SIZE_SQL = DATASET_SIZES_SQL + """
+SELECT dataset, format, files, size_bytes, size_bytes / 1048576.0 AS size_mb FROM sizes
+"""
+
+SIZE_RATIOS_SQL = DATASET_SIZES_SQL + """
+SELECT dataset, format, size_bytes / 1048576.0 AS size_mb,
+       CAST(size_bytes AS DOUBLE) / nullif(min(size_bytes) OVER (PARTITION BY dataset), 0) AS ratio_to_best,
+       CAST(max(size_bytes) OVER (PARTITION BY dataset) AS DOUBLE)
+         / nullif(max(CASE WHEN format = 'parquet' THEN size_bytes END) OVER (PARTITION BY dataset), 0) AS parquet_factor
+FROM sizes
+"""
+
+FORMAT_TOTALS_SQL = DATASET_SIZES_SQL + """
+, t AS (
+  SELECT format, count(*) AS datasets, CAST(sum(files) AS BIGINT) AS files,
+         CAST(sum(size_bytes) AS BIGINT) AS size_bytes
+  FROM sizes GROUP BY format
+)
+SELECT format, datasets, files, size_bytes, size_bytes / 1048576.0 AS size_mb,
+       CAST(size_bytes AS DOUBLE) / nullif((SELECT sum(size_bytes) FROM t), 0) AS share,
+       CAST(size_bytes AS DOUBLE) / nullif((SELECT max(size_bytes) FROM t WHERE format = 'parquet'), 0) AS vs_parquet
+FROM t
+"""

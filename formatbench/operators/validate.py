@@ -120,3 +120,64 @@ def order_domain_check(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counts.select(F.explode(F.array(*entries)).alias("r"), F.col("_rows").alias("rows")).select(
         "r.rule", "r.violations", "rows"
     )
+
+
+def _domain_check_sql() -> str:
+    def matches(c: str, pattern: str) -> str:
+        return f"coalesce(regexp_full_match({c}, '{pattern.strip('^$')}'), false)"
+
+    def numbered(c: str, pattern: str, low: int, high: int) -> str:
+        return f"({matches(c, pattern)} AND coalesce(TRY_CAST(substr({c}, 6) AS BIGINT) BETWEEN {low} AND {high}, false))"
+
+    def in_range(c: str, low: float, high: float) -> str:
+        return f"coalesce(NOT isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) AND {c} BETWEEN {low} AND {high}, false)"
+
+    def member(c: str, kind: str) -> str:
+        return f"coalesce({c} IN (SELECT value FROM order_vocab WHERE kind = '{kind}'), false)"
+
+    def child(c: str, parent: str, kind: str) -> str:
+        return (
+            f"EXISTS (SELECT 1 FROM order_vocab v WHERE v.kind = '{kind}' "
+            f"AND v.parent = o.{parent} AND v.value = o.{c})"
+        )
+
+    def date(c: str) -> str:
+        return (
+            f"({matches(c, DATE_PATTERN)} AND try_strptime({c}, '%Y-%m-%dT%H:%M:%S') IS NOT NULL "
+            f"AND coalesce({c} BETWEEN '{FIRST_DATE}' AND '{LAST_DATE}', false))"
+        )
+
+    rules = [
+        ("order_id", matches("order_id", ORDER_ID_PATTERN)),
+        ("customer_id", numbered("customer_id", CUSTOMER_ID_PATTERN, 1, 1_000_000)),
+        ("product_id", numbered("product_id", PRODUCT_ID_PATTERN, 1, 50_000)),
+        ("customer_email", matches("customer_email", EMAIL_PATTERN)),
+        ("postal_code", matches("postal_code", POSTAL_CODE_PATTERN)),
+        ("product_category", member("product_category", "category")),
+        ("country", member("country", "country")),
+        ("payment_method", member("payment_method", "payment_method")),
+        ("order_status", member("order_status", "order_status")),
+        ("product_name", child("product_name", "product_category", "product")),
+        ("city", child("city", "country", "city")),
+        ("quantity", in_range("quantity", 1, 10)),
+        ("unit_price", in_range("unit_price", 5, 500)),
+        ("discount_percent", in_range("discount_percent", 0, 30)),
+        ("tax_percent", in_range("tax_percent", 0, 20)),
+        ("shipping_cost", in_range("shipping_cost", 0, 50)),
+        ("line_total", "coalesce(abs(total_price - quantity * unit_price) <= 0.005, false)"),
+        ("order_date", date("order_date")),
+        ("shipping_date", f"(shipping_date IS NULL OR {date('shipping_date')})"),
+        ("delivery_date", f"(delivery_date IS NULL OR {date('delivery_date')})"),
+        ("customer_rating", "(customer_rating IS NULL OR coalesce(customer_rating IN (1, 2, 3, 4, 5), false))"),
+    ]
+    flags = ",\n  ".join(f"CASE WHEN {valid} THEN 0 ELSE 1 END AS {name}" for name, valid in rules)
+    unions = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS rule, CAST(sum({name}) AS BIGINT) AS violations, count(*) AS rows FROM flags"
+        for name, _ in rules
+    )
+    return f"WITH flags AS (SELECT\n  {flags}\nFROM order_records o)\n{unions}"
+
+
+# DuckDB statement: rows breaking each domain rule, with the vocabularies read
+# from order_vocab.
+ORDER_DOMAIN_CHECK_SQL = _domain_check_sql()
