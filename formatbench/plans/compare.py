@@ -137,6 +137,7 @@ def compare_formats(
     category: str = "Electronics",
     key: str = "product_category",
     results_path: str | None = None,
+    warmup: bool = True,
 ) -> DataFrame:
     """Write, size and time each requested format on ``df``; one metrics row per format.
 
@@ -144,6 +145,11 @@ def compare_formats(
     read_sample_time_sec, aggregation_time_sec, rows_read, rows_filtered,
     groups, status ('ok' or 'failed') and error. Times are wall seconds.
     ``results_path``, if given, receives the metrics as CSV with a header.
+
+    With ``warmup`` each format's writer and readers first run untimed on a
+    small slice (a few thousand rows written under ``<root>/_warmup``, one part
+    file read back), so the timings measure the format rather than the JVM
+    compiling its code paths on first use.
     """
     spark = df.sparkSession
     chosen = requested_formats(formats_requested)
@@ -153,7 +159,9 @@ def compare_formats(
     try:
         for fmt in chosen:
             try:
-                rows.append(_run_format(spark, source, root, fmt, category, key, required_nulls))
+                rows.append(
+                    _run_format(spark, source, root, fmt, category, key, required_nulls, warmup)
+                )
             except Exception as error:  # a failing format is reported, the rest continue
                 log.exception("format %s failed", fmt)
                 rows.append(_failed(fmt, f"{type(error).__name__}: {error}"[:2000]))
@@ -173,6 +181,7 @@ def _run_format(
     category: str,
     key: str,
     required_nulls: int,
+    warmup: bool = True,
 ) -> dict:
     path = dataset_path(root, fmt)
     if fmt == "Avro":
@@ -184,13 +193,17 @@ def _run_format(
     else:
         data, schema = source, source.schema
 
+    read_schema = None if fmt in ("Parquet", "Avro") else schema
+    if warmup:
+        _warm_up(spark, data, f"{root.rstrip('/')}/_warmup/{fmt.lower()}", fmt, schema, category, key)
+
     start = time.perf_counter()
     formats.write_table(data, path, fmt, schema if fmt == "Avro" else None)
     write_time = time.perf_counter() - start
     size_bytes = formats.storage_size(spark, path)
 
     def stored() -> DataFrame:
-        return formats.read_table(spark, path, fmt, None if fmt in ("Parquet", "Avro") else schema)
+        return formats.read_table(spark, path, fmt, read_schema)
 
     full_time, rows_read = _observed_noop(stored(), f"{fmt}-full")
     sample_time, rows_filtered = _observed_noop(filter_category(stored(), category, key), f"{fmt}-sample")
@@ -208,3 +221,24 @@ def _run_format(
         "status": "ok",
         "error": None,
     }
+
+
+WARMUP_ROWS = 100_000
+
+
+def _warm_up(
+    spark: SparkSession,
+    data: DataFrame,
+    path: str,
+    fmt: str,
+    schema: T.StructType,
+    category: str,
+    key: str,
+) -> None:
+    """Run a format's write and three reads once, untimed, on a small slice."""
+    formats.write_table(data.limit(WARMUP_ROWS), path, fmt, schema if fmt == "Avro" else None)
+    read_schema = None if fmt in ("Parquet", "Avro") else schema
+    sample = formats.read_table(spark, path, fmt, read_schema)
+    _observed_noop(sample, f"{fmt}-warm-full")
+    _observed_noop(filter_category(sample, category, key), f"{fmt}-warm-sample")
+    _observed_noop(category_totals(sample, key=key), f"{fmt}-warm-aggregate")
