@@ -186,6 +186,7 @@ def _run_format(
     path = dataset_path(root, fmt)
     if fmt == "Avro":
         if required_nulls:
+            log.warning("Avro skipped: %d rows hold a null in a required column", required_nulls)
             return _failed(
                 fmt, f"{required_nulls} rows hold a null in a required column of the Avro record"
             )
