@@ -86,6 +86,28 @@ def random_child_choice(base: Column, tag: str, parent: Column, children: dict[s
     return F.when(F.size(options) > 0, F.element_at(options, index))
 
 
+def random_identity(base: Column, tag: str, domain: str) -> tuple[Column, Column]:
+    """A random name (two tokens of 8 and 10 ``A-Z0-9`` characters) and e-mail address.
+
+    The address is ten lower-case ``a-z0-9`` characters, ``@`` and ``domain``;
+    the name and address are drawn independently.
+    """
+    name = F.concat(
+        random_token(base, f"{tag}_name.first", 8), F.lit(" "), random_token(base, f"{tag}_name.last", 10)
+    )
+    email = F.concat(F.lower(random_token(base, f"{tag}_email", 10)), F.lit("@" + domain))
+    return name, email
+
+
+def line_total(quantity: Column, unit_cents: Column) -> Column:
+    """Quantity times a unit price in whole cents, as a double exact to the cent.
+
+    Computed in integer cents so no binary rounding creeps in before the one
+    division; discounts, tax and shipping are not applied.
+    """
+    return (quantity.cast("bigint") * unit_cents.cast("bigint")).cast("double") / F.lit(100.0)
+
+
 def random_timestamp_text(base: Column, tag: str, start: str, days: int) -> Column:
     """``start`` plus 0 to ``days - 1`` days plus 0 to 86400 seconds, as ``yyyy-MM-ddTHH:mm:ss`` text.
 

@@ -15,24 +15,33 @@ from formatbench.operators import ranking
 BRAND_METRICS: list[str] = ["revenue", "units", "lines"]
 
 
+def _finite(name: str):
+    return F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))
+
+
 def brand_metrics(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Per brand (null is its own brand) and non-null part type: revenue, units, lines.
 
     Revenue and units skip null and NaN and are null when nothing is left;
-    lines counts every joined line. The join lets Catalyst choose its strategy
-    (a broadcast of ``part`` while it is small, else a sort-merge join whose
-    skewed keys adaptive execution splits); the aggregate is partial, so only
-    one row per brand and type per task crosses the shuffle.
+    lines counts every joined line. Line items are first summed per part key
+    (combined map-side, so a part holding a large share of all lines costs one
+    row per task), and only those per-part sums are joined to ``part``: the
+    join sees one row per part instead of one per line. Catalyst picks the join
+    strategy (a broadcast of the smaller side while it is small, else a
+    sort-merge join whose skewed keys adaptive execution splits).
     """
-    joined = lineitem.join(part, lineitem["l_partkey"] == part["p_partkey"], "inner").where(
+    per_part = lineitem.where(F.col("l_partkey").isNotNull()).groupBy("l_partkey").agg(
+        F.sum(_finite("l_extendedprice")).alias("_revenue"),
+        F.sum(_finite("l_quantity")).alias("_units"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    joined = per_part.join(part, per_part["l_partkey"] == part["p_partkey"], "inner").where(
         F.col("p_type").isNotNull()
     )
     return joined.groupBy("p_brand", "p_type").agg(
-        F.sum(F.nanvl(F.col("l_extendedprice").cast("double"), F.lit(None).cast("double"))).alias(
-            "revenue"
-        ),
-        F.sum(F.nanvl(F.col("l_quantity").cast("double"), F.lit(None).cast("double"))).alias("units"),
-        F.count(F.lit(1)).cast("double").alias("lines"),
+        F.sum("_revenue").alias("revenue"),
+        F.sum("_units").alias("units"),
+        F.sum("_lines").cast("double").alias("lines"),
     )
 
 

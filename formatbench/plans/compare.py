@@ -113,18 +113,25 @@ def _failed(fmt: str, error: str) -> dict:
     }
 
 
-def materialize(df: DataFrame, check_required: bool) -> tuple[DataFrame, int, int]:
-    """Persist ``df`` and compute it once; return it, its row count and its required-null rows."""
+def materialize(
+    df: DataFrame, check_required: bool, required: Sequence[str] | None = None
+) -> tuple[DataFrame, int, int]:
+    """Persist ``df`` and compute it once; return it, its row count and its required-null rows.
+
+    With ``check_required`` the same pass counts rows holding a null (after
+    conforming order rows, so NaN counts as missing) in one of ``required``
+    (default: the order record's required columns).
+    """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     observation = Observation("input")
     metrics = [F.count(F.lit(1)).alias("rows")]
-    if check_required:
-        conformed_nulls = any_required_null(REQUIRED_COLUMNS)
-        metrics.append(F.count(F.when(conformed_nulls, F.lit(1))).alias("required_nulls"))
     probe = cached
     if check_required:
-        # NaN counts as missing, exactly as after conforming.
-        probe = conform_schema(cached)
+        columns = list(REQUIRED_COLUMNS if required is None else required)
+        if is_order_table(cached):
+            probe = conform_schema(cached)
+        if columns:
+            metrics.append(F.count(F.when(any_required_null(columns), F.lit(1))).alias("required_nulls"))
     probe.observe(observation, *metrics).write.format("noop").mode("overwrite").save()
     result = observation.get
     return cached, int(result["rows"]), int(result.get("required_nulls", 0))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.operators.conform import any_required_null
 from formatbench.plans.compare import MIB, dataset_path, materialize
 from formatbench.schema import ORDER_SCHEMA
 from formatbench.sources import formats
@@ -74,16 +73,14 @@ def roundtrip(
     schema = schema or df.schema
     required = [f.name for f in schema.fields if not f.nullable]
     results = []
-    source, _, _ = materialize(df, check_required=False)
+    chosen = [formats.canonical_format(f) or f for f in (formats_requested or formats.FORMATS)]
+    source, _, required_nulls = materialize(df, check_required="Avro" in chosen, required=required)
     try:
-        for fmt in formats_requested or formats.FORMATS:
-            fmt = formats.canonical_format(fmt) or fmt
+        for fmt in chosen:
             path = dataset_path(root, fmt, table_name)
-            if fmt == "Avro" and required:
-                has_null = source.where(any_required_null(required)).limit(1).count()
-                if has_null:
-                    results.append((table_name, fmt, None, None, None, None, None, "failed"))
-                    continue
+            if fmt == "Avro" and required_nulls:
+                results.append((table_name, fmt, None, None, None, None, None, "failed"))
+                continue
             try:
                 formats.write_table(source, path, fmt, schema if fmt == "Avro" else None)
             except Exception:

@@ -142,27 +142,23 @@ def order_columns(key, seed: int = DEFAULT_SEED, vocabulary: Vocabulary = DEFAUL
     quantity = R.random_int(base, "quantity", 1, 10)
     unit_cents = R.random_cents(base, "unit_price", 500, 50000)
 
+    name, email = R.random_identity(base, "customer", v.email_domain)
+
     def ts(tag: str):
         return R.random_timestamp_text(base, tag, "2020-01-01 00:00:00", 1827)
 
     columns = {
         "order_id": R.format_id("ORD-", key, 10),
         "customer_id": R.format_id("CUST-", R.random_int(base, "customer_id", 1, 1_000_000), 8),
-        "customer_name": F.concat(
-            R.random_token(base, "customer_name.first", 8),
-            F.lit(" "),
-            R.random_token(base, "customer_name.last", 10),
-        ),
-        "customer_email": F.concat(
-            F.lower(R.random_token(base, "customer_email", 10)), F.lit("@" + v.email_domain)
-        ),
+        "customer_name": name,
+        "customer_email": email,
         "order_date": ts("order_date"),
         "product_id": R.format_id("PROD-", R.random_int(base, "product_id", 1, 50_000), 6),
         "product_name": R.random_child_choice(base, "product_name", category, v.products),
         "product_category": category,
         "quantity": quantity.cast("int"),
         "unit_price": unit_cents.cast("double") / F.lit(100.0),
-        "total_price": (quantity * unit_cents).cast("double") / F.lit(100.0),
+        "total_price": R.line_total(quantity, unit_cents),
         "discount_percent": R.random_amount(base, "discount_percent", 0.0, 30.0),
         "tax_percent": R.random_amount(base, "tax_percent", 0.0, 20.0),
         "shipping_cost": R.random_amount(base, "shipping_cost", 0.0, 50.0),
