@@ -104,16 +104,27 @@ def parquet_factors(results: DataFrame) -> DataFrame:
 def metric_means(results: DataFrame) -> DataFrame:
     """Mean of each metric per test type and format, with the number of runs.
 
-    The de-duplication shuffles on whole rows; the grouped means then combine
-    partially before their own small shuffle, so a dominant test type does
-    not concentrate rows in one task.
+    The rows are hash-partitioned by run id once: de-duplication and the
+    per-run sums (one row per test type, format and run) need no further
+    shuffle, and the final means combine map-side before their small shuffle,
+    so a dominant test type does not concentrate rows in one task.
     """
-    clean = clean_results(results, by_run=False)
-    means = [
-        F.avg(F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double"))).alias(m) for m in METRICS
-    ]
-    return clean.groupBy("test_type", "format").agg(
-        F.countDistinct("run_id").alias("runs"), *means
+    clean = clean_results(results)
+    finite = {m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double")) for m in METRICS}
+    per_run = clean.groupBy("test_type", "format", "run_id").agg(
+        *[F.sum(finite[m]).alias(f"_sum_{m}") for m in METRICS],
+        *[F.count(finite[m]).alias(f"_n_{m}") for m in METRICS],
+    )
+    grouped = per_run.groupBy("test_type", "format").agg(
+        F.count(F.lit(1)).alias("runs"),
+        *[F.sum(f"_sum_{m}").alias(f"_sum_{m}") for m in METRICS],
+        *[F.sum(f"_n_{m}").alias(f"_n_{m}") for m in METRICS],
+    )
+    return grouped.select(
+        "test_type",
+        "format",
+        "runs",
+        *[F.when(F.col(f"_n_{m}") > 0, F.col(f"_sum_{m}") / F.col(f"_n_{m}")).alias(m) for m in METRICS],
     )
 
 

@@ -29,6 +29,7 @@ def test_compare_reports_every_format(spark, scratch):
 
 
 def test_a_failing_format_does_not_stop_the_others(spark, scratch):
+    # One order is corrupted on purpose (made up for the test) so the Avro record rejects it.
     broken = _orders(spark).withColumn(
         "total_price", F.when(F.col("order_id") == "ORD-0000000007", F.lit(float("nan"))).otherwise(F.col("total_price"))
     )
@@ -61,6 +62,7 @@ def test_export_manifest(spark, scratch):
 
 
 def test_export_marks_a_broken_avro_write_failed(spark, scratch):
+    # Cities are blanked on purpose (made up for the test) to break the required field.
     orders = _orders(spark, 200).withColumn("city", F.when(F.col("order_id") != "ORD-0000000003", F.col("city")))
     [entry] = export.export_formats(orders, scratch, ["avro"]).collect()
     assert (entry.status, entry.rows_written, entry.size_bytes) == ("failed", 0, 0)

@@ -29,6 +29,7 @@ def _order(order_id, rating, discount=1.5, category="Books", name=" Ana  "):
 
 @pytest.fixture(scope="module")
 def stored(spark):
+    # Invented orders with NaN, fractional and missing ratings and a missing id, made up for the test.
     rows = [
         _order("A", 3.0),
         _order("B", 4.5),
