@@ -321,35 +321,51 @@ _VARIANT_TO_SPARK = [
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
 
+def _spark_type(type_name: Column) -> Column:
+    spark_type = F.lit("string")
+    for variant_name, spark_name in reversed(_VARIANT_TO_SPARK):
+        spark_type = F.when(type_name.startswith(variant_name), F.lit(spark_name)).otherwise(spark_type)
+    return spark_type
+
+
 def _json_field_types(records: DataFrame) -> DataFrame:
+    """Per object key: earliest position in the text, merged JSON type and non-null count.
+
+    Each object is exploded into its (key, value) fields with a lateral
+    ``variant_explode``, and the values' types are merged per key by
+    ``schema_of_variant_agg``, which combines map-side. Positions come from the
+    key order in the text, since a variant stores its keys sorted.
+    """
+    spark = records.sparkSession
     text = clean_text(F.col("text"))
-    keyed = records.select(
-        F.posexplode(F.json_object_keys(text)).alias("_pos", "column_name"),
-        F.try_parse_json(text).alias("_v"),
-    )
-    values = keyed.select(
-        "column_name",
-        "_pos",
-        F.variant_get(F.col("_v"), F.concat(F.lit("$."), F.col("column_name")), "variant").alias("_value"),
+    objects = records.select(
+        F.try_parse_json(text).alias("_v"), F.json_object_keys(text).alias("_keys")
     )
-    merged = values.groupBy("column_name").agg(
-        F.min("_pos").alias("_pos"),
-        F.schema_of_variant_agg("_value").alias("_type"),
-        F.count(F.when(~F.is_variant_null("_value"), F.lit(1))).alias("values"),
+    fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
+    merged = fields.groupBy(F.col("key").alias("column_name")).agg(
+        F.min(F.array_position(F.col("_keys"), F.col("key")) - 1).alias("_pos"),
+        F.schema_of_variant_agg("value").alias("_type"),
+        F.count(F.when(~F.is_variant_null("value"), F.lit(1))).alias("values"),
     )
-    spark_type = F.lit("string")
-    for variant_name, spark_name in reversed(_VARIANT_TO_SPARK):
-        spark_type = F.when(F.col("_type").startswith(variant_name), F.lit(spark_name)).otherwise(spark_type)
     return merged.select(
         F.lit("json").alias("file_format"),
         (F.col("_pos") + 1).cast("int").alias("position"),
         "column_name",
-        spark_type.alias("data_type"),
+        _spark_type(F.col("_type")).alias("data_type"),
         "values",
     )
 
 
+_CSV_KINDS = ["int", "bigint", "double", "timestamp", "boolean"]
+
+
 def _csv_field_types(lines: DataFrame, width: int) -> DataFrame:
+    """Per header position: name, the narrowest type fitting every value, non-null count.
+
+    Records are split with ``from_csv`` and unpivoted to (position, value), so
+    one small aggregate with map-side combining counts, per position, the
+    values fitting each candidate type.
+    """
     text = clean_text(F.col("text"))
     names = [f"_c{i}" for i in range(width)]
     ddl = ", ".join(f"`{n}` STRING" for n in names)
@@ -357,36 +373,32 @@ def _csv_field_types(lines: DataFrame, width: int) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         F.posexplode(F.split(text, ",")).alias("_pos", "_name"), "line_id"
     ).groupBy("_pos").agg(F.min_by("_name", "line_id").alias("column_name"))
-    records = lines.where((F.col("line_no") != 1) & (text != "")).select(
+    split = lines.where((F.col("line_no") != 1) & (text != "")).select(
         F.from_csv(text, F.lit(ddl), options).alias("_f")
     )
-    aggs = []
-    for i, n in enumerate(names):
-        v = F.col(f"_f.{n}")
-        fits = {
-            "int": F.regexp_like(v, F.lit(INTEGER_PATTERN)) & v.try_cast("int").isNotNull(),
-            "bigint": F.regexp_like(v, F.lit(INTEGER_PATTERN)) & v.try_cast("bigint").isNotNull(),
-            "double": F.regexp_like(v, F.lit(NUMBER_PATTERN)),
-            "timestamp": F.regexp_like(v, F.lit(TIMESTAMP_PATTERN)),
-            "boolean": F.lower(v).isin("true", "false"),
-        }
-        aggs.append(F.count(v).alias(f"n{i}"))
-        for kind, test in fits.items():
-            aggs.append(F.count(F.when(test, F.lit(1))).alias(f"{kind}{i}"))
-    counts = records.agg(*aggs)
-    entries = []
-    for i in range(width):
-        n = F.col(f"n{i}")
-        data_type = F.lit("string")
-        for kind in reversed(["int", "bigint", "double", "timestamp", "boolean"]):
-            data_type = F.when((n > 0) & (F.col(f"{kind}{i}") == n), F.lit(kind)).otherwise(data_type)
-        entries.append(F.struct(F.lit(i).alias("_pos"), data_type.alias("data_type"), n.alias("values")))
-    per_position = counts.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return per_position.join(headers, on="_pos", how="inner").select(
+    values = split.select(F.posexplode(F.array(*[F.col(f"_f.{n}") for n in names])).alias("_pos", "v"))
+    v = F.col("v")
+    fits = {
+        "int": F.regexp_like(v, F.lit(INTEGER_PATTERN)) & v.try_cast("int").isNotNull(),
+        "bigint": F.regexp_like(v, F.lit(INTEGER_PATTERN)) & v.try_cast("bigint").isNotNull(),
+        "double": F.regexp_like(v, F.lit(NUMBER_PATTERN)),
+        "timestamp": F.regexp_like(v, F.lit(TIMESTAMP_PATTERN)),
+        "boolean": F.lower(v).isin("true", "false"),
+    }
+    counts = values.groupBy("_pos").agg(
+        F.count(v).alias("values"),
+        *[F.count(F.when(test, F.lit(1))).alias(kind) for kind, test in fits.items()],
+    )
+    data_type = F.lit("string")
+    for kind in reversed(_CSV_KINDS):
+        data_type = F.when((F.col("values") > 0) & (F.col(kind) == F.col("values")), F.lit(kind)).otherwise(
+            data_type
+        )
+    return counts.join(headers, on="_pos", how="inner").select(
         F.lit("csv").alias("file_format"),
         (F.col("_pos") + 1).cast("int").alias("position"),
         "column_name",
-        "data_type",
+        data_type.alias("data_type"),
         "values",
     )
 
