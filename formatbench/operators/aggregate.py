@@ -65,6 +65,46 @@ def preview(df: DataFrame, n: int = 5, key: str = "order_id") -> DataFrame:
     return df.orderBy(_col(key).asc_nulls_last()).limit(n)
 
 
+def dedupe_orders(df: DataFrame, key: str = "order_id") -> DataFrame:
+    """One row per order id: repeated deliveries of an order collapsed.
+
+    Rows that share an order id are copies, so any one of them stands for the
+    order. Rows without an order id cannot be matched and are kept as they
+    are. The de-duplication is an aggregate on the id that combines map-side,
+    so an id delivered many times costs one row per task.
+    """
+    keyed = df.where(_col(key).isNotNull()).dropDuplicates([key])
+    return keyed.unionByName(df.where(_col(key).isNull()))
+
+
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])-"
+
+
+def monthly_category_totals(df: DataFrame) -> DataFrame:
+    """Category totals per calendar month of ``order_date`` (``yyyy-MM``).
+
+    Same measures as ``category_totals``. Rows whose order date does not start
+    with a valid year and month, or whose category is null, are left out;
+    late-arriving rows count in the month they were ordered. Sorted by month
+    and category.
+    """
+    month = F.when(
+        F.regexp_like(F.col("order_date"), F.lit(MONTH_PATTERN)), F.substring("order_date", 1, 7)
+    )
+    return (
+        df.where(_col("product_category").isNotNull())
+        .withColumn("month", month)
+        .where(F.col("month").isNotNull())
+        .groupBy("month", "product_category")
+        .agg(
+            F.coalesce(F.sum(finite(F.col("total_price").cast("double"))), F.lit(0.0)).alias("total_price"),
+            F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+            F.count(F.col("order_id")).alias("order_id"),
+        )
+        .orderBy("month", "product_category")
+    )
+
+
 _FIXED_WIDTH = {
     T.ByteType: 1,
     T.ShortType: 2,
@@ -172,3 +212,22 @@ def _profile_sql() -> str:
 
 
 ORDER_PROFILE_SQL = _profile_sql()
+
+DEDUPED_ORDERS_SQL = """
+SELECT * EXCLUDE (_n) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id) AS _n FROM order_records WHERE order_id IS NOT NULL
+) WHERE _n = 1
+UNION ALL
+SELECT * FROM order_records WHERE order_id IS NULL
+"""
+
+MONTHLY_CATEGORY_TOTALS_SQL = """
+SELECT substr(order_date, 1, 7) AS month, product_category,
+       coalesce(sum(CASE WHEN isnan(CAST(CAST(total_price AS VARCHAR) AS DOUBLE)) THEN NULL ELSE total_price END), 0.0) AS total_price,
+       CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(order_id) AS order_id
+FROM order_records
+WHERE product_category IS NOT NULL AND regexp_matches(order_date, '^[0-9]{4}-(0[1-9]|1[0-2])-')
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""

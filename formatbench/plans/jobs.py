@@ -44,6 +44,16 @@ def category_totals(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate.category_totals(_orders(spark, folder))
 
 
+def dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order feed with repeated deliveries of one order collapsed to one row."""
+    return aggregate.dedupe_orders(_orders(spark, folder))
+
+
+def category_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Category totals of the order feed per calendar month of ordering."""
+    return aggregate.monthly_category_totals(_orders(spark, folder))
+
+
 def filter_category(spark: SparkSession, folder: str, category: str = "Electronics") -> DataFrame:
     """The orders of one category, all 23 stored columns."""
     return aggregate.filter_category(_orders(spark, folder), category)
