@@ -10,7 +10,7 @@ and nothing else is written, and row counts are taken with ``observe`` in the
 same pass. A failing format is logged and reported with status ``failed``; the
 others still run.
 
-The input is persisted once and materialised before the first write, so write
+The input is persisted once (on local disk) and materialised before the first write, so write
 times measure writing, not computing the input; that same pass observes how
 many rows would break the strict Avro schema, so a doomed Avro write fails fast.
 """
@@ -118,11 +118,13 @@ def materialize(
 ) -> tuple[DataFrame, int, int]:
     """Persist ``df`` and compute it once; return it, its row count and its required-null rows.
 
-    With ``check_required`` the same pass counts rows holding a null (after
+    The rows are kept on local disk, not in the heap: the input of a format
+    comparison is as large as the table, and the OS page cache still serves
+    small inputs from memory. With ``check_required`` the same pass counts rows holding a null (after
     conforming order rows, so NaN counts as missing) in one of ``required``
     (default: the order record's required columns).
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.DISK_ONLY)
     observation = Observation("input")
     metrics = [F.count(F.lit(1)).alias("rows")]
     probe = cached

@@ -3,7 +3,7 @@
 The landed lines are parsed once (see ``formatbench.sources.exports``); the
 accepted records become the orders dataset, with their source file and line,
 and the rejected lines go to a quarantine dataset with a reason. Both targets
-are replaced. The parsed lines are persisted between the two writes so the
+are replaced. The parsed lines are persisted on local disk between the two writes so the
 input is read and parsed once; a lost executor's blocks are recomputed from
 the same deterministic parse.
 """
@@ -22,7 +22,7 @@ def land_exports(lines: DataFrame, orders_path: str, quarantine_path: str) -> tu
     Returns the two paths. Every non-header, non-blank line ends up in exactly
     one of them.
     """
-    parsed = exports.parse_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = exports.parse_export_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
         formats.write_parquet(exports.accepted_orders(parsed), orders_path)
         formats.write_parquet(exports.rejected_lines(parsed), quarantine_path)

@@ -41,7 +41,7 @@ MEDIUM_RECORDS = 5_000_000
 FULL_RECORDS = 10 * 1024 * 1024  # 10 GiB at 1 KiB per record: 10,485,760
 
 # Rows per generated partition when the caller does not choose a partition count.
-ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 250_000
 
 # A vocabulary table is configuration; larger tables are refused rather than
 # inlined into the plan.
@@ -187,7 +187,7 @@ def generate_orders(
     """``n`` synthetic orders under the declared record, reproducible from ``seed``.
 
     The category and country are drawn once per row and their products and
-    cities picked from them. With ``partitions`` unset, about a million rows
+    cities picked from them. With ``partitions`` unset, about 250,000 rows (some 100 MB)
     go to each partition (at least the session's default parallelism).
     """
     if n < 0:
