@@ -156,20 +156,21 @@ def compare_formats(
     ``results_path``, if given, receives the metrics as CSV with a header.
 
     With ``warmup`` each format's writer and readers first run untimed on a
-    small slice (a few thousand rows written under ``<root>/_warmup``, one part
-    file read back), so the timings measure the format rather than the JVM
+    slice of a tenth of the rows (at most ``WARMUP_ROWS``, written under
+    ``<root>/_warmup``), so the timings measure the format rather than the JVM
     compiling its code paths on first use.
     """
     spark = df.sparkSession
     chosen = requested_formats(formats_requested)
     check_required = "Avro" in chosen and is_order_table(df)
-    source, _, required_nulls = materialize(df, check_required)
+    source, input_rows, required_nulls = materialize(df, check_required)
+    warmup_rows = min(WARMUP_ROWS, max(1000, input_rows // 10)) if warmup else 0
     rows = []
     try:
         for fmt in chosen:
             try:
                 rows.append(
-                    _run_format(spark, source, root, fmt, category, key, required_nulls, warmup)
+                    _run_format(spark, source, root, fmt, category, key, required_nulls, warmup_rows)
                 )
             except Exception as error:  # a failing format is reported, the rest continue
                 log.exception("format %s failed", fmt)
@@ -190,7 +191,7 @@ def _run_format(
     category: str,
     key: str,
     required_nulls: int,
-    warmup: bool = True,
+    warmup_rows: int = 0,
 ) -> dict:
     path = dataset_path(root, fmt)
     if fmt == "Avro":
@@ -204,8 +205,10 @@ def _run_format(
         data, schema = source, source.schema
 
     read_schema = None if fmt in ("Parquet", "Avro") else schema
-    if warmup:
-        _warm_up(spark, data, f"{root.rstrip('/')}/_warmup/{fmt.lower()}", fmt, schema, category, key)
+    if warmup_rows:
+        _warm_up(
+            spark, data.limit(warmup_rows), f"{root.rstrip('/')}/_warmup/{fmt.lower()}", fmt, schema, category, key
+        )
 
     start = time.perf_counter()
     formats.write_table(data, path, fmt, schema if fmt == "Avro" else None)
@@ -238,15 +241,15 @@ WARMUP_ROWS = 100_000
 
 def _warm_up(
     spark: SparkSession,
-    data: DataFrame,
+    sample: DataFrame,
     path: str,
     fmt: str,
     schema: T.StructType,
     category: str,
     key: str,
 ) -> None:
-    """Run a format's write and three reads once, untimed, on a small slice."""
-    formats.write_table(data.limit(WARMUP_ROWS), path, fmt, schema if fmt == "Avro" else None)
+    """Run a format's write and three reads once, untimed, on a small slice of the input."""
+    formats.write_table(sample, path, fmt, schema if fmt == "Avro" else None)
     read_schema = None if fmt in ("Parquet", "Avro") else schema
     sample = formats.read_table(spark, path, fmt, read_schema)
     _observed_noop(sample, f"{fmt}-warm-full")
