@@ -100,55 +100,59 @@ def line_kind(lines: DataFrame) -> Column:
     )
 
 
-def parse_csv_records(lines: DataFrame) -> DataFrame:
-    """CSV lines parsed into typed order columns plus ``reason`` (null when accepted).
-
-    Keeps every input column; header and blank lines get ``kind`` accordingly
-    and no reason. The parse runs in stages of projections so each field is
-    split, typed and checked once.
-    """
+def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
+    """Stage 1: each line's kind, and its raw split by its own format only."""
     text = clean_text(F.col("text"))
-    keep = [F.col(c) for c in lines.columns]
-    split = lines.select(
-        *keep,
-        line_kind(lines).alias("kind"),
-        F.from_csv(text, F.lit(_CSV_FIELDS), _CSV_OPTIONS).alias("_f"),
-        (F.length(text) - F.length(F.regexp_replace(text, '"', ""))).alias("_quotes"),
-    )
+    fmt = F.col("file_format")
+    columns = [*[F.col(c) for c in lines.columns], line_kind(lines).alias("kind")]
+    if "csv" in parsers:
+        columns += [
+            F.when(fmt == "csv", F.from_csv(text, F.lit(_CSV_FIELDS), _CSV_OPTIONS)).alias("_f"),
+            F.when(fmt == "csv", F.length(text) - F.length(F.regexp_replace(text, '"', ""))).alias("_quotes"),
+        ]
+    if "json" in parsers:
+        columns += [
+            F.when(fmt == "json", F.try_parse_json(text)).alias("_v"),
+            F.ltrim(text).startswith("{").alias("_object"),
+        ]
+    return lines.select(*columns)
+
+
+def _csv_typed() -> list[Column]:
+    """Stage 2 for CSV records: typed values ``_c_<column>`` and what the checks need."""
     raw = {c: F.col(f"_f.{c}") for c in ORDER_COLUMNS}
 
     def number(c: str) -> Column:
         return F.when(F.regexp_like(raw[c], F.lit(NUMBER_PATTERN)), raw[c].try_cast("double"))
 
-    typed = split.select(
-        *keep,
-        "kind",
-        "_quotes",
-        F.col(f"_f.{_CORRUPT}").alias("_malformed"),
-        *[raw[c].alias(c) for c in ORDER_COLUMNS if c not in _NUMERIC_COLUMNS + ["quantity"]],
-        *[raw[c].isNotNull().alias(f"_has_{c}") for c in _NUMERIC_COLUMNS + ["quantity"]],
-        F.when(
-            F.regexp_like(raw["quantity"], F.lit(INTEGER_PATTERN)), raw["quantity"].try_cast("int")
-        ).alias("quantity"),
-        *[number(c).alias(c) for c in _NUMERIC_COLUMNS],
-    )
+    quantity = F.when(F.regexp_like(raw["quantity"], F.lit(INTEGER_PATTERN)), raw["quantity"].try_cast("int"))
+    typed = []
+    for name in ORDER_COLUMNS:
+        if name == "quantity":
+            typed.append(quantity.alias("_c_quantity"))
+        elif name in _NUMERIC_COLUMNS:
+            typed.append(number(name).alias(f"_c_{name}"))
+        else:
+            typed.append(raw[name].alias(f"_c_{name}"))
+    present = [raw[c].isNotNull().alias(f"_c_has_{c}") for c in _NUMERIC_COLUMNS + ["quantity"]]
+    return [F.col("_quotes"), F.col(f"_f.{_CORRUPT}").alias("_c_malformed"), *present, *typed]
+
+
+def _csv_reason() -> Column:
+    """Stage 3 for CSV records: the first rule the record breaks, or null."""
+    typed_missing = _NUMERIC_COLUMNS + ["quantity"]
     required_missing = [
-        (~F.col(f"_has_{c}") if c in _NUMERIC_COLUMNS + ["quantity"] else F.col(c).isNull())
-        for c in REQUIRED_COLUMNS
-    ]
-    checks = [
-        ((F.col("_quotes") % 2) == 1, "unclosed_quote"),
-        (F.col("_malformed").isNotNull(), "field_count"),
-        (_any(required_missing), "missing_required"),
-        (F.col("quantity").isNull(), "bad_quantity"),
-        (_any([F.col(c).isNull() & F.col(f"_has_{c}") for c in _NUMERIC_COLUMNS]), "bad_number"),
+        ~F.col(f"_c_has_{c}") if c in typed_missing else F.col(f"_c_{c}").isNull() for c in REQUIRED_COLUMNS
     ]
-    reason = F.when(F.col("kind") == "record", _first_reason(checks))
-    columns = [
-        _truncated_int(F.col(name)).alias(name) if name == "customer_rating" else F.col(name)
-        for name in ORDER_COLUMNS
-    ]
-    return typed.select(*keep, "kind", reason.alias("reason"), *columns)
+    return _first_reason(
+        [
+            ((F.col("_quotes") % 2) == 1, "unclosed_quote"),
+            (F.col("_c_malformed").isNotNull(), "field_count"),
+            (_any(required_missing), "missing_required"),
+            (F.col("_c_quantity").isNull(), "bad_quantity"),
+            (_any([F.col(f"_c_{c}").isNull() & F.col(f"_c_has_{c}") for c in _NUMERIC_COLUMNS]), "bad_number"),
+        ]
+    )
 
 
 def _signature_pattern(allowed: dict[int, str]) -> str:
@@ -183,23 +187,14 @@ _JSON_RULES = [
 ]
 
 
-def parse_json_records(lines: DataFrame) -> DataFrame:
-    """JSON lines parsed into typed order columns plus ``reason`` (null when accepted).
+def _json_typed() -> list[Column]:
+    """Stage 2 for JSON records: typed values ``_j_<column>`` and the record's type signature.
 
-    The JSON type of every declared field is read once into a compact type
+    The JSON type of every declared field is read once into a compact
     signature (``STRING|STRING|...|BIGINT|DECIMAL(4,2)|...``, ``MISSING`` for an
-    absent key, ``VOID`` for JSON null), and each rule is one regular
-    expression over that signature. This keeps the generated code small enough
-    for whole-stage code generation.
+    absent key, ``VOID`` for JSON null); each rule is then one regular
+    expression over it, which keeps the generated code small.
     """
-    text = clean_text(F.col("text"))
-    keep = [F.col(c) for c in lines.columns]
-    parsed = lines.select(
-        *keep,
-        line_kind(lines).alias("kind"),
-        F.try_parse_json(text).alias("_v"),
-        F.ltrim(text).startswith("{").alias("_object"),
-    )
     v = F.col("_v")
     signature = F.concat_ws(
         "|",
@@ -208,46 +203,77 @@ def parse_json_records(lines: DataFrame) -> DataFrame:
             for name in ORDER_COLUMNS
         ],
     )
-    typed = parsed.select(
-        *keep,
-        "kind",
-        (v.isNull() | ~F.col("_object")).alias("_not_object"),
-        signature.alias("_signature"),
-        *[
-            F.try_variant_get(v, f"$.{name}", _JSON_VALUE_TYPES[name]).alias(name)
-            for name in ORDER_COLUMNS
-        ],
-    )
-    checks = [(F.col("_not_object"), "not_json_object")]
+    return [
+        (v.isNull() | ~F.col("_object")).alias("_j_not_object"),
+        signature.alias("_j_signature"),
+        *[F.try_variant_get(v, f"$.{name}", _JSON_VALUE_TYPES[name]).alias(f"_j_{name}") for name in ORDER_COLUMNS],
+    ]
+
+
+def _json_reason() -> Column:
+    """Stage 3 for JSON records: the first rule the record breaks, or null."""
+    checks = [(F.col("_j_not_object"), "not_json_object")]
     for label, pattern in _JSON_RULES:
-        failed = ~F.regexp_like(F.col("_signature"), F.lit(pattern))
+        failed = ~F.regexp_like(F.col("_j_signature"), F.lit(pattern))
         if label == "bad_quantity":
-            failed = failed | F.col("quantity").isNull()
+            failed = failed | F.col("_j_quantity").isNull()
         checks.append((failed, label))
-    reason = F.when(F.col("kind") == "record", _first_reason(checks))
-    columns = [
-        _truncated_int(F.col(name)).alias(name) if name == "customer_rating" else F.col(name)
+    return _first_reason(checks)
+
+
+def _parse(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
+    """Every line parsed by its own format in one pass over the input.
+
+    Output: the line columns, ``kind`` (header, blank or record), ``reason``
+    (null for accepted records) and the 23 typed order columns. A record of a
+    format without a parser here is rejected as ``unknown_format``.
+    """
+    fmt = F.col("file_format")
+    staged = _split(lines, parsers)
+    stage_two = [*[F.col(c) for c in lines.columns], F.col("kind")]
+    if "csv" in parsers:
+        stage_two += _csv_typed()
+    if "json" in parsers:
+        stage_two += _json_typed()
+    typed = staged.select(*stage_two)
+
+    reason = F.lit("unknown_format")
+    columns = {name: F.lit(None).cast(dtype) for name, dtype in ORDER_FIELDS}
+    for parser, parser_reason, prefix in (("json", _json_reason, "_j_"), ("csv", _csv_reason, "_c_")):
+        if parser in parsers:
+            reason = F.when(fmt == parser, parser_reason()).otherwise(reason)
+            for name in ORDER_COLUMNS:
+                columns[name] = F.when(fmt == parser, F.col(prefix + name)).otherwise(columns[name])
+    finished = [
+        _truncated_int(columns[name]).alias(name) if name == "customer_rating" else columns[name].alias(name)
         for name in ORDER_COLUMNS
     ]
-    return typed.select(*keep, "kind", reason.alias("reason"), *columns)
+    return typed.select(
+        *[F.col(c) for c in lines.columns],
+        "kind",
+        F.when(F.col("kind") == "record", reason).alias("reason"),
+        *finished,
+    )
+
+
+def parse_csv_records(lines: DataFrame) -> DataFrame:
+    """CSV lines parsed into typed order columns plus ``reason`` (null when accepted)."""
+    return _parse(lines.where(F.col("file_format") == "csv"), ("csv",))
+
+
+def parse_json_records(lines: DataFrame) -> DataFrame:
+    """JSON lines parsed into typed order columns plus ``reason`` (null when accepted)."""
+    return _parse(lines.where(F.col("file_format") == "json"), ("json",))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line, parsed by its own format.
+    """Every landed line, parsed by its own format in a single scan of the lines.
 
     Output: the line columns, ``kind`` (header, blank or record), ``reason``
     (null for accepted records) and the 23 typed order columns. Lines of an
     unknown format are records rejected as ``unknown_format``.
     """
-    csv = parse_csv_records(lines.where(F.col("file_format") == "csv"))
-    json = parse_json_records(lines.where(F.col("file_format") == "json"))
-    other = lines.where(~F.col("file_format").isin("csv", "json") | F.col("file_format").isNull()).select(
-        *[F.col(c) for c in lines.columns],
-        F.lit("record").alias("kind"),
-        F.lit("unknown_format").alias("reason"),
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in ORDER_FIELDS],
-    )
-    return csv.unionByName(json).unionByName(other)
+    return _parse(lines, ("csv", "json"))
 
 
 def _rows_where(parsed: DataFrame, keep, columns: list[Column]) -> DataFrame:

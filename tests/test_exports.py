@@ -225,6 +225,7 @@ def test_parse_happens_once_per_line(spark, tiny):
     plan = exports.scan_exports(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_csv(") == 1
     assert plan.count("parseJson(") == 1
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_inferred_schema_names_all_columns(spark, tiny):
