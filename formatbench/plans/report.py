@@ -17,11 +17,11 @@ from formatbench.operators.bench import METRICS, clean_results, format_rank_colu
 
 # Section titles and value headers of the per-metric tables, in report order.
 SECTIONS = [
-    ("storage_mb", "1. Storage Efficiency", "Size (MB)", "Best Storage"),
-    ("write_time_sec", "2. Write Performance", "Time (sec)", "Fastest Write"),
-    ("read_full_time_sec", "3. Read Performance (Full Scan)", "Time (sec)", "Fastest Read"),
-    ("read_sample_time_sec", "4. Read Performance (Filtered)", "Time (sec)", "Fastest Filter"),
-    ("aggregation_time_sec", "5. Aggregation Performance", "Time (sec)", "Fastest Aggregation"),
+    ("storage_mb", "Stored size", "MiB", "Smallest storage"),
+    ("write_time_sec", "Write time", "Seconds", "Fastest write"),
+    ("read_full_time_sec", "Full scan time", "Seconds", "Fastest full scan"),
+    ("read_sample_time_sec", "Filtered read time", "Seconds", "Fastest filtered read"),
+    ("aggregation_time_sec", "Category totals time", "Seconds", "Fastest category totals"),
 ]
 RATIOS = [
     ("storage_mb", "Storage"),
@@ -51,7 +51,7 @@ def _sorted_by(metric: str) -> Column:
 def _metric_section(metric: str, title: str, header: str) -> Column:
     rows = F.transform(_sorted_by(metric), lambda e: F.format_string("| %s | %.2f |", e["f"], e["v"]))
     return _lines(
-        F.lit(f"\n### {title}\n\n| Format | {header} |\n| ------ | ---------- |"),
+        F.lit(f"\n### {title}, best first\n\n| Format | {header} |\n| --- | --- |"),
         F.array_join(rows, "\n"),
     )
 
@@ -91,8 +91,8 @@ def render_reports(results: DataFrame, by: list[str], title: Column) -> DataFram
         ),
     )
     summary = _lines(
-        F.lit("\n## Results Summary\n\n| Format | Storage (MB) | Write (s) | Full read (s) | Filtered read (s) | Aggregation (s) |"),
-        F.lit("| ------ | ------------ | --------- | ------------- | ----------------- | --------------- |"),
+        F.lit("\n## Measurements\n\n| Format | MiB | Write s | Scan s | Filtered s | Totals s |"),
+        F.lit("| --- | --- | --- | --- | --- | --- |"),
         F.array_join(summary_rows, "\n"),
     )
     sections = [_metric_section(m, title_text, header) for m, title_text, header, _ in SECTIONS]
@@ -103,38 +103,39 @@ def render_reports(results: DataFrame, by: list[str], title: Column) -> DataFram
     ratio_rows = F.transform(
         F.col("_rows"),
         lambda r: F.format_string(
-            "%-10s  %s  %s  %s  %s",
+            "| %s | %s | %s | %s | %s |",
             r["format"],
             *[
                 F.coalesce(
-                    F.format_string("%5.2fx", F.when(_smallest(m) != 0, r[m] / _smallest(m))), F.lit("  n/a ")
+                    F.format_string("%.2fx", F.when(_smallest(m) != 0, r[m] / _smallest(m))), F.lit("n/a")
                 )
                 for m, _ in RATIOS
             ],
         ),
     )
     relative = _lines(
-        F.lit("\n## Relative Performance\n\nNormalized to best performance (1.00x = best):\n\n```"),
-        F.lit("Format      Storage  Write   Read    Agg"),
-        F.lit("-" * 50),
+        F.lit("\n## Multiples of the best\n\n| Format | Storage | Write | Scan | Totals |\n| --- | --- | --- | --- | --- |"),
         F.array_join(ratio_rows, "\n"),
-        F.lit("```"),
     )
     parquet_storage = _parquet("storage_mb")
     parquet_read = _parquet("read_full_time_sec")
     conclusions = _lines(
-        F.concat(F.lit("\n## Conclusions\n\nBest format: **"), F.coalesce(_best("storage_mb"), F.lit("n/a")), F.lit("**")),
+        F.concat(
+            F.lit("\n## Summary\n\nOverall winner (smallest storage): **"),
+            F.coalesce(_best("storage_mb"), F.lit("n/a")),
+            F.lit("**"),
+        ),
         F.when(
             parquet_storage.isNotNull() & (parquet_storage != 0),
             F.format_string(
-                "\nKey insights:\n- Parquet provides %.1fx better compression than worst format",
+                "- The largest format takes %.1fx the storage of Parquet",
                 _largest("storage_mb") / parquet_storage,
             ),
         ),
         F.when(
             parquet_read.isNotNull() & (parquet_read != 0),
             F.format_string(
-                "- Parquet read operations are %.1fx faster than slowest format",
+                "- The slowest full scan takes %.1fx the time of Parquet's",
                 _largest("read_full_time_sec") / parquet_read,
             ),
         ),
@@ -147,10 +148,9 @@ def run_reports(results: DataFrame) -> DataFrame:
     """A report for every recorded run: run_id, test_type, record_count, report."""
     clean = clean_results(results)
     title = F.format_string(
-        "# Performance Test Report - %s\n\n## Test Configuration\n\n- Run: %s\n- Test Type: %s\n- Dataset Size: %s records\n- Host: %s",
-        F.upper(F.col("test_type")),
+        "# Format comparison, run %s (%s)\n\n- Orders: %s\n- Host: %s",
         F.col("run_id").cast("string"),
-        F.upper(F.col("test_type")),
+        F.col("test_type"),
         F.format_number(F.col("record_count"), 0),
         F.col("host"),
     )
@@ -159,10 +159,7 @@ def run_reports(results: DataFrame) -> DataFrame:
 
 def write_report(metrics: DataFrame, records: int, test_type: str, path: str) -> str:
     """Render one comparison's metrics as a Markdown report and save it as text under ``path``."""
-    title = F.lit(
-        f"# Performance Test Report - {test_type.upper()}\n\n## Test Configuration\n\n"
-        f"- Test Type: {test_type.upper()}\n- Dataset Size: {records:,} records"
-    )
+    title = F.lit(f"# Format comparison ({test_type})\n\n- Orders: {records:,}")
     ok = metrics.where(F.col("status") == "ok").withColumn("_run", F.lit(0))
     rendered = render_reports(ok, ["_run"], title).select("report")
     rendered.coalesce(1).write.mode("overwrite").text(path)

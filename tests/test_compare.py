@@ -90,8 +90,8 @@ def test_report_lists_winners_and_factors(spark, scratch):
     metrics = compare.compare_formats(orders, f"{scratch}/data")
     path = report.write_report(metrics, 300, "quick", f"{scratch}/report")
     text = "".join(open(os.path.join(path, n), encoding="utf-8").read() for n in os.listdir(path) if n.startswith("part-"))
-    assert text.startswith("# Performance Test Report - QUICK")
-    for heading in ["### 1. Storage Efficiency", "## Winners", "## Relative Performance", "Best format: **"]:
+    assert text.startswith("# Format comparison (quick)")
+    for heading in ["### Stored size, best first", "## Winners", "## Multiples of the best", "Overall winner"]:
         assert heading in text
 
 
