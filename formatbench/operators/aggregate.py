@@ -73,8 +73,10 @@ def dedupe_orders(df: DataFrame, key: str = "order_id") -> DataFrame:
     are. The de-duplication is an aggregate on the id that combines map-side,
     so an id delivered many times costs one row per task.
     """
-    keyed = df.where(_col(key).isNotNull()).dropDuplicates([key])
-    return keyed.unionByName(df.where(_col(key).isNull()))
+    # Rows without an id get a key of their own, so one scan and one
+    # aggregate keep them all while collapsing copies of every id.
+    own_key = F.when(_col(key).isNull(), F.monotonically_increasing_id())
+    return df.withColumn("_own", own_key).dropDuplicates([key, "_own"]).drop("_own")
 
 
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])-"

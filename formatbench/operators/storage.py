@@ -79,18 +79,18 @@ def format_totals(sizes: DataFrame, baseline: str = "parquet") -> DataFrame:
 
     ``share`` is null when no format has any bytes; ``vs_parquet`` is null when
     there is no baseline format or it has no bytes. The overall and baseline
-    totals are scalar subqueries over the per-format sums.
+    bytes come from a window over the per-format sums, whose rows number the
+    distinct format folders, so the listing is read and aggregated once.
     """
     totals = sizes.groupBy("format").agg(
         F.count(F.lit(1)).alias("datasets"),
         F.sum("files").cast("bigint").alias("files"),
         F.sum("size_bytes").cast("bigint").alias("size_bytes"),
     )
-    everything = totals.select(F.sum("size_bytes").cast("double")).scalar()
-    base = totals.select(
-        F.max(F.when(F.col("format") == F.lit(baseline), F.col("size_bytes").cast("double")))
-    ).scalar()
+    every_format = Window.partitionBy()
     size = F.col("size_bytes").cast("double")
+    everything = F.sum(size).over(every_format)
+    base = F.max(F.when(F.col("format") == F.lit(baseline), size)).over(every_format)
     return totals.select(
         "format",
         "datasets",
