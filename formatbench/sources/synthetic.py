@@ -40,8 +40,11 @@ QUICK_RECORDS = 1_000_000
 MEDIUM_RECORDS = 5_000_000
 FULL_RECORDS = 10 * 1024 * 1024  # 10 GiB at 1 KiB per record: 10,485,760
 
-# Rows per generated partition when the caller does not choose a partition count.
+# Rows per generated partition when the caller does not choose a partition count,
+# and the most partitions chosen that way: beyond 200,000 tasks the partitions grow
+# instead (a trillion orders gives five million rows, some 2 GB, per partition).
 ROWS_PER_PARTITION = 250_000
+MAX_PARTITIONS = 200_000
 
 # A vocabulary table is configuration; larger tables are refused rather than
 # inlined into the plan.
@@ -188,12 +191,14 @@ def generate_orders(
 
     The category and country are drawn once per row and their products and
     cities picked from them. With ``partitions`` unset, about 250,000 rows (some 100 MB)
-    go to each partition (at least the session's default parallelism).
+    go to each partition, with at least the session's default parallelism and at
+    most ``MAX_PARTITIONS`` partitions.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     if partitions is None:
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION), 1)
+        wanted = min(math.ceil(n / ROWS_PER_PARTITION), MAX_PARTITIONS)
+        partitions = max(spark.sparkContext.defaultParallelism, wanted, 1)
     ids = spark.range(0, n, 1, numPartitions=partitions)
     seeded = ids.select(F.col("id"), R.row_seed(seed, F.col("id")).alias("_seed"))
     return seeded.select(*order_columns(F.col("id"), seed, vocabulary))
