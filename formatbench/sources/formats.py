@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formatbench.functions.predicates import filter_condition
-from formatbench.schema import AGGREGATE_COLUMNS, ORDER_SCHEMA, avro_schema_json
+from formatbench.schema import AGGREGATE_COLUMNS, avro_schema_json
 
 # Canonical format names, in the order a comparison reports them.
 FORMATS: tuple[str, ...] = ("Parquet", "Avro", "CSV", "JSON")
@@ -255,7 +255,6 @@ def storage_size(spark: SparkSession, path: str) -> int:
 __all__ = [
     "AVRO_SOURCE",
     "FORMATS",
-    "ORDER_SCHEMA",
     "canonical_format",
     "nullable_schema",
     "read_columns",
