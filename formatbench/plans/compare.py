@@ -51,6 +51,9 @@ METRICS_SCHEMA = T.StructType(
 
 MIB = 1048576.0
 
+# The largest slice a format's untimed warm-up writes and reads.
+WARMUP_ROWS = 100_000
+
 
 def requested_formats(names: Iterable[str] | None) -> list[str]:
     """Canonical format names in request order; duplicates once, unknown names skipped with a warning."""
@@ -120,9 +123,10 @@ def materialize(
 
     The rows are kept on local disk, not in the heap: the input of a format
     comparison is as large as the table, and the OS page cache still serves
-    small inputs from memory. With ``check_required`` the same pass counts rows holding a null (after
-    conforming order rows, so NaN counts as missing) in one of ``required``
-    (default: the order record's required columns).
+    small inputs from memory. With ``check_required`` the same pass counts
+    rows holding a null (after conforming order rows, so NaN counts as
+    missing) in one of ``required`` (default: the order record's required
+    columns).
     """
     cached = df.persist(StorageLevel.DISK_ONLY)
     observation = Observation("input")
@@ -206,9 +210,8 @@ def _run_format(
 
     read_schema = None if fmt in ("Parquet", "Avro") else schema
     if warmup_rows:
-        _warm_up(
-            spark, data.limit(warmup_rows), f"{root.rstrip('/')}/_warmup/{fmt.lower()}", fmt, schema, category, key
-        )
+        warmup_path = f"{root.rstrip('/')}/_warmup/{fmt.lower()}"
+        _warm_up(spark, data.limit(warmup_rows), warmup_path, fmt, schema, category, key)
 
     start = time.perf_counter()
     formats.write_table(data, path, fmt, schema if fmt == "Avro" else None)
@@ -236,9 +239,6 @@ def _run_format(
     }
 
 
-WARMUP_ROWS = 100_000
-
-
 def _warm_up(
     spark: SparkSession,
     sample: DataFrame,
