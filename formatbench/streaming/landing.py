@@ -61,8 +61,18 @@ def land_available_exports(
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every export line landed so far, then return."""
-    for query in start_export_landing(
+    """Process every export line landed so far, then return.
+
+    If either query fails, the other is stopped too and the failure is raised;
+    a later call resumes both from their checkpoints.
+    """
+    queries = start_export_landing(
         spark, source_path, orders_path, quarantine_path, checkpoint_root, True, max_files_per_trigger
-    ):
-        query.awaitTermination()
+    )
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
