@@ -103,3 +103,13 @@ def test_stored_copies_agree(spark, scratch):
         formats.write_table(orders, path, fmt, ORDER_SCHEMA if fmt == "Avro" else None)
         back = formats.read_table(spark, path, fmt, orders.schema)
         assert sorted(category_totals(back).collect()) == totals, fmt
+
+
+def test_an_unwritable_format_is_reported_and_the_rest_run(spark, scratch):
+    orders = _orders(spark, 200)
+    blocker = f"{scratch}/csv"
+    with open(blocker, "w", encoding="utf-8") as handle:
+        handle.write("a file where the CSV folder should go")
+    metrics = {r.format: r for r in compare.compare_formats(orders, scratch, ["csv", "json"], warmup=False).collect()}
+    assert metrics["CSV"].status == "failed" and metrics["CSV"].error
+    assert metrics["JSON"].status == "ok" and metrics["JSON"].rows_read == 200
