@@ -16,7 +16,8 @@ are numbers; the rating is truncated toward zero to an int. Dates stay text.
 Every other non-header, non-blank line is rejected with a reason.
 
 CSV specifics: fields are comma-separated; a double-quoted field may hold
-commas, line breaks and doubled quotes; an unclosed quote rejects the line; an
+commas, line breaks and doubled quotes; an unclosed quote, or text after a
+closing quote, rejects the line (a quote inside an unquoted field is text); an
 empty field is null (so an empty string reads as null); other text is kept as
 is, with no trimming (``NA`` stays text).
 
@@ -55,6 +56,13 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
+# One well-formed CSV record: fields separated by commas, each either quoted
+# (any text, inner quotes doubled, closed before the next comma or the end) or
+# unquoted (not starting with a quote, no line breaks). Possessive quantifiers
+# keep matching linear on long fields.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n][^,\r\n]*+|)'
+CSV_RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
+
 # An optionally signed run of digits, and a decimal number with optional exponent.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -108,7 +116,7 @@ def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
     if "csv" in parsers:
         columns += [
             F.when(fmt == "csv", F.from_csv(text, F.lit(_CSV_FIELDS), _CSV_OPTIONS)).alias("_f"),
-            F.when(fmt == "csv", F.length(text) - F.length(F.regexp_replace(text, '"', ""))).alias("_quotes"),
+            F.when(fmt == "csv", F.regexp_like(text, F.lit(CSV_RECORD_PATTERN))).alias("_well_formed"),
         ]
     if "json" in parsers:
         columns += [
@@ -135,7 +143,7 @@ def _csv_typed() -> list[Column]:
         else:
             typed.append(raw[name].alias(f"_c_{name}"))
     present = [raw[c].isNotNull().alias(f"_c_has_{c}") for c in _NUMERIC_COLUMNS + ["quantity"]]
-    return [F.col("_quotes"), F.col(f"_f.{_CORRUPT}").alias("_c_malformed"), *present, *typed]
+    return [F.col("_well_formed"), F.col(f"_f.{_CORRUPT}").alias("_c_malformed"), *present, *typed]
 
 
 def _csv_reason() -> Column:
@@ -146,7 +154,7 @@ def _csv_reason() -> Column:
     ]
     return _first_reason(
         [
-            ((F.col("_quotes") % 2) == 1, "unclosed_quote"),
+            (~F.col("_well_formed"), "bad_quoting"),
             (F.col("_c_malformed").isNotNull(), "field_count"),
             (_any(required_missing), "missing_required"),
             (F.col("_c_quantity").isNull(), "bad_quantity"),

@@ -156,6 +156,10 @@ HANDMADE = [
     ("csv", 13, ""),
     ("csv", 14, "\r"),
     ("csv", 15, _order_csv(customer_rating="-3.9")),
+    ("csv", 16, _order_csv(customer_review='5" screen, "great"')),
+    ("csv", 17, _order_csv().replace(",Tent,", ',Tent 2" wide,')),
+    ("csv", 18, _order_csv().replace(",Tent,", ',"Tent"x,')),
+    ("csv", 19, _order_csv(customer_review="x" * 20000)),
     ("json", 1, _order_json()),
     ("json", 2, _order_json(coupon_code="SAVE10")),
     ("json", 3, _order_json(drop=("customer_review", "shipping_date"))),
@@ -196,7 +200,7 @@ def test_handmade_lines(spark):
         [(i, f"/landing/{fmt}/f.{fmt}", n, fmt, text) for i, (fmt, n, text) in enumerate(HANDMADE)],
         "line_id bigint, file_path string, line_no bigint, file_format string, text string",
     )
-    assert _compare(lines) == 10
+    assert _compare(lines) == 13
     accepted = exports.scan_exports(lines)
     assert accepted.where(F.col("source_line") == 4).first().customer_review == 'he said "yes", twice\r\nthen left'
     assert accepted.where(F.col("source_line") == 11).first().customer_name == "José Ñandú"
