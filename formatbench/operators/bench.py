@@ -46,16 +46,17 @@ def format_rank_column(col: Column) -> Column:
 
 
 def clean_results(results: DataFrame, by_run: bool = True, keep_unknown: bool = False) -> DataFrame:
-    """Exact repeats counted once and format names in canonical spelling.
-
-    Rows whose format is none of the four are dropped (kept with a null format
-    when ``keep_unknown``). With ``by_run`` the rows
-    are hash-partitioned by ``run_id`` before the de-duplication, so the
-    de-duplication and every later per-run window or aggregate share that one
-    shuffle.
+    """Format names in canonical spelling and exact repeats counted once.
+
+    Names are canonicalised first, so copies that differ only in the case of
+    the format name also count once. Rows whose format is none of the four
+    are dropped (kept with a null format when ``keep_unknown``). With
+    ``by_run`` the rows are hash-partitioned by ``run_id`` before the
+    de-duplication, so the de-duplication and every later per-run window or
+    aggregate share that one shuffle.
     """
     rows = results.repartition("run_id") if by_run else results
-    clean = rows.dropDuplicates().withColumn("format", canonical_format_column(F.col("format")))
+    clean = rows.withColumn("format", canonical_format_column(F.col("format"))).dropDuplicates()
     return clean if keep_unknown else clean.where(F.col("format").isNotNull())
 
 
@@ -155,11 +156,12 @@ def missing_formats(results: DataFrame) -> DataFrame:
 # and what each question returns.
 _CLEAN_RESULTS_SQL = """
 WITH c AS (
-  SELECT run_id, test_type, record_count,
+  SELECT DISTINCT run_id, test_type, record_count,
          CASE lower(trim(format)) WHEN 'parquet' THEN 'Parquet' WHEN 'avro' THEN 'Avro'
               WHEN 'csv' THEN 'CSV' WHEN 'json' THEN 'JSON' END AS format,
-         storage_mb, write_time_sec, read_full_time_sec, read_sample_time_sec, aggregation_time_sec
-  FROM (SELECT DISTINCT * FROM bench_results)
+         storage_mb, write_time_sec, read_full_time_sec, read_sample_time_sec, aggregation_time_sec,
+         host, started_at
+  FROM bench_results
 ), k AS (
   SELECT *, CASE format WHEN 'Parquet' THEN 0 WHEN 'Avro' THEN 1 WHEN 'CSV' THEN 2 ELSE 3 END AS k
   FROM c WHERE format IS NOT NULL
