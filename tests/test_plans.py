@@ -66,3 +66,11 @@ def test_brand_metrics_aggregate_lines_before_the_join(spark, tiny):
     plan = _plan(jobs.best_part_type_by_brand(spark, tiny))
     join = plan.index("Join")
     assert "HashAggregate(keys=[l_partkey" in plan[join:]
+
+
+def test_every_job_is_runnable_from_the_command_line():
+    from formatbench.__main__ import available_jobs
+
+    catalog = available_jobs()
+    assert {"category_totals", "compare_formats", "benchmark_quick", "scan_csv"} <= set(catalog)
+    assert all(not name.startswith("_") for name in catalog)
