@@ -115,3 +115,24 @@ def test_default_vocabulary_starts_with_electronics():
     assert synthetic.DEFAULT_VOCABULARY.categories[0] == "Electronics"
     assert len(synthetic.DEFAULT_VOCABULARY.categories) == 9
     assert synthetic.FULL_RECORDS == 10_485_760
+
+
+def test_vocabulary_tables_are_bounded(spark):
+    too_many = spark.range(synthetic.MAX_VOCABULARY_ENTRIES + 1).select(
+        F.lit("category").alias("kind"),
+        F.lit(None).cast("string").alias("parent"),
+        F.col("id").cast("string").alias("value"),
+        F.col("id").cast("int").alias("position"),
+    )
+    with pytest.raises(ValueError):
+        synthetic.vocabulary_from_table(too_many)
+
+
+def test_vocabulary_lists_follow_positions(spark):
+    entries = spark.createDataFrame(
+        [("category", None, "B", 1), ("category", None, "A", 0), ("product", "A", "a2", 1), ("product", "A", "a1", 0)],
+        "kind string, parent string, value string, position int",
+    )
+    vocabulary = synthetic.vocabulary_from_table(entries)
+    assert vocabulary.categories == ["A", "B"]
+    assert vocabulary.products == {"A": ["a1", "a2"]}
