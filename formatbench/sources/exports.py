@@ -72,6 +72,7 @@ _NUMERIC_COLUMNS = MONEY_COLUMNS + ["customer_rating"]
 _JSON_VALUE_TYPES = {
     name: "double" if name == "customer_rating" else dtype.simpleString() for name, dtype in ORDER_FIELDS
 }
+_JSON_STRUCT = "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in _JSON_VALUE_TYPES.items()) + ">"
 
 
 def _any(conditions: list[Column]) -> Column:
@@ -196,12 +197,16 @@ _JSON_RULES = [
 
 
 def _json_typed() -> list[Column]:
-    """Stage 2 for JSON records: typed values ``_j_<column>`` and the record's type signature.
+    """Stage 2 for JSON records: the record's type signature and its typed values.
 
     The JSON type of every declared field is read once into a compact
     signature (``STRING|STRING|...|BIGINT|DECIMAL(4,2)|...``, ``MISSING`` for an
     absent key, ``VOID`` for JSON null); each rule is then one regular
-    expression over it, which keeps the generated code small.
+    expression over it, which keeps the generated code small. The values come
+    out in one cast of the whole object to the declared struct (``_j``); that
+    cast only matters for accepted records, whose field types all fit it. The
+    quantity is also read on its own, so an out-of-range quantity is named as
+    such.
     """
     v = F.col("_v")
     signature = F.concat_ws(
@@ -214,7 +219,8 @@ def _json_typed() -> list[Column]:
     return [
         (v.isNull() | ~F.col("_object")).alias("_j_not_object"),
         signature.alias("_j_signature"),
-        *[F.try_variant_get(v, f"$.{name}", _JSON_VALUE_TYPES[name]).alias(f"_j_{name}") for name in ORDER_COLUMNS],
+        F.try_variant_get(v, "$.quantity", "int").alias("_j_quantity"),
+        F.try_variant_get(v, "$", _JSON_STRUCT).alias("_j"),
     ]
 
 
@@ -247,11 +253,12 @@ def _parse(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
 
     reason = F.lit("unknown_format")
     columns = {name: F.lit(None).cast(dtype) for name, dtype in ORDER_FIELDS}
-    for parser, parser_reason, prefix in (("json", _json_reason, "_j_"), ("csv", _csv_reason, "_c_")):
+    value_of = {"json": lambda name: F.col("_j")[name], "csv": lambda name: F.col(f"_c_{name}")}
+    for parser, parser_reason in (("json", _json_reason), ("csv", _csv_reason)):
         if parser in parsers:
             reason = F.when(fmt == parser, parser_reason()).otherwise(reason)
             for name in ORDER_COLUMNS:
-                columns[name] = F.when(fmt == parser, F.col(prefix + name)).otherwise(columns[name])
+                columns[name] = F.when(fmt == parser, value_of[parser](name)).otherwise(columns[name])
     finished = [
         _truncated_int(columns[name]).alias(name) if name == "customer_rating" else columns[name].alias(name)
         for name in ORDER_COLUMNS
