@@ -109,6 +109,17 @@ def line_kind(lines: DataFrame) -> Column:
     )
 
 
+def _well_formed_csv(text: Column) -> Column:
+    """Whether a CSV record has the shape of ``CSV_RECORD_PATTERN``.
+
+    A record without any quote is well formed unless it holds a line break,
+    so the pattern only runs on records that quote something.
+    """
+    return F.when(
+        F.instr(text, '"') == 0, ~(F.instr(text, "\n") > 0) & ~(F.instr(text, "\r") > 0)
+    ).otherwise(F.regexp_like(text, F.lit(CSV_RECORD_PATTERN)))
+
+
 def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
     """Stage 1: each line's kind, and its raw split by its own format only."""
     text = clean_text(F.col("text"))
@@ -117,7 +128,7 @@ def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
     if "csv" in parsers:
         columns += [
             F.when(fmt == "csv", F.from_csv(text, F.lit(_CSV_FIELDS), _CSV_OPTIONS)).alias("_f"),
-            F.when(fmt == "csv", F.regexp_like(text, F.lit(CSV_RECORD_PATTERN))).alias("_well_formed"),
+            F.when(fmt == "csv", _well_formed_csv(text)).alias("_well_formed"),
         ]
     if "json" in parsers:
         columns += [

@@ -160,6 +160,7 @@ HANDMADE = [
     ("csv", 17, _order_csv().replace(",Tent,", ',Tent 2" wide,')),
     ("csv", 18, _order_csv().replace(",Tent,", ',"Tent"x,')),
     ("csv", 19, _order_csv(customer_review="x" * 20000)),
+    ("csv", 20, _order_csv().replace(",Tent,", ",Te\nnt,")),
     ("json", 1, _order_json()),
     ("json", 2, _order_json(coupon_code="SAVE10")),
     ("json", 3, _order_json(drop=("customer_review", "shipping_date"))),
