@@ -62,6 +62,10 @@ def rank_by_metric(
     """Rank labels within each group and metric, smallest value first.
 
     Output: ``by...``, ``metric``, label, ``value``, ``rank`` (1-based int).
+    A rank is a position in a total order, so each (group, metric) is ranked
+    by one task: group by a key with many values (such as a run id) when the
+    table is large; without ``by`` each metric is one task, which suits a
+    table of one comparison's labels.
     """
     tiebreak = _col(label) if tiebreak is None else tiebreak
     long = long_metrics(df.withColumn("_tie", tiebreak), label, metrics, [*by, "_tie"])
