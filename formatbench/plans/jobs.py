@@ -248,7 +248,7 @@ def stream_exports_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     stream_landing.land_available_exports(
         spark, source, f"{root}/orders", f"{root}/quarantine", f"{root}/checkpoints"
     )
-    return formats.scan_parquet(spark, f"{root}/orders")
+    return stream_landing.landed_orders(spark, f"{root}/orders")
 
 
 def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:

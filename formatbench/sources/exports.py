@@ -39,6 +39,11 @@ from formatbench.schema import MONEY_COLUMNS, ORDER_COLUMNS, ORDER_FIELDS, REQUI
 LINE_COLUMNS = ["line_id", "file_path", "line_no", "file_format", "text"]
 SOURCE_COLUMNS = ["source_path", "source_line"]
 LANDED_COLUMNS = ORDER_COLUMNS + SOURCE_COLUMNS
+# Accepted records as landed: the declared record plus where each line came from.
+LANDED_SCHEMA = T.StructType(
+    [T.StructField(name, dtype, True) for name, dtype in ORDER_FIELDS]
+    + [T.StructField("source_path", T.StringType(), True), T.StructField("source_line", T.LongType(), True)]
+)
 
 _CORRUPT = "_malformed"
 # Every field is read as text first; types are checked and applied afterwards.

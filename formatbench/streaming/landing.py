@@ -12,7 +12,7 @@ the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from formatbench.streaming.source import read_parquet_stream
@@ -53,6 +53,11 @@ def start_export_landing(
     return queries
 
 
+def landed_orders(spark: SparkSession, orders_path: str) -> DataFrame:
+    """The orders landed so far by the streaming landing, as committed by its file sink."""
+    return spark.read.schema(exports.LANDED_SCHEMA).parquet(orders_path)
+
+
 def land_available_exports(
     spark: SparkSession,
     source_path: str,

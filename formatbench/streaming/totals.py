@@ -15,6 +15,7 @@ row per task, not one per order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,6 +72,16 @@ def start_category_totals(
     return writer.start()
 
 
+TOTALS_SCHEMA = "product_category string, total_price double, quantity bigint, order_id bigint"
+
+
 def published_totals(spark: SparkSession, totals_path: str, key: str = "product_category") -> DataFrame:
-    """The totals last published by ``start_category_totals``, sorted by category."""
-    return spark.read.parquet(totals_path).orderBy(key)
+    """The totals last published by ``start_category_totals``, sorted by category.
+
+    Before the first batch has been published there are no totals: an empty
+    table of the same columns is returned.
+    """
+    try:
+        return spark.read.parquet(totals_path).orderBy(key)
+    except AnalysisException:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
