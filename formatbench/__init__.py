@@ -10,6 +10,9 @@ The package is organised by role:
 * ``plans``     — multi-step jobs that write and time datasets: format
   comparison, export, round trips and landing;
 * ``streaming`` — Structured Streaming versions of the landing and totals jobs.
+
+``formatbench.plans.jobs`` holds every ready-to-run job over a folder of input
+tables; ``python -m formatbench <job> <folder>`` runs one from a shell.
 """
 
 __version__ = "0.1.0"
