@@ -113,3 +113,16 @@ def test_an_unwritable_format_is_reported_and_the_rest_run(spark, scratch):
     metrics = {r.format: r for r in compare.compare_formats(orders, scratch, ["csv", "json"], warmup=False).collect()}
     assert metrics["CSV"].status == "failed" and metrics["CSV"].error
     assert metrics["JSON"].status == "ok" and metrics["JSON"].rows_read == 200
+
+
+def test_an_empty_table_compares_to_zero_rows(spark, scratch):
+    empty = _orders(spark, 10).where(F.lit(False))
+    metrics = compare.compare_formats(empty, scratch, ["parquet", "json"]).collect()
+    assert [(r.format, r.status, r.rows_read, r.rows_filtered, r.groups) for r in metrics] == [
+        ("Parquet", "ok", 0, 0, 0),
+        ("JSON", "ok", 0, 0, 0),
+    ]
+
+
+def test_an_export_of_no_formats_is_an_empty_manifest(spark, scratch):
+    assert export.export_formats(_orders(spark, 10), scratch, []).count() == 0
