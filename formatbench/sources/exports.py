@@ -22,7 +22,8 @@ empty field is null (so an empty string reads as null); other text is kept as
 is, with no trimming (``NA`` stays text).
 
 JSON specifics: the line must be one JSON object; keys match the declared
-columns exactly (case matters) and other keys are ignored; a missing key or
+columns exactly (case matters) and other keys are ignored; a repeated key keeps
+its last value; a missing key or
 JSON null is null; string columns must hold JSON strings, ``quantity`` a JSON
 integer and the numeric columns JSON numbers. Escapes are decoded. Empty
 strings stay empty strings.
@@ -125,6 +126,25 @@ def _well_formed_csv(text: Column) -> Column:
     ).otherwise(F.regexp_like(text, F.lit(CSV_RECORD_PATTERN)))
 
 
+def parse_json_value(text: Column) -> Column:
+    """A JSON text as a variant; null when it is not valid JSON.
+
+    The strict variant parser refuses an object that repeats a key. Only for
+    texts it refuses, the text is read again as a map and the last value of each
+    key is kept (as common JSON parsers do) before the object is built, so a
+    repeated key never fails the job.
+    """
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    last = F.filter(
+        entries,
+        lambda entry, i: ~F.exists(
+            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
+            lambda later: later["key"] == entry["key"],
+        ),
+    )
+    return F.coalesce(F.try_parse_json(text), F.to_variant_object(F.map_from_entries(last)))
+
+
 def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
     """Stage 1: each line's kind, and its raw split by its own format only."""
     text = clean_text(F.col("text"))
@@ -137,7 +157,7 @@ def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
         ]
     if "json" in parsers:
         columns += [
-            F.when(fmt == "json", F.try_parse_json(text)).alias("_v"),
+            F.when(fmt == "json", parse_json_value(text)).alias("_v"),
             F.ltrim(text).startswith("{").alias("_object"),
         ]
     return lines.select(*columns)

@@ -174,6 +174,8 @@ HANDMADE = [
     ("json", 11, _order_json().replace("José", "Jos\\u00e9")),
     ("json", 12, ""),
     ("json", 13, _order_json(customer_rating=None, product_category="")),
+    ("json", 14, _order_json().replace('"city": "Ostra"', '"city": "Old", "city": "Ostra"')),
+    ("json", 15, _order_json().replace('"quantity": 3', '"quantity": "x", "quantity": 3')),
 ]
 
 
@@ -201,7 +203,7 @@ def test_handmade_lines(spark):
         [(i, f"/landing/{fmt}/f.{fmt}", n, fmt, text) for i, (fmt, n, text) in enumerate(HANDMADE)],
         "line_id bigint, file_path string, line_no bigint, file_format string, text string",
     )
-    assert _compare(lines) == 13
+    assert _compare(lines) == 15
     accepted = exports.scan_exports(lines)
     assert accepted.where(F.col("source_line") == 4).first().customer_review == 'he said "yes", twice\r\nthen left'
     assert accepted.where(F.col("source_line") == 11).first().customer_name == "José Ñandú"
