@@ -158,7 +158,7 @@ def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
     if "json" in parsers:
         columns += [
             F.when(fmt == "json", parse_json_value(text)).alias("_v"),
-            F.ltrim(text).startswith("{").alias("_object"),
+            F.when(fmt == "json", F.ltrim(text).startswith("{")).alias("_object"),
         ]
     return lines.select(*columns)
 
