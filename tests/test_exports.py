@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import math
 import re
 
 import pytest
@@ -245,3 +246,16 @@ def test_inferred_schema_names_all_columns(spark, tiny):
     assert by_format["csv"]["order_date"] == "timestamp"
     assert by_format["json"]["quantity"] == "bigint"
     assert by_format["json"]["order_id"] == "string"
+
+
+def test_json_nan_tokens_read_as_python_reads_them(spark):
+    # A made-up line whose discount is a bare NaN token, as Python's json module writes it.
+    text = _order_json().replace('"discount_percent": 0.5', '"discount_percent": NaN')
+    expected_kind, expected = python_parse("json", 1, text)
+    lines = spark.createDataFrame(
+        [(0, "/landing/json/f.jsonl", 1, "json", text)],
+        "line_id bigint, file_path string, line_no bigint, file_format string, text string",
+    )
+    [row] = exports.parse_export_lines(lines).collect()
+    assert expected_kind == row.kind == "record" and expected is not None
+    assert row.reason is None and math.isnan(row.discount_percent)
