@@ -118,17 +118,21 @@ def _failed(fmt: str, error: str) -> dict:
 
 def materialize(
     df: DataFrame, check_required: bool, required: Sequence[str] | None = None
-) -> tuple[DataFrame, int, int]:
-    """Persist ``df`` and compute it once; return it, its row count and its required-null rows.
+) -> tuple[DataFrame, int, int, bool]:
+    """Persist ``df`` and compute it once.
 
-    The rows are kept on local disk, not in the heap: the input of a format
+    Returns the persisted rows, their count, the number of rows with a
+    required-field null, and whether this call persisted them (pass that to
+    ``release``). An input the caller already persisted is used as it is. Otherwise the rows are kept on local disk, not in the
+    heap: the input of a format
     comparison is as large as the table, and the OS page cache still serves
     small inputs from memory. With ``check_required`` the same pass counts
     rows holding a null (after conforming order rows, so NaN counts as
     missing) in one of ``required`` (default: the order record's required
     columns).
     """
-    cached = df.persist(StorageLevel.DISK_ONLY)
+    owned = df.storageLevel == StorageLevel.NONE
+    cached = df.persist(StorageLevel.DISK_ONLY) if owned else df
     observation = Observation("input")
     metrics = [F.count(F.lit(1)).alias("rows")]
     probe = cached
@@ -140,7 +144,13 @@ def materialize(
             metrics.append(F.count(F.when(any_required_null(columns), F.lit(1))).alias("required_nulls"))
     probe.observe(observation, *metrics).write.format("noop").mode("overwrite").save()
     result = observation.get
-    return cached, int(result["rows"]), int(result.get("required_nulls", 0))
+    return cached, int(result["rows"]), int(result.get("required_nulls", 0)), owned
+
+
+def release(source: DataFrame, owned: bool) -> None:
+    """Drop what ``materialize`` persisted, but never a cache the caller made."""
+    if owned:
+        source.unpersist()
 
 
 def compare_formats(
@@ -167,7 +177,7 @@ def compare_formats(
     spark = df.sparkSession
     chosen = requested_formats(formats_requested)
     check_required = "Avro" in chosen and is_order_table(df)
-    source, input_rows, required_nulls = materialize(df, check_required)
+    source, input_rows, required_nulls, owned = materialize(df, check_required)
     warmup_rows = min(WARMUP_ROWS, max(1000, input_rows // 10)) if warmup else 0
     rows = []
     try:
@@ -180,7 +190,7 @@ def compare_formats(
                 log.exception("format %s failed", fmt)
                 rows.append(_failed(fmt, f"{type(error).__name__}: {error}"[:2000]))
     finally:
-        source.unpersist()
+        release(source, owned)
     metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
     if results_path:
         formats.write_csv(metrics.coalesce(1), results_path)

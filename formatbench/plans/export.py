@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.plans.compare import MIB, avro_input, dataset_path, is_order_table, materialize
+from formatbench.plans.compare import MIB, avro_input, dataset_path, is_order_table, materialize, release
 from formatbench.sources import formats
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def export_formats(df: DataFrame, root: str, format_names: Sequence[str] | None
     names = _requested_names(format_names)
     wanted = [formats.canonical_format(n) for n in names]
     check_required = "Avro" in wanted and is_order_table(df)
-    source, _, required_nulls = materialize(df, check_required)
+    source, _, required_nulls, owned = materialize(df, check_required)
     entries = []
     try:
         for name, fmt in zip(names, wanted):
@@ -82,5 +82,5 @@ def export_formats(df: DataFrame, root: str, format_names: Sequence[str] | None
             size = formats.storage_size(spark, path)
             entries.append((name, fmt, path, size, size / MIB, int(observation.get["rows"]), "written"))
     finally:
-        source.unpersist()
+        release(source, owned)
     return spark.createDataFrame(entries, MANIFEST_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.plans.compare import MIB, dataset_path, materialize
+from formatbench.plans.compare import MIB, dataset_path, materialize, release
 from formatbench.schema import ORDER_SCHEMA
 from formatbench.sources import formats
 
@@ -74,7 +74,7 @@ def roundtrip(
     required = [f.name for f in schema.fields if not f.nullable]
     results = []
     chosen = [formats.canonical_format(f) or f for f in (formats_requested or formats.FORMATS)]
-    source, _, required_nulls = materialize(df, check_required="Avro" in chosen, required=required)
+    source, _, required_nulls, owned = materialize(df, check_required="Avro" in chosen, required=required)
     try:
         for fmt in chosen:
             path = dataset_path(root, fmt, table_name)
@@ -91,7 +91,7 @@ def roundtrip(
             size = formats.storage_size(spark, path) / MIB
             results.append((table_name, fmt, rows_in, rows_out, missing, extra, size, "ok"))
     finally:
-        source.unpersist()
+        release(source, owned)
     return results
 
 

@@ -126,3 +126,14 @@ def test_an_empty_table_compares_to_zero_rows(spark, scratch):
 
 def test_an_export_of_no_formats_is_an_empty_manifest(spark, scratch):
     assert export.export_formats(_orders(spark, 10), scratch, []).count() == 0
+
+
+def test_a_cache_made_by_the_caller_is_kept(spark, scratch):
+    orders = _orders(spark, 100).cache()
+    orders.count()
+    compare.compare_formats(orders, scratch, ["json"], warmup=False).collect()
+    assert orders.is_cached
+    orders.unpersist()
+    fresh = _orders(spark, 100)
+    compare.compare_formats(fresh, f"{scratch}/fresh", ["json"], warmup=False).collect()
+    assert not fresh.is_cached
