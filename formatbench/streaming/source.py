@@ -14,11 +14,11 @@ def read_parquet_stream(
     for new files. A table stored as a single file is read by watching its
     folder for files of exactly that name.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = spark.read.parquet(path).inputFiles()
+    files = stored.inputFiles()
     stripped = path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(stripped.split("://")[-1]):
         folder, _, name = stripped.rpartition("/")
