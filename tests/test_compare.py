@@ -40,6 +40,7 @@ def test_a_failing_format_does_not_stop_the_others(spark, scratch):
 
 
 def test_compare_on_another_table_shape(spark, scratch):
+    # Three line-item-like rows made up for the test, one without a category.
     table = spark.createDataFrame(
         [("ORD-1", "A", "ECONOMY", 1, 2.0), ("ORD-2", "B", "LARGE", 2, 3.0), ("ORD-3", "C", None, 3, None)],
         "order_id string, product_name string, product_category string, quantity int, total_price double",

@@ -15,6 +15,7 @@ SCHEMA = T.StructType(
         T.StructField("x", T.DoubleType()),
     ]
 )
+# Rows made up for the test, with a null, NaN, case and white-space variants.
 ROWS = [
     (1, "Electronics", 1.0),
     (2, "electronics", 2.5),

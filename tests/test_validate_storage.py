@@ -95,6 +95,7 @@ def test_listing_of_written_datasets(spark, scratch):
 
 
 def test_listing_rules(spark):
+    # A file listing made up for the test: a repeated path, markers, checksums, leftovers, case.
     rows = [
         ("/lake/bench/ds-1/parquet/part-0.parquet", 100),
         ("/lake/bench/ds-1/parquet/part-0.parquet", 100),
