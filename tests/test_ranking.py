@@ -60,7 +60,7 @@ def test_published_parquet_factors(results):
 
 
 def test_ties_nulls_zero_minimum_and_no_baseline(spark):
-    # Recorded results made up for the test: a tie at zero, NaN and null times, a copy, no Parquet.
+    # Recorded results made up for the test: a tie at zero, NaN and null times, a copy, a run without Parquet.
     rows = [
         (1, "x", "csv", 0.0, 1.0),
         (1, "x", "PARQUET", 0.0, None),
