@@ -74,3 +74,9 @@ def test_every_job_is_runnable_from_the_command_line():
     catalog = available_jobs()
     assert {"category_totals", "compare_formats", "benchmark_quick", "scan_csv"} <= set(catalog)
     assert all(not name.startswith("_") for name in catalog)
+
+
+def test_parsed_rows_read_only_the_line_columns_they_use(spark, tiny):
+    plan = _plan(jobs.scan_csv(spark, tiny))
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert read_schema == "struct<file_path:string,line_no:bigint,file_format:string,text:string>"
