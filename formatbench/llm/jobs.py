@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formatbench.llm import decontamination, mixing, quality_classifier, quality_rules, sharding, token_counts
+from formatbench.llm import decontamination, mixing, quality_classifier, quality_rules, sharding, token_counts, token_files
 from formatbench.sources.tables import load_table
+from formatbench.workspace import new_run_dir
 
 SHARDS = 8
 #: Documents with at least this score count as good.
@@ -67,3 +68,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", F.col("__size").alias("size"), "source_size", "target", (F.col("__size") * F.col("__copies")).alias("taken")
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the token files that this job writes, with a checksum of its ids as read back."""
+    path = f"{new_run_dir(spark, 'token-files')}/blocks"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(load_table(spark, folder, "documents"), tokenizer, path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
