@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formatbench.llm import decontamination, mixing, quality_classifier, quality_rules, sharding, token_counts, token_files
+from formatbench.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, sharding, token_counts, token_files
 from formatbench.sources.tables import load_table
 from formatbench.workspace import new_run_dir
 
@@ -76,3 +76,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(load_table(spark, folder, "documents"), tokenizer, path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, named after its smallest id."""
+    return near_duplicates.group_near_duplicates(load_table(spark, folder, "documents"))
