@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formatbench.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, sharding, token_counts, token_files
+from formatbench.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, sharding, suffix_tree_lm, token_counts, token_files
 from formatbench.sources.tables import load_table
 from formatbench.workspace import new_run_dir
 
@@ -81,3 +81,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, named after its smallest id."""
     return near_duplicates.group_near_duplicates(load_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree learned from four fifths of them."""
+    held_out = remainder(F.col("doc_id"), 5) == 1
+    scored = suffix_tree_lm.score_texts(load_table(spark, folder, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
