@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formatbench.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, sharding, suffix_tree_lm, token_counts, token_files
+from formatbench.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, repeated_passages, sharding, suffix_tree_lm, token_counts, token_files
 from formatbench.sources.tables import load_table
 from formatbench.workspace import new_run_dir
 
@@ -88,3 +88,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 5) == 1
     scored = suffix_tree_lm.score_texts(load_table(spark, folder, "documents").select("doc_id", "text"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in earlier ones, and a digest of what remains."""
+    cut = repeated_passages.remove_repeats(load_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

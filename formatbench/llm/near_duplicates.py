@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formatbench.llm.hashing import BASE, BYTE_VALUES, mix, powers
 from formatbench.llm.text import broadcast_if_small
 from formatbench.workspace import new_run_dir
 
@@ -33,38 +34,11 @@ BANDS = 32
 MOST_DIFFERENT = 40
 BROADCAST_ROWS = 500_000
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit numbers that scatters all bits."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_VALUES = BYTE_VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-class Powers:
-    """Powers of the hash base and of its inverse, extended as longer texts come."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(self.up):
-            size = 1 << (n - 1).bit_length()
-            self.up, self.down = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)])) for base in (_BASE, _INVERSE))
-        return self.up[:n], self.down[:n]
-
-
-powers = Powers()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's five-word runs; of all its words if there are fewer."""
     data = np.frombuffer((text or "").encode(), np.uint8)
@@ -88,7 +62,7 @@ def sketch(items: np.ndarray) -> np.ndarray:
     rounds = min(2 * BINS, 1 + 1500 // len(items))
     while True:
         turn = np.arange(rounds, dtype=np.uint64)[:, None]
-        hashed = mix(items[None, :] + (turn + np.uint64(1)) * np.uint64(_BASE))
+        hashed = mix(items[None, :] + (turn + np.uint64(1)) * np.uint64(BASE))
         bins = np.where(turn < BINS, hashed % np.uint64(BINS), turn - np.uint64(BINS) if rounds > BINS else np.uint64(0))
         least = np.full(BINS, np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(least, bins.ravel().astype(np.int64), (turn << np.uint64(55) | hashed >> np.uint64(9)).ravel())
