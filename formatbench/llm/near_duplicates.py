@@ -30,8 +30,13 @@ SHINGLE = 5
 BINS = 128
 #: Bands of four bins: two documents at the threshold share no band once in 190,000 times.
 BANDS = 32
-#: Of 128 one-bit values, sets at the threshold differ in 16 on average and in over 40 once in 10^9 times.
-MOST_DIFFERENT = 40
+#: Of 128 one-bit values, sets at the threshold differ in 16 on average and in over 36 once in a million times.
+MOST_DIFFERENT = 36
+#: For documents that remain to be compared with many: of 2048 bits, 256 differ on average and over 331 once in a million times.
+FINE_BINS = 2048
+FINE_DIFFERENT = 331
+#: Rounds in which documents meet one other of each bucket, before those still apart are all compared.
+HUB_ROUNDS = 2
 BROADCAST_ROWS = 500_000
 
 _VALUES = BYTE_VALUES.copy()
@@ -57,18 +62,23 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
-def sketch(items: np.ndarray) -> np.ndarray:
+def sketch(items: np.ndarray, size: int = BINS) -> np.ndarray:
     """The least (round, value) of each bin, as one number. Sets that are alike agree in as large a share of bins."""
-    rounds = min(2 * BINS, 1 + 1500 // len(items))
+    rounds = min(2 * size, 1 + 12 * size // len(items))
     while True:
         turn = np.arange(rounds, dtype=np.uint64)[:, None]
         hashed = mix(items[None, :] + (turn + np.uint64(1)) * np.uint64(BASE))
-        bins = np.where(turn < BINS, hashed % np.uint64(BINS), turn - np.uint64(BINS) if rounds > BINS else np.uint64(0))
-        least = np.full(BINS, np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, bins.ravel().astype(np.int64), (turn << np.uint64(55) | hashed >> np.uint64(9)).ravel())
+        bins = np.where(turn < size, hashed % np.uint64(size), turn % np.uint64(size))
+        least = np.full(size, np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(least, bins.ravel().astype(np.int64), (turn << np.uint64(52) | hashed >> np.uint64(12)).ravel())
         if least.max() < np.iinfo(np.uint64).max:
             return least
-        rounds = min(2 * BINS, 2 * rounds)
+        rounds = min(2 * size, 2 * rounds)
+
+
+def parities(bins: np.ndarray) -> np.ndarray:
+    """The lowest bit of every bin, packed into 64-bit numbers."""
+    return np.packbits((bins & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -85,7 +95,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 bins = mix(sketch(items))
                 band = bins.reshape(BANDS, -1)
                 keys = mix(band[:, 0] + mix(band[:, 1] + mix(band[:, 2] + mix(band[:, 3]))))
-                bits = np.packbits((bins & np.uint64(1)).astype(np.uint8)).view(np.int64)
+                bits = parities(bins)
                 rows.append((len(items), blake2b(items.tobytes(), digest_size=16).digest(), keys.view(np.int64), bits))
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds)]
@@ -94,11 +104,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>")
 
 
-def alike(a: str, b: str) -> Column:
+def alike(a: str, b: str, bins: int = BINS, most: int = MOST_DIFFERENT) -> Column:
     """Whether two sets may reach the threshold, by their sizes and bits."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(2)), F.lit(0))
-    return (4 * small >= 3 * large) & (differ <= MOST_DIFFERENT)
+    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(bins // 64)), F.lit(0))
+    return (4 * small >= 3 * large) & (differ <= most)
 
 
 def confirm(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
@@ -151,6 +161,44 @@ def connect(links: DataFrame, path: str) -> DataFrame:
         last = now
 
 
+def open_buckets(buckets: DataFrame, roots: DataFrame, path: str) -> DataFrame:
+    """The rows of buckets whose documents are still in different groups, each with its ``root``."""
+    rooted = buckets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band", "key")
+    rooted.join(mixed, ["band", "key"]).write.parquet(path)
+    return buckets.sparkSession.read.parquet(path)
+
+
+def finer_bits(docs: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
+    """``node, fine``: one bit for each of ``FINE_BINS`` bins, for the few documents that are compared with many."""
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [parities(mix(sketch(shingles(text.as_py()), FINE_BINS))) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.list_(pa.int64()))], ["node", "fine"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(nodes, BROADCAST_ROWS), "doc_id")
+    texts.mapInArrow(refine, "node long, fine array<long>").dropDuplicates(["node"]).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def hub_pairs(rooted: DataFrame, turn: int) -> DataFrame:
+    """Each document with one of its bucket: first the smallest, later any one, so that most copies meet a close one."""
+    rank = F.col("node") if turn == 1 else F.xxhash64("node", "band", F.lit(turn))
+    hubs = rooted.groupBy("band", "key").agg(F.min(F.struct(rank.alias("rank"), "node", "root", "set")).alias("hub"))
+    met = rooted.join(hubs, ["band", "key"]).where((F.col("root") != F.col("hub.root")) & alike("set", "hub.set"))
+    return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+
+
+def cross_pairs(docs: DataFrame, rooted: DataFrame, path: str) -> DataFrame:
+    """All documents of a bucket that may be alike but are in different groups."""
+    fine = finer_bits(docs, rooted.select(F.col("node").alias("doc_id")).distinct(), path)
+    rooted = rooted.join(fine, "node").withColumn("set", F.struct("set.n_shingles", F.col("fine").alias("bits")))
+    x, y = rooted.alias("x"), rooted.alias("y")
+    across = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & alike("x.set", "y.set", FINE_BINS, FINE_DIFFERENT)
+    return x.join(y, across).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
@@ -167,25 +215,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = named.join(firsts.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
     distinct.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "bits").alias("set"), F.posexplode("bands").alias("band", "key")).write.parquet(f"{path}/buckets")
     buckets = spark.read.parquet(f"{path}/buckets")
-    shared = buckets.groupBy("band", "key").agg(F.min(F.struct("node", "set")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = buckets.join(shared, ["band", "key"])
-    stars = met.where((F.col("node") != F.col("hub.node")) & alike("set", "hub.set")).select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirm(docs, stars, f"{path}/stars")
-    roots = connect(links, f"{path}/roots")
-
-    rooted = met.join(roots, "node", "left").select("band", "key", "node", "set", F.coalesce("root", "node").alias("root"))
-    rooted.write.parquet(f"{path}/rooted")
-    rooted = spark.read.parquet(f"{path}/rooted")
-    mixed = rooted.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band", "key")
-    open_ = rooted.join(mixed, ["band", "key"])
-    x, y = open_.alias("x"), open_.alias("y")
-    across = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & alike("x.set", "y.set")
-    rest = x.join(y, across).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    rest = rest.join(spark.read.parquet(f"{path}/stars/pairs"), ["a", "b"], "left_anti")
-    more = confirm(docs, rest, f"{path}/rest")
-    final = connect(links.union(more), f"{path}/final")
-
-    of_content = firsts.join(final, F.col("first") == F.col("node"), "left").select("content", F.coalesce("root", "first").alias("group"))
+    alone = buckets.select("node", F.col("node").alias("root")).limit(0)
+    rooted = open_buckets(buckets, alone, f"{path}/open-0")
+    tested = links = None
+    for turn in range(1, HUB_ROUNDS + 2):
+        pairs = hub_pairs(rooted, turn) if turn <= HUB_ROUNDS else cross_pairs(docs, rooted, f"{path}/fine")
+        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        found = confirm(docs, pairs, f"{path}/turn-{turn}")
+        compared = spark.read.parquet(f"{path}/turn-{turn}/pairs")
+        tested, links = (compared, found) if tested is None else (tested.union(compared), links.union(found))
+        roots = connect(links, f"{path}/roots-{turn}")
+        if turn <= HUB_ROUNDS:
+            rooted = open_buckets(rooted, roots, f"{path}/open-{turn}")
+
+    of_content = firsts.join(roots, F.col("first") == F.col("node"), "left").select("content", F.coalesce("root", "first").alias("group"))
     group = F.coalesce("group", "doc_id")
     return made.select("doc_id", "n_shingles", "content").join(of_content, "content", "left").select(
         "doc_id", "n_shingles", group.alias("component_id"), F.coalesce(group == F.col("doc_id"), F.lit(True)).alias("kept")
