@@ -68,15 +68,13 @@ def preview(df: DataFrame, n: int = 5, key: str = "order_id") -> DataFrame:
 def dedupe_orders(df: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per order id: repeated deliveries of an order collapsed.
 
-    Rows that share an order id are copies, so any one of them stands for the
-    order. Rows without an order id cannot be matched and are kept as they
-    are. The de-duplication is an aggregate on the id that combines map-side,
-    so an id delivered many times costs one row per task.
+    Rows that share an order id are copies, equal in all columns, so distinct
+    rows are distinct orders. They are found by hashing, combined within each
+    task first. Rows without an order id cannot be matched and are all kept.
     """
-    # Rows without an id get a key of their own, so one scan and one
-    # aggregate keep them all while collapsing copies of every id.
+    # Rows without an id get a number of their own, so that none equals another.
     own_key = F.when(_col(key).isNull(), F.monotonically_increasing_id())
-    return df.withColumn("_own", own_key).dropDuplicates([key, "_own"]).drop("_own")
+    return df.withColumn("_own", own_key).distinct().drop("_own")
 
 
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])-"

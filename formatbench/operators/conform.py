@@ -24,9 +24,8 @@ def _conformed(name: str, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)) and isinstance(
         source, (T.DoubleType, T.FloatType, T.DecimalType)
     ):
-        # The cast truncates toward zero. A value outside the integer range has
-        # no place in the declared type and becomes null instead of failing.
-        return F.when(F.abs(col) < F.lit(2.0**31), col.cast(target))
+        # The cast truncates toward zero, and fails for a value that the declared type can't hold.
+        return col.cast(target)
     return col.cast(target) if source != target else col
 
 

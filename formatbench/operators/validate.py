@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from formatbench.sources.synthetic import Vocabulary
 
 # Text shapes of the identifier, contact and date columns.
-ORDER_ID_PATTERN = r"^ORD-[0-9]{10}$"
-CUSTOMER_ID_PATTERN = r"^CUST-[0-9]{8}$"
-PRODUCT_ID_PATTERN = r"^PROD-[0-9]{6}$"
-EMAIL_PATTERN = r"(?s)^[a-z0-9]{10}@.+$"
-POSTAL_CODE_PATTERN = r"^[A-Z0-9]{6}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ORDER_ID_PATTERN = r"^ORD-[0-9]{10}\z"
+CUSTOMER_ID_PATTERN = r"^CUST-[0-9]{8}\z"
+PRODUCT_ID_PATTERN = r"^PROD-[0-9]{6}\z"
+EMAIL_PATTERN = r"(?s)^[a-z0-9]{10}@.+\z"
+POSTAL_CODE_PATTERN = r"^[A-Z0-9]{6}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 FIRST_DATE = "2020-01-01T00:00:00"
 LAST_DATE = "2025-01-01T00:00:00"
 
@@ -124,7 +124,7 @@ def order_domain_check(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _domain_check_sql() -> str:
     def matches(c: str, pattern: str) -> str:
-        return f"coalesce(regexp_full_match({c}, '{pattern.strip('^$')}'), false)"
+        return f"coalesce(regexp_full_match({c}, '{pattern.removeprefix('^').removesuffix(r'\z')}'), false)"
 
     def numbered(c: str, pattern: str, low: int, high: int) -> str:
         return f"({matches(c, pattern)} AND coalesce(TRY_CAST(substr({c}, 6) AS BIGINT) BETWEEN {low} AND {high}, false))"

@@ -10,9 +10,9 @@ and nothing else is written, and row counts are taken with ``observe`` in the
 same pass. A failing format is logged and reported with status ``failed``; the
 others still run.
 
-The input is persisted once (on local disk) and materialised before the first write, so write
-times measure writing, not computing the input; that same pass observes how
-many rows would break the strict Avro schema, so a doomed Avro write fails fast.
+Every write reads the input again. Store computed rows first (``stage``), so that
+write times measure writing. Rows that would break the strict Avro schema are
+counted before, so a doomed Avro write fails fast.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import logging
 import time
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +50,6 @@ METRICS_SCHEMA = T.StructType(
 
 MIB = 1048576.0
 
-# The largest slice a format's untimed warm-up writes and reads.
-WARMUP_ROWS = 100_000
-
 
 def requested_formats(names: Iterable[str] | None) -> list[str]:
     """Canonical format names in request order; duplicates once, unknown names skipped with a warning."""
@@ -116,41 +112,27 @@ def _failed(fmt: str, error: str) -> dict:
     }
 
 
-def materialize(
-    df: DataFrame, check_required: bool, required: Sequence[str] | None = None
-) -> tuple[DataFrame, int, int, bool]:
-    """Persist ``df`` and compute it once.
-
-    Returns the persisted rows, their count, the number of rows with a
-    required-field null, and whether this call persisted them (pass that to
-    ``release``). An input the caller already persisted is used as it is. Otherwise the rows are kept on local disk, not in the
-    heap: the input of a format
-    comparison is as large as the table, and the OS page cache still serves
-    small inputs from memory. With ``check_required`` the same pass counts
-    rows holding a null (after conforming order rows, so NaN counts as
-    missing) in one of ``required`` (default: the order record's required
-    columns).
+def rows_missing_required(df: DataFrame, required: Sequence[str] | None = None) -> int:
+    """Rows with a null in one of ``required`` (default: the order record's required columns).
+
+    Order rows are conformed first, so NaN counts as missing.
     """
-    owned = df.storageLevel == StorageLevel.NONE
-    cached = df.persist(StorageLevel.DISK_ONLY) if owned else df
-    observation = Observation("input")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    probe = cached
-    if check_required:
-        columns = list(REQUIRED_COLUMNS if required is None else required)
-        if is_order_table(cached):
-            probe = conform_schema(cached)
-        if columns:
-            metrics.append(F.count(F.when(any_required_null(columns), F.lit(1))).alias("required_nulls"))
-    probe.observe(observation, *metrics).write.format("noop").mode("overwrite").save()
-    result = observation.get
-    return cached, int(result["rows"]), int(result.get("required_nulls", 0)), owned
-
-
-def release(source: DataFrame, owned: bool) -> None:
-    """Drop what ``materialize`` persisted, but never a cache the caller made."""
-    if owned:
-        source.unpersist()
+    columns = list(REQUIRED_COLUMNS if required is None else required)
+    if not columns:
+        return 0
+    rows = conform_schema(df) if is_order_table(df) else df
+    return rows.where(any_required_null(columns)).count()
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored once as Parquet at ``path``, so that computed rows aren't computed again for each write."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def clear_dataset(df: DataFrame, path: str, fmt: str, schema: T.StructType | None) -> None:
+    """Replace a stored copy by an empty one, so that none of an earlier run stands in for a failed write."""
+    formats.write_table(df.limit(0), path, fmt, schema)
 
 
 def compare_formats(
@@ -160,7 +142,6 @@ def compare_formats(
     category: str = "Electronics",
     key: str = "product_category",
     results_path: str | None = None,
-    warmup: bool = True,
 ) -> DataFrame:
     """Write, size and time each requested format on ``df``; one metrics row per format.
 
@@ -168,29 +149,17 @@ def compare_formats(
     read_sample_time_sec, aggregation_time_sec, rows_read, rows_filtered,
     groups, status ('ok' or 'failed') and error. Times are wall seconds.
     ``results_path``, if given, receives the metrics as CSV with a header.
-
-    With ``warmup`` each format's writer and readers first run untimed on a
-    slice of a tenth of the rows (at most ``WARMUP_ROWS``, written under
-    ``<root>/_warmup``), so the timings measure the format rather than the JVM
-    compiling its code paths on first use.
     """
     spark = df.sparkSession
     chosen = requested_formats(formats_requested)
-    check_required = "Avro" in chosen and is_order_table(df)
-    source, input_rows, required_nulls, owned = materialize(df, check_required)
-    warmup_rows = min(WARMUP_ROWS, max(1000, input_rows // 10)) if warmup else 0
+    required_nulls = rows_missing_required(df) if "Avro" in chosen and is_order_table(df) else 0
     rows = []
-    try:
-        for fmt in chosen:
-            try:
-                rows.append(
-                    _run_format(spark, source, root, fmt, category, key, required_nulls, warmup_rows)
-                )
-            except Exception as error:  # a failing format is reported, the rest continue
-                log.exception("format %s failed", fmt)
-                rows.append(_failed(fmt, f"{type(error).__name__}: {error}"[:2000]))
-    finally:
-        release(source, owned)
+    for fmt in chosen:
+        try:
+            rows.append(_run_format(spark, df, root, fmt, category, key, required_nulls))
+        except Exception as error:  # a failing format is reported, the rest continue
+            log.exception("format %s failed", fmt)
+            rows.append(_failed(fmt, f"{type(error).__name__}: {error}"))
     metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
     if results_path:
         formats.write_csv(metrics.coalesce(1), results_path)
@@ -205,23 +174,20 @@ def _run_format(
     category: str,
     key: str,
     required_nulls: int,
-    warmup_rows: int = 0,
 ) -> dict:
     path = dataset_path(root, fmt)
     if fmt == "Avro":
+        data, schema = avro_input(source)
         if required_nulls:
+            clear_dataset(data, path, fmt, schema)
             log.warning("Avro skipped: %d rows hold a null in a required column", required_nulls)
             return _failed(
                 fmt, f"{required_nulls} rows hold a null in a required column of the Avro record"
             )
-        data, schema = avro_input(source)
     else:
         data, schema = source, source.schema
 
     read_schema = None if fmt in ("Parquet", "Avro") else schema
-    if warmup_rows:
-        warmup_path = f"{root.rstrip('/')}/_warmup/{fmt.lower()}"
-        _warm_up(spark, data.limit(warmup_rows), warmup_path, fmt, schema, category, key)
 
     start = time.perf_counter()
     formats.write_table(data, path, fmt, schema if fmt == "Avro" else None)
@@ -248,20 +214,3 @@ def _run_format(
         "error": None,
     }
 
-
-def _warm_up(
-    spark: SparkSession,
-    sample: DataFrame,
-    path: str,
-    fmt: str,
-    schema: T.StructType,
-    category: str,
-    key: str,
-) -> None:
-    """Run a format's write and three reads once, untimed, on a small slice of the input."""
-    formats.write_table(sample, path, fmt, schema if fmt == "Avro" else None)
-    read_schema = None if fmt in ("Parquet", "Avro") else schema
-    sample = formats.read_table(spark, path, fmt, read_schema)
-    _observed_noop(sample, f"{fmt}-warm-full")
-    _observed_noop(filter_category(sample, category, key), f"{fmt}-warm-sample")
-    _observed_noop(category_totals(sample, key=key), f"{fmt}-warm-aggregate")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.plans.compare import MIB, avro_input, dataset_path, is_order_table, materialize, release
+from formatbench.plans.compare import MIB, avro_input, dataset_path, clear_dataset, is_order_table, rows_missing_required
 from formatbench.sources import formats
 
 log = logging.getLogger(__name__)
@@ -50,37 +50,35 @@ def export_formats(df: DataFrame, root: str, format_names: Sequence[str] | None
 
     Order tables are conformed before the Avro write; if a required column
     holds a null the Avro entry is ``failed`` and nothing is written for it.
-    The input is computed once and persisted for the writes.
+    Every write reads the input again; store computed rows first.
     """
     spark = df.sparkSession
     names = _requested_names(format_names)
     wanted = [formats.canonical_format(n) for n in names]
-    check_required = "Avro" in wanted and is_order_table(df)
-    source, _, required_nulls, owned = materialize(df, check_required)
+    required_nulls = rows_missing_required(df) if "Avro" in wanted and is_order_table(df) else 0
     entries = []
-    try:
-        for name, fmt in zip(names, wanted):
-            if fmt is None:
-                log.warning("unknown format %r skipped", name)
-                entries.append((name, None, None, 0, 0.0, 0, "unknown"))
-                continue
-            path = dataset_path(root, fmt)
-            if fmt == "Avro" and required_nulls:
-                log.warning("Avro export failed: %d rows hold a null in a required column", required_nulls)
-                entries.append((name, fmt, path, 0, 0.0, 0, "failed"))
-                continue
-            data, schema = avro_input(source) if fmt == "Avro" else (source, None)
-            observation = Observation(f"export-{name}")
-            try:
-                formats.write_table(
-                    data.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, schema
-                )
-            except Exception:
-                log.exception("writing %s failed", fmt)
-                entries.append((name, fmt, path, 0, 0.0, 0, "failed"))
-                continue
-            size = formats.storage_size(spark, path)
-            entries.append((name, fmt, path, size, size / MIB, int(observation.get["rows"]), "written"))
-    finally:
-        release(source, owned)
+    for name, fmt in zip(names, wanted):
+        if fmt is None:
+            log.warning("unknown format %r skipped", name)
+            entries.append((name, None, None, 0, 0.0, 0, "unknown"))
+            continue
+        path = dataset_path(root, fmt)
+        if fmt == "Avro" and required_nulls:
+            data, schema = avro_input(df)
+            clear_dataset(data, path, fmt, schema)
+            log.warning("Avro export failed: %d rows hold a null in a required column", required_nulls)
+            entries.append((name, fmt, path, 0, 0.0, 0, "failed"))
+            continue
+        data, schema = avro_input(df) if fmt == "Avro" else (df, None)
+        observation = Observation(f"export-{name}")
+        try:
+            formats.write_table(
+                data.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, schema
+            )
+        except Exception:
+            log.exception("writing %s failed", fmt)
+            entries.append((name, fmt, path, 0, 0.0, 0, "failed"))
+            continue
+        size = formats.storage_size(spark, path)
+        entries.append((name, fmt, path, size, size / MIB, int(observation.get["rows"]), "written"))
     return spark.createDataFrame(entries, MANIFEST_SCHEMA)

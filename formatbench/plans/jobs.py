@@ -32,6 +32,8 @@ from formatbench.streaming import totals as stream_totals
 from formatbench.workspace import new_run_dir
 
 
+ELECTRONICS = [("product_category", "=", "Electronics")]
+
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "order_records")
 
@@ -79,10 +81,8 @@ def read_columns(spark: SparkSession, folder: str, columns: list[str] | None = N
     return formats.read_columns(_orders(spark, folder), columns)
 
 
-def read_filtered(spark: SparkSession, folder: str, filters=None) -> DataFrame:
-    """Order rows matching filter tuples (default Electronics orders)."""
-    if filters is None:
-        filters = [("product_category", "=", "Electronics")]
+def read_filtered(spark: SparkSession, folder: str, filters=ELECTRONICS) -> DataFrame:
+    """Order rows matching filter tuples (default Electronics orders); None keeps every row."""
     return formats.read_filtered(_orders(spark, folder), filters)
 
 
@@ -329,9 +329,8 @@ def filter_category_each_format(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_filtered_each_format(spark: SparkSession, folder: str, filters=None) -> DataFrame:
+def read_filtered_each_format(spark: SparkSession, folder: str, filters=ELECTRONICS) -> DataFrame:
     """One filter applied to each stored format copy: matching rows and summed quantity."""
-    filters = filters or [("product_category", "=", "Electronics")]
     stored = copies.order_copies(spark, _orders(spark, folder), new_run_dir(spark, "each-format"))
     return copies.per_format(
         stored,
@@ -359,23 +358,23 @@ def roundtrip_shared_tables(spark: SparkSession, folder: str) -> DataFrame:
     return roundtrip.roundtrip_tables(spark, tables, new_run_dir(spark, "roundtrip-shared"))
 
 
-def export_formats(spark: SparkSession, folder: str) -> DataFrame:
+def export_formats(spark: SparkSession, folder: str, format_names: list[str] | None = None) -> DataFrame:
     """Write the order feed to all four formats; the manifest of paths, sizes and rows."""
-    return export.export_formats(_orders(spark, folder), new_run_dir(spark, "export"))
+    return export.export_formats(_orders(spark, folder), new_run_dir(spark, "export"), format_names)
 
 
-def compare_formats(spark: SparkSession, folder: str) -> DataFrame:
+def compare_formats(spark: SparkSession, folder: str, format_names: list[str] | None = None) -> DataFrame:
     """Benchmark the four formats on the order feed; one metrics row per format."""
     root = new_run_dir(spark, "compare")
     return compare.compare_formats(
-        _orders(spark, folder), root, results_path=f"{root}/performance_results"
+        _orders(spark, folder), root, format_names, results_path=f"{root}/performance_results"
     )
 
 
 def compare_formats_line_items(spark: SparkSession, folder: str) -> DataFrame:
     """The format benchmark on line items joined to parts, filtering on ECONOMY."""
     root = new_run_dir(spark, "compare-line-items")
-    return compare.compare_formats(sales(spark, folder), root, category="ECONOMY")
+    return compare.compare_formats(compare.stage(sales(spark, folder), f"{root}/staged"), root, category="ECONOMY")
 
 
 # ------------------------------------------------------------ generated orders
@@ -385,22 +384,25 @@ def _vocabulary(spark: SparkSession, folder: str) -> synthetic.Vocabulary:
     return synthetic.vocabulary_from_table(load_table(spark, folder, "order_vocab"))
 
 
-def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """As many synthetic orders as the order feed holds, seed 42, vocabularies from the table."""
-    n = _orders(spark, folder).count()
+def generate_orders(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """``n`` synthetic orders (default: as many as the order feed holds), seed 42, vocabularies from the table."""
+    n = _orders(spark, folder).count() if n is None else n
     return synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
 
 
-def generate_and_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate as many orders as the feed holds and write them to all four formats."""
-    n = _orders(spark, folder).count()
-    generated = synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
-    return export.export_formats(generated, new_run_dir(spark, "generate-export"))
+def generate_and_export(
+    spark: SparkSession, folder: str, n: int | None = None, format_names: list[str] | None = None
+) -> DataFrame:
+    """Generate ``n`` orders (default: as many as the feed holds) and write them to the named formats (default: all)."""
+    root = new_run_dir(spark, "generate-export")
+    generated = compare.stage(generate_orders(spark, folder, n), f"{root}/staged")
+    return export.export_formats(generated, root, format_names)
 
 
 def _preset(spark: SparkSession, folder: str, n: int, test_type: str) -> DataFrame:
     root = new_run_dir(spark, f"benchmark-{test_type}")
     generated = synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
+    generated = compare.stage(generated, f"{root}/staged")
     metrics = compare.compare_formats(generated, root, results_path=f"{root}/performance_results")
     report.write_report(metrics, n, test_type, f"{root}/performance_report_{test_type}")
     return metrics

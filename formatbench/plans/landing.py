@@ -10,7 +10,6 @@ the same deterministic parse.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from formatbench.sources import exports, formats
@@ -22,10 +21,7 @@ def land_exports(lines: DataFrame, orders_path: str, quarantine_path: str) -> tu
     Returns the two paths. Every non-header, non-blank line ends up in exactly
     one of them.
     """
-    parsed = exports.parse_export_lines(lines).persist(StorageLevel.DISK_ONLY)
-    try:
-        formats.write_parquet(exports.accepted_orders(parsed), orders_path)
-        formats.write_parquet(exports.rejected_lines(parsed), quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = exports.parse_export_lines(lines)
+    formats.write_parquet(exports.accepted_orders(parsed), orders_path)
+    formats.write_parquet(exports.rejected_lines(parsed), quarantine_path)
     return orders_path, quarantine_path

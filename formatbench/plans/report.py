@@ -1,166 +1,59 @@
-"""Markdown reports of format comparisons, rendered by Spark.
+"""Markdown reports of format comparisons.
 
-A report covers one benchmark run: the full results table, one table per
-metric sorted from best to worst, the winner of each metric, every format's
-multiple of the best, and how much larger and slower the worst format is
-than Parquet. Rendering is a grouped aggregate per run followed by string
-functions, so a results table with any number of runs renders in parallel;
-one run holds at most one row per format.
+A report has one table with every measured value, its rank among the formats and
+its multiple of the best, and a closing paragraph that names the most compact
+format and says how far others are behind Parquet. All runs of a results table
+are rendered by one grouped aggregate; a run has at most one row per format.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formatbench.operators import ranking
 from formatbench.operators.bench import METRICS, clean_results, format_rank_column
 
-# Section titles and value headers of the per-metric tables, in report order.
-SECTIONS = [
-    ("storage_mb", "Stored size", "MiB", "Smallest storage"),
-    ("write_time_sec", "Write time", "Seconds", "Fastest write"),
-    ("read_full_time_sec", "Full scan time", "Seconds", "Fastest full scan"),
-    ("read_sample_time_sec", "Filtered read time", "Seconds", "Fastest filtered read"),
-    ("aggregation_time_sec", "Category totals time", "Seconds", "Fastest category totals"),
-]
-RATIOS = [
-    ("storage_mb", "Storage"),
-    ("write_time_sec", "Write"),
-    ("read_full_time_sec", "Read"),
-    ("aggregation_time_sec", "Agg"),
-]
 
-
-def _lines(*parts: Column) -> Column:
-    return F.concat_ws("\n", *parts)
-
-
-def _fmt(value: Column, pattern: str = "%.2f") -> Column:
-    return F.coalesce(F.format_string(pattern, value), F.lit("n/a"))
-
-
-def _sorted_by(metric: str) -> Column:
-    """The run's rows with a value for ``metric``, best first, ties in report order."""
-    present = F.filter(F.col("_rows"), lambda r: r[metric].isNotNull())
-    keyed = F.transform(
-        present, lambda r: F.struct(r[metric].alias("v"), r["_rank"].alias("k"), r["format"].alias("f"))
-    )
-    return F.array_sort(keyed)
-
-
-def _metric_section(metric: str, title: str, header: str) -> Column:
-    rows = F.transform(_sorted_by(metric), lambda e: F.format_string("| %s | %.2f |", e["f"], e["v"]))
-    return _lines(
-        F.lit(f"\n### {title}, best first\n\n| Format | {header} |\n| --- | --- |"),
-        F.array_join(rows, "\n"),
-    )
-
-
-def _best(metric: str) -> Column:
-    return F.try_element_at(_sorted_by(metric), F.lit(1))["f"]
-
-
-def _smallest(metric: str) -> Column:
-    return F.try_element_at(_sorted_by(metric), F.lit(1))["v"]
-
-
-def _largest(metric: str) -> Column:
-    return F.array_max(F.transform(F.filter(F.col("_rows"), lambda r: r[metric].isNotNull()), lambda r: r[metric]))
-
-
-def _parquet(metric: str) -> Column:
-    hit = F.filter(F.col("_rows"), lambda r: r["format"] == F.lit("Parquet"))
-    return F.try_element_at(hit, F.lit(1))[metric]
+def _behind_parquet(metric: str, what: str) -> Column:
+    """A sentence on the largest value of ``metric`` against Parquet's; null without one."""
+    of_metric = F.when(F.col("metric") == metric, F.col("value"))
+    parquet = F.max(F.when(F.col("format") == "Parquet", of_metric))
+    times = F.try_divide(F.max(of_metric), parquet)
+    return F.when(times.isNotNull(), F.format_string(f"Up to %.1f times Parquet's {what}.", times))
 
 
 def render_reports(results: DataFrame, by: list[str], title: Column) -> DataFrame:
-    """One Markdown report per group of ``by`` over rows of (format, five metrics)."""
-    rows = results.withColumn("_rank", format_rank_column(F.col("format")))
-    grouped = rows.groupBy(*by).agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.col("_rank"), F.col("format"), *[F.col(m) for m in METRICS]))
-        ).alias("_rows"),
-        F.first(title, ignorenulls=True).alias("_title"),
-    )
-    summary_rows = F.transform(
-        F.col("_rows"),
-        lambda r: F.format_string(
-            "| %s | %s | %s | %s | %s | %s |",
-            r["format"],
-            *[_fmt(r[m], "%.6f") for m in METRICS],
-        ),
-    )
-    summary = _lines(
-        F.lit("\n## Measurements\n\n| Format | MiB | Write s | Scan s | Filtered s | Totals s |"),
-        F.lit("| --- | --- | --- | --- | --- | --- |"),
-        F.array_join(summary_rows, "\n"),
-    )
-    sections = [_metric_section(m, title_text, header) for m, title_text, header, _ in SECTIONS]
-    winners = _lines(
-        F.lit("\n## Winners\n"),
-        *[F.concat(F.lit(f"- **{label}**: "), F.coalesce(_best(m), F.lit("n/a"))) for m, _, _, label in SECTIONS],
-    )
-    ratio_rows = F.transform(
-        F.col("_rows"),
-        lambda r: F.format_string(
-            "| %s | %s | %s | %s | %s |",
-            r["format"],
-            *[
-                F.coalesce(
-                    F.format_string("%.2fx", F.when(_smallest(m) != 0, r[m] / _smallest(m))), F.lit("n/a")
-                )
-                for m, _ in RATIOS
-            ],
-        ),
-    )
-    relative = _lines(
-        F.lit("\n## Multiples of the best\n\n| Format | Storage | Write | Scan | Totals |\n| --- | --- | --- | --- | --- |"),
-        F.array_join(ratio_rows, "\n"),
-    )
-    parquet_storage = _parquet("storage_mb")
-    parquet_read = _parquet("read_full_time_sec")
-    conclusions = _lines(
-        F.concat(
-            F.lit("\n## Summary\n\nOverall winner (smallest storage): **"),
-            F.coalesce(_best("storage_mb"), F.lit("n/a")),
-            F.lit("**"),
-        ),
-        F.when(
-            parquet_storage.isNotNull() & (parquet_storage != 0),
-            F.format_string(
-                "- The largest format takes %.1fx the storage of Parquet",
-                _largest("storage_mb") / parquet_storage,
-            ),
-        ),
-        F.when(
-            parquet_read.isNotNull() & (parquet_read != 0),
-            F.format_string(
-                "- The slowest full scan takes %.1fx the time of Parquet's",
-                _largest("read_full_time_sec") / parquet_read,
-            ),
-        ),
-    )
-    report = _lines(F.col("_title"), summary, *sections, winners, relative, conclusions)
-    return grouped.select(*by, report.alias("report"))
+    """``by`` and a ``report`` for each run with a measured value; ``title`` is built from the columns ``by``."""
+    ranked = ranking.rank_by_metric(results, "format", METRICS, by=by, tiebreak=format_rank_column(F.col("format")))
+    best = F.min("value").over(Window.partitionBy(*by, "metric"))
+    multiple = F.coalesce(F.format_string("%.2f", F.try_divide("value", best)), F.lit("-"))
+    place = F.array_position(F.array(*map(F.lit, METRICS)), F.col("metric"))
+    line = F.format_string("| %s | %d | %s | %.4f | %s |", "metric", "rank", "format", "value", "multiple")
+    lines = ranked.withColumn("multiple", multiple).withColumn("line", F.struct(place, "rank", line.alias("text")))
+    compact = F.max(F.when((F.col("metric") == "storage_mb") & (F.col("rank") == 1), F.col("format")))
+    runs = lines.groupBy(*by).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list("line")), lambda row: row["text"]), "\n").alias("_table"),
+        F.concat_ws(
+            " ",
+            F.concat(compact, F.lit(" is the most compact.")),
+            _behind_parquet("storage_mb", "size"),
+            _behind_parquet("read_full_time_sec", "scan time"),
+        ).alias("_closing"),
+    )
+    head = F.lit("| measure | rank | format | value | of best |\n|---|---|---|---|---|")
+    return runs.select(*by, F.concat_ws("\n", title, F.lit(""), head, "_table", F.lit(""), "_closing").alias("report"))
 
 
 def run_reports(results: DataFrame) -> DataFrame:
     """A report for every recorded run: run_id, test_type, record_count, report."""
-    clean = clean_results(results)
-    title = F.format_string(
-        "# Format comparison, run %s (%s)\n\n- Orders: %s\n- Host: %s",
-        F.col("run_id").cast("string"),
-        F.col("test_type"),
-        F.format_number(F.col("record_count"), 0),
-        F.col("host"),
-    )
-    return render_reports(clean, ["run_id", "test_type", "record_count"], title)
+    title = F.format_string("# Run %d: %s test of %d orders on %s", "run_id", "test_type", "record_count", "host")
+    return render_reports(clean_results(results), ["run_id", "test_type", "record_count", "host"], title).drop("host")
 
 
 def write_report(metrics: DataFrame, records: int, test_type: str, path: str) -> str:
     """Render one comparison's metrics as a Markdown report and save it as text under ``path``."""
-    title = F.lit(f"# Format comparison ({test_type})\n\n- Orders: {records:,}")
-    ok = metrics.where(F.col("status") == "ok").withColumn("_run", F.lit(0))
-    rendered = render_reports(ok, ["_run"], title).select("report")
-    rendered.coalesce(1).write.mode("overwrite").text(path)
+    measured = metrics.where(F.col("status") == "ok").withColumn("run", F.lit(0))
+    title = F.lit(f"# {test_type} test of {records} orders")
+    render_reports(measured, ["run"], title).select("report").coalesce(1).write.mode("overwrite").text(path)
     return path

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.plans.compare import MIB, dataset_path, materialize, release
+from formatbench.plans.compare import MIB, dataset_path, rows_missing_required
 from formatbench.schema import ORDER_SCHEMA
 from formatbench.sources import formats
 
@@ -74,24 +74,21 @@ def roundtrip(
     required = [f.name for f in schema.fields if not f.nullable]
     results = []
     chosen = [formats.canonical_format(f) or f for f in (formats_requested or formats.FORMATS)]
-    source, _, required_nulls, owned = materialize(df, check_required="Avro" in chosen, required=required)
-    try:
-        for fmt in chosen:
-            path = dataset_path(root, fmt, table_name)
-            if fmt == "Avro" and required_nulls:
-                results.append((table_name, fmt, None, None, None, None, None, "failed"))
-                continue
-            try:
-                formats.write_table(source, path, fmt, schema if fmt == "Avro" else None)
-            except Exception:
-                results.append((table_name, fmt, None, None, None, None, None, "failed"))
-                continue
-            back = formats.read_table(spark, path, fmt, schema)
-            rows_in, rows_out, missing, extra = multiset_difference(source, back)
-            size = formats.storage_size(spark, path) / MIB
-            results.append((table_name, fmt, rows_in, rows_out, missing, extra, size, "ok"))
-    finally:
-        release(source, owned)
+    required_nulls = rows_missing_required(df, required) if "Avro" in chosen else 0
+    for fmt in chosen:
+        path = dataset_path(root, fmt, table_name)
+        if fmt == "Avro" and required_nulls:
+            results.append((table_name, fmt, None, None, None, None, None, "failed"))
+            continue
+        try:
+            formats.write_table(df, path, fmt, schema if fmt == "Avro" else None)
+        except Exception:
+            results.append((table_name, fmt, None, None, None, None, None, "failed"))
+            continue
+        back = formats.read_table(spark, path, fmt, schema)
+        rows_in, rows_out, missing, extra = multiset_difference(df, back)
+        size = formats.storage_size(spark, path) / MIB
+        results.append((table_name, fmt, rows_in, rows_out, missing, extra, size, "ok"))
     return results
 
 

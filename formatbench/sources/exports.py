@@ -67,11 +67,11 @@ _CSV_OPTIONS = {
 # unquoted (not starting with a quote, no line breaks). Possessive quantifiers
 # keep matching linear on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n][^,\r\n]*+|)'
-CSV_RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
+CSV_RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 # An optionally signed run of digits, and a decimal number with optional exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _NUMERIC_COLUMNS = MONEY_COLUMNS + ["customer_rating"]
 # The type each JSON field is read as; the rating is truncated to int afterwards.
@@ -96,13 +96,14 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
-def _truncated_int(value: Column) -> Column:
-    return F.when(F.abs(value) < F.lit(2.0**31), value.cast("int"))
+def _fits_int(value: Column) -> Column:
+    """Whether a number, truncated toward zero, is a 32-bit integer; NaN is none."""
+    return ~F.isnan(value) & (value > -(2.0**31) - 1) & (value < 2.0**31)
 
 
 def clean_text(text: Column) -> Column:
     """The record text with one trailing carriage return dropped."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def line_kind(lines: DataFrame) -> Column:
@@ -127,14 +128,25 @@ def _well_formed_csv(text: Column) -> Column:
 
 
 def parse_json_value(text: Column) -> Column:
-    """A JSON text as a variant; null when it is not valid JSON.
+    """A JSON text as a variant; null when it is not one valid JSON value.
 
-    The strict variant parser refuses an object that repeats a key. Only for
-    texts it refuses, the text is read again as a map and the last value of each
-    key is kept (as common JSON parsers do) before the object is built, so a
-    repeated key never fails the job.
+    The text is read as the first of two elements, the second being its length.
+    Anything after a valid value would come between them or end the list early,
+    so the list must have just these two. The parser refuses an object that
+    repeats a key. Such a text is read again as a map, and the last value of each
+    key is kept, as common JSON parsers do.
     """
-    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    length = F.length(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length, F.lit("]")))
+
+    def first_if_alone(pair: Column) -> Column:
+        alone = (F.try_variant_get(pair, "$[1]", "int") == length) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(pair.isNull(), F.to_variant_object(F.map_from_entries(last))).when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    maps = F.from_json(F.concat(F.lit("["), text, F.lit(',{"length":'), length, F.lit("}]")), "array<map<string,variant>>", strict)
+    whole = (F.size(maps) == 2) & (F.try_variant_get(F.get(maps, 1)["length"], "$", "int") == length)
+    entries = F.map_entries(F.when(whole, F.get(maps, 0)))
     last = F.filter(
         entries,
         lambda entry, i: ~F.exists(
@@ -142,7 +154,8 @@ def parse_json_value(text: Column) -> Column:
             lambda later: later["key"] == entry["key"],
         ),
     )
-    return F.coalesce(F.try_parse_json(text), F.to_variant_object(F.map_from_entries(last)))
+    # The lambda has its argument evaluated once.
+    return F.transform(F.array(pair), first_if_alone)[0]
 
 
 def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
@@ -158,7 +171,6 @@ def _split(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
     if "json" in parsers:
         columns += [
             F.when(fmt == "json", parse_json_value(text)).alias("_v"),
-            F.when(fmt == "json", F.ltrim(text).startswith("{")).alias("_object"),
         ]
     return lines.select(*columns)
 
@@ -196,6 +208,7 @@ def _csv_reason() -> Column:
             (_any(required_missing), "missing_required"),
             (F.col("_c_quantity").isNull(), "bad_quantity"),
             (_any([F.col(f"_c_{c}").isNull() & F.col(f"_c_has_{c}") for c in _NUMERIC_COLUMNS]), "bad_number"),
+            (~_fits_int(F.col("_c_customer_rating")), "bad_number"),
         ]
     )
 
@@ -253,7 +266,7 @@ def _json_typed() -> list[Column]:
         ],
     )
     return [
-        (v.isNull() | ~F.col("_object")).alias("_j_not_object"),
+        F.coalesce(~F.schema_of_variant(v).startswith("OBJECT"), F.lit(True)).alias("_j_not_object"),
         signature.alias("_j_signature"),
         F.try_variant_get(v, "$.quantity", "int").alias("_j_quantity"),
         F.try_variant_get(v, "$", _JSON_STRUCT).alias("_j"),
@@ -296,7 +309,7 @@ def _parse(lines: DataFrame, parsers: tuple[str, ...]) -> DataFrame:
             for name in ORDER_COLUMNS:
                 columns[name] = F.when(fmt == parser, value_of[parser](name)).otherwise(columns[name])
     finished = [
-        _truncated_int(columns[name]).alias(name) if name == "customer_rating" else columns[name].alias(name)
+        F.when(_fits_int(columns[name]), columns[name].cast("int")).alias(name) if name == "customer_rating" else columns[name].alias(name)
         for name in ORDER_COLUMNS
     ]
     return typed.select(

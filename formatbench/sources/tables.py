@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formatbench.functions.random import format_id
+
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``folder``."""
@@ -31,11 +33,9 @@ def line_items_as_orders(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """The join behind ``sales``, for callers that already hold both tables."""
     joined = lineitem.join(part, lineitem["l_partkey"] == part["p_partkey"], "inner")
     return joined.select(
-        F.concat(F.lit("ORD-"), F.lpad(F.col("l_orderkey").cast("string"), 10, "0")).alias("order_id"),
+        format_id("ORD-", F.col("l_orderkey"), 10).alias("order_id"),
         F.col("p_name").alias("product_name"),
         F.col("p_type").alias("product_category"),
-        F.when(F.abs(F.col("l_quantity")) < F.lit(2.0**31), F.col("l_quantity").cast("int")).alias(
-            "quantity"
-        ),
+        F.col("l_quantity").cast("int").alias("quantity"),
         F.col("l_extendedprice").alias("total_price"),
     )

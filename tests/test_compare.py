@@ -9,9 +9,14 @@ from formatbench.plans import compare, export, report, roundtrip
 from formatbench.schema import ORDER_SCHEMA
 from formatbench.sources import formats, synthetic
 
+# Made-up lists for these tests.
+VOCABULARY = synthetic.Vocabulary(
+    ["Electronics", "Books"], {"Electronics": ["Laptop"], "Books": ["Atlas"]}, ["Germany"], {"Germany": ["Bonn"]}, ["Invoice"], ["Open"]
+)
+
 
 def _orders(spark, n=3000):
-    return synthetic.generate_orders(spark, n, partitions=3)
+    return synthetic.generate_orders(spark, n, VOCABULARY, partitions=3)
 
 
 def test_compare_reports_every_format(spark, scratch):
@@ -21,7 +26,7 @@ def test_compare_reports_every_format(spark, scratch):
     electronics = orders.where(F.col("product_category") == "Electronics").count()
     for r in metrics:
         assert r.status == "ok" and r.error is None
-        assert (r.rows_read, r.rows_filtered, r.groups) == (3000, electronics, 9)
+        assert (r.rows_read, r.rows_filtered, r.groups) == (3000, electronics, len(VOCABULARY.categories))
         assert r.storage_mb > 0 and r.write_time_sec > 0 and r.read_full_time_sec > 0
         assert os.path.isdir(f"{scratch}/{r.format.lower()}/orders.{r.format.lower()}")
     saved = formats.scan_csv_dataset(spark, f"{scratch}/results", compare.METRICS_SCHEMA)
@@ -91,9 +96,8 @@ def test_report_lists_winners_and_factors(spark, scratch):
     metrics = compare.compare_formats(orders, f"{scratch}/data")
     path = report.write_report(metrics, 300, "quick", f"{scratch}/report")
     text = "".join(open(os.path.join(path, n), encoding="utf-8").read() for n in os.listdir(path) if n.startswith("part-"))
-    assert text.startswith("# Format comparison (quick)")
-    for heading in ["### Stored size, best first", "## Winners", "## Multiples of the best", "Overall winner"]:
-        assert heading in text
+    assert text.startswith("# quick test of 300 orders")
+    assert text.count("| storage_mb |") == 4 and "is the most compact." in text
 
 
 def test_stored_copies_agree(spark, scratch):
@@ -111,7 +115,7 @@ def test_an_unwritable_format_is_reported_and_the_rest_run(spark, scratch):
     blocker = f"{scratch}/csv"
     with open(blocker, "w", encoding="utf-8") as handle:
         handle.write("a file where the CSV folder should go")
-    metrics = {r.format: r for r in compare.compare_formats(orders, scratch, ["csv", "json"], warmup=False).collect()}
+    metrics = {r.format: r for r in compare.compare_formats(orders, scratch, ["csv", "json"]).collect()}
     assert metrics["CSV"].status == "failed" and metrics["CSV"].error
     assert metrics["JSON"].status == "ok" and metrics["JSON"].rows_read == 200
 
@@ -132,9 +136,18 @@ def test_an_export_of_no_formats_is_an_empty_manifest(spark, scratch):
 def test_a_cache_made_by_the_caller_is_kept(spark, scratch):
     orders = _orders(spark, 100).cache()
     orders.count()
-    compare.compare_formats(orders, scratch, ["json"], warmup=False).collect()
+    compare.compare_formats(orders, scratch, ["json"]).collect()
     assert orders.is_cached
     orders.unpersist()
     fresh = _orders(spark, 100)
-    compare.compare_formats(fresh, f"{scratch}/fresh", ["json"], warmup=False).collect()
+    compare.compare_formats(fresh, f"{scratch}/fresh", ["json"]).collect()
     assert not fresh.is_cached
+
+
+def test_a_failed_avro_write_leaves_no_older_copy(spark, scratch):
+    orders = _orders(spark, 50)
+    compare.compare_formats(orders, scratch, ["avro"])
+    broken = orders.withColumn("city", F.lit(None).cast("string"))
+    [row] = compare.compare_formats(broken, scratch, ["avro"]).collect()
+    assert row.status == "failed"
+    assert formats.scan_avro(spark, compare.dataset_path(scratch, "Avro")).count() == 0

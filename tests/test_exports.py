@@ -13,8 +13,8 @@ from formatbench.schema import MONEY_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
 from formatbench.sources import exports
 from formatbench.sources.tables import load_table
 
-INTEGER = re.compile(exports.INTEGER_PATTERN)
-NUMBER = re.compile(exports.NUMBER_PATTERN)
+INTEGER = re.compile(exports.INTEGER_PATTERN.replace(r"\z", r"\Z"))
+NUMBER = re.compile(exports.NUMBER_PATTERN.replace(r"\z", r"\Z"))
 NUMERIC = MONEY_COLUMNS + ["customer_rating"]
 
 
@@ -248,14 +248,51 @@ def test_inferred_schema_names_all_columns(spark, tiny):
     assert by_format["json"]["order_id"] == "string"
 
 
-def test_json_nan_tokens_read_as_python_reads_them(spark):
-    # A made-up line whose discount is a bare NaN token, as Python's json module writes it.
-    text = _order_json().replace('"discount_percent": 0.5', '"discount_percent": NaN')
-    expected_kind, expected = python_parse("json", 1, text)
+@pytest.mark.parametrize(
+    ("change", "accepted"),
+    [
+        (lambda t: t, True),
+        (lambda t: "\t" + t, True),
+        (lambda t: t + " ", True),
+        (lambda t: t + " x", False),
+        (lambda t: t + t, False),
+        (lambda t: f"{t},{len(t) + 1 + len(str(len(t) + 4))}", False),
+        (lambda t: t.replace('"', "'"), False),
+        (lambda t: t.replace('"discount_percent": 0.5', '"discount_percent": NaN'), False),
+        (lambda t: t.replace('"discount_percent": 0.5', '"discount_percent": 7, "discount_percent": 0.5'), True),
+        (lambda t: t.replace('"discount_percent": 0.5', '"discount_percent": 7, "discount_percent": 0.5') + "{}", False),
+        (lambda t: f"[{t}]", False),
+    ],
+)
+def test_json_lines_hold_one_object(spark, change, accepted):
+    # Made-up lines, most of them broken on purpose.
     lines = spark.createDataFrame(
-        [(0, "/landing/json/f.jsonl", 1, "json", text)],
+        [(0, "/landing/json/f.jsonl", 1, "json", change(_order_json()))],
         "line_id bigint, file_path string, line_no bigint, file_format string, text string",
     )
     [row] = exports.parse_export_lines(lines).collect()
-    assert expected_kind == row.kind == "record" and expected is not None
-    assert row.reason is None and math.isnan(row.discount_percent)
+    assert (row.reason is None) == accepted, row.reason
+
+
+@pytest.mark.parametrize(("rating", "reason"), [("3e9", "bad_number"), ("-2147483648", None), ("4.0\r", None), ("4.0\r\r", "bad_quoting")])
+def test_csv_ratings_fit_or_are_rejected(spark, rating, reason):
+    # A made-up record; its rating is the field before the empty review.
+    order = json.loads(_order_json())
+    order["customer_review"] = None
+    fields = ["" if order[c] is None else str(order[c]) for c in ORDER_COLUMNS]
+    at = ORDER_COLUMNS.index("customer_rating")
+    end = rating[len(rating.rstrip("\r")) :]
+    text = ",".join([*fields[:at], rating.rstrip("\r"), *fields[at + 1 :]]) + end
+    lines = spark.createDataFrame(
+        [(0, "/landing/csv/f.csv", 2, "csv", text)],
+        "line_id bigint, file_path string, line_no bigint, file_format string, text string",
+    )
+    assert exports.parse_export_lines(lines).first().reason == reason
+
+
+def test_order_ids_keep_all_digits(spark):
+    from formatbench.sources.tables import line_items_as_orders
+
+    items = spark.createDataFrame([(123456789012, 1, 2.0, 3.0)], "l_orderkey long, l_partkey long, l_quantity double, l_extendedprice double")
+    parts = spark.createDataFrame([(1, "a", "b")], "p_partkey long, p_name string, p_type string")
+    assert line_items_as_orders(items, parts).first().order_id == "ORD-123456789012"

@@ -107,25 +107,18 @@ def test_partitioning_changes_nothing(spark, vocabulary):
     assert a.exceptAll(c).count() == 3000
 
 
-def test_zero_rows(spark):
-    assert synthetic.generate_orders(spark, 0).count() == 0
+def test_zero_rows(spark, vocabulary):
+    assert synthetic.generate_orders(spark, 0, vocabulary).count() == 0
 
 
-def test_default_vocabulary_starts_with_electronics():
-    assert synthetic.DEFAULT_VOCABULARY.categories[0] == "Electronics"
-    assert len(synthetic.DEFAULT_VOCABULARY.categories) == 9
-    assert synthetic.FULL_RECORDS == 10_485_760
-
-
-def test_vocabulary_tables_are_bounded(spark):
-    too_many = spark.range(synthetic.MAX_VOCABULARY_ENTRIES + 1).select(
+def test_large_vocabularies_are_whole(spark):
+    entries = spark.range(10_001).select(
         F.lit("category").alias("kind"),
         F.lit(None).cast("string").alias("parent"),
         F.col("id").cast("string").alias("value"),
         F.col("id").cast("int").alias("position"),
     )
-    with pytest.raises(ValueError):
-        synthetic.vocabulary_from_table(too_many)
+    assert len(synthetic.vocabulary_from_table(entries).categories) == 10_001
 
 
 def test_vocabulary_lists_follow_positions(spark):

@@ -9,7 +9,10 @@ from formatbench.operators.validate import order_domain_check
 from formatbench.schema import ORDER_COLUMNS, STORED_ORDER_SCHEMA
 from formatbench.sources import formats, synthetic
 
-VOCABULARY = synthetic.DEFAULT_VOCABULARY
+# Made-up lists for these tests.
+VOCABULARY = synthetic.Vocabulary(
+    ["Electronics", "Books"], {"Electronics": ["Laptop"], "Books": ["Atlas"]}, ["Japan"], {"Japan": ["Kyoto"]}, ["PayPal"], ["Shipped"]
+)
 
 
 def _valid(**changes):
@@ -119,3 +122,9 @@ def test_listing_rules(spark):
     assert ratios[("/lake/bench/ds-2", "json")].ratio_to_best is None
     totals = {r.format: r for r in storage.format_totals(storage.dataset_sizes(listing)).collect()}
     assert totals["csv"].share == 0.75 and totals["parquet"].vs_parquet == 1.0 and totals["json"].datasets == 1
+
+
+def test_a_line_break_after_an_id_breaks_its_rule(spark):
+    rows = spark.createDataFrame([_valid(order_id="ORD-0000000001\n", postal_code="0A1B2C\n")], STORED_ORDER_SCHEMA)
+    broken = {r.rule for r in order_domain_check(rows, VOCABULARY).collect() if r.violations}
+    assert {"order_id", "postal_code"} <= broken
