@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from formatbench.llm.hashing import BASE
+
 END = 2
 #: Ids in a block, but for what the last document adds.
 BLOCK_IDS = 1_000_000
@@ -39,8 +42,8 @@ WORTH = 32
 ROUNDS = 6
 #: A round replaces all pairs at least this fraction as frequent as the most frequent one.
 BREADTH = 8
-#: Encoded words that a task remembers.
-REMEMBERED = 400_000
+#: Encoded words that a Python worker remembers, about 200 bytes each.
+REMEMBERED = 1_000_000
 
 BLOCKS = "shard int, block int, first long, ids long, doc_ids array<long>, symbols array<int>, rules array<int>, lengths array<int>, sequence array<int>"
 
@@ -72,22 +75,35 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
+@cache
+def shared_encoder(path: str) -> Encoder:
+    """The encoder that a Python worker keeps from one task to the next, with the words it remembers."""
+    return Encoder(path)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(sequence, ends, rules, lengths)``; ``ends`` marks the last symbol of each document."""
     sequence, rules, lengths = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
     for _ in range(ROUNDS):
-        pairs = np.where(ends[:-1], -1, sequence[:-1] << 32 | sequence[1:])
-        kinds, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+        at = np.flatnonzero(~ends[:-1])
+        pairs = sequence[at] << 32 | sequence[at + 1]
+        # Only pairs whose hash is frequent can be frequent themselves; this spares sorting the rest.
+        hashed = (pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(44)).astype(np.int64)
+        common = np.bincount(hashed)[hashed] >= WORTH
+        at, pairs = at[common], pairs[common]
+        kinds, counts = np.unique(pairs, return_counts=True)
         if not len(kinds) or counts.max() < WORTH:
             break
         chosen = kinds[counts >= max(WORTH, counts.max() // BREADTH)]
         rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
+        found = chosen[rule] == pairs
+        at, rule = at[found], rule[found]
         # Of pairs that overlap in a row, every other one is replaced.
         starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - starts) % 2 == 0]
+        apart = (np.arange(len(at)) - starts) % 2 == 0
+        at, rule = at[apart], rule[apart]
         made = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
-        sequence[at] = FIRST_RULE + len(rules) + rule[at]
+        sequence[at] = FIRST_RULE + len(rules) + rule
         ends[at] = ends[at + 1]
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
@@ -98,13 +114,22 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return sequence, ends, rules, lengths
 
 
-def expansions(rules: list[int]) -> dict[int, bytes]:
-    """What each rule's symbol stands for, as little-endian 32-bit ids."""
-    table: dict[int, bytes] = {}
-    whole = lambda symbol: table[symbol] if symbol >= FIRST_RULE else symbol.to_bytes(4, "little")
-    for k in range(0, len(rules), 2):
-        table[FIRST_RULE + k // 2] = whole(rules[k]) + whole(rules[k + 1])
-    return table
+def expand(sequence: np.ndarray, rules: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, sizes)``: the ids that ``sequence`` stands for, and how many each of its symbols makes."""
+    table: list[bytes] = []
+    whole = lambda symbol: table[symbol - FIRST_RULE] if symbol >= FIRST_RULE else symbol.to_bytes(4, "little")
+    for left, right in rules.reshape(-1, 2).tolist():
+        table.append(whole(left) + whole(right))
+    expanded = np.frombuffer(b"".join(table), "<u4")
+    ruled = sequence >= FIRST_RULE
+    rule = sequence[ruled] - FIRST_RULE
+    sizes = np.ones(len(sequence), np.int64)
+    sizes[ruled] = lengths[rule]
+    ids = np.repeat(sequence, sizes).astype("<u4")
+    # Each rule's ids follow one another in ``expanded``, from where the rules before it end.
+    source, target = (np.cumsum(lengths, dtype=np.int64) - lengths)[rule], np.cumsum(sizes[ruled]) - sizes[ruled]
+    ids[np.repeat(ruled, sizes)] = expanded[np.repeat(source - target, sizes[ruled]) + np.arange(sizes[ruled].sum())]
+    return ids, sizes
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -116,7 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard = Encoder(tokenizer), TaskContext.get().partitionId()
+        encode, shard = shared_encoder(tokenizer), TaskContext.get().partitionId()
         end = END.to_bytes(4, "little")
         block, first, doc_ids, encoded, held = 0, 0, [], [], 0
 
@@ -157,20 +182,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                table = expansions(row["rules"])
-                plain = {symbol: symbol.to_bytes(4, "little") for symbol in set(row["sequence"]) if symbol < FIRST_RULE}
-                parts = list(map((table | plain).__getitem__, row["sequence"]))
-                at, start, made = 0, row["start"], []
-                for doc_id, symbols in zip(row["doc_ids"], row["symbols"]):
-                    ids = b"".join(parts[at : at + symbols])
-                    made.append((doc_id, start, len(ids) // 4, ids))
-                    at, start = at + symbols, start + len(ids) // 4
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*made), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "n_tokens", "ids"])
+            for k in range(batch.num_rows):
+                values = lambda name: batch.column(name)[k].values.to_numpy(zero_copy_only=False)
+                ids, sizes = expand(values("sequence"), values("rules"), values("lengths"))
+                symbols = values("symbols").astype(np.int64)
+                held = np.add.reduceat(sizes, np.cumsum(symbols) - symbols)
+                ends = np.cumsum(held)
+                data = memoryview(ids.tobytes())
+                texts = pa.array([data[4 * (end - size) : 4 * end] for end, size in zip(ends.tolist(), held.tolist())], pa.binary())
+                starts = batch.column("start")[k].as_py() + ends - held
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[k].values, pa.array(starts), pa.array(held), texts], ["doc_id", "start", "n_tokens", "ids"])
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("ids").alias("held")).select("shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
-    placed = blocks.join(F.broadcast(shards), "shard").select("doc_ids", "symbols", "rules", "sequence", (F.col("before") + F.col("first")).alias("start"))
+    placed = blocks.join(F.broadcast(shards), "shard").select("doc_ids", "symbols", "rules", "lengths", "sequence", (F.col("before") + F.col("first")).alias("start"))
     return placed.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
 
