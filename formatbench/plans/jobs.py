@@ -324,7 +324,8 @@ def filter_category_each_format(spark: SparkSession, folder: str) -> DataFrame:
     return copies.per_format(
         stored,
         lambda df: aggregate.filter_category(df, "Electronics").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("total_price").alias("total_price")
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(aggregate.finite(F.col("total_price"))).alias("total_price"),
         ),
     )
 

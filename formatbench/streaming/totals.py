@@ -3,9 +3,9 @@
 The order feed is read as a stream; a streaming aggregation keeps, per
 category, the running sums of sales value and units and the count of order ids
 in Spark's state store, under the query's checkpoint. After every micro-batch
-the complete current totals are published by replacing a small Parquet table,
-which is idempotent, so a replayed batch publishes the same totals again. A
-stop and restart resumes from the checkpointed state and offsets: no row is
+the complete current totals are published as one file in a folder of that
+batch, so readers find the totals before it until the file is there. A replayed
+batch publishes the same totals again. A stop and restart resumes from the checkpointed state and offsets: no row is
 lost or counted twice, and late rows count like any other since there is no
 window or watermark.
 
@@ -61,7 +61,8 @@ def start_category_totals(
     totals = running_category_totals(read_parquet_stream(spark, source_path, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
+        # One file, a row for each category, appears at once or not at all.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -82,6 +83,10 @@ def published_totals(spark: SparkSession, totals_path: str, key: str = "product_
     table of the same columns is returned.
     """
     try:
-        return spark.read.parquet(totals_path).orderBy(key)
-    except AnalysisException:
+        published = spark.read.schema(f"{TOTALS_SCHEMA}, batch bigint").parquet(totals_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], TOTALS_SCHEMA)
+    newest = published.agg(F.max("batch")).first()[0]
+    return published.where(F.col("batch") == F.lit(newest)).drop("batch").orderBy(key)

@@ -64,3 +64,12 @@ def test_stream_totals_survive_a_restart(spark, odd, scratch):
         assert abs(g[1] - e[1]) < 1e-6 and g[2:] == e[2:]
     assert sum(g[3] for g in got) <= n
     assert os.path.isdir(checkpoint)
+
+
+def test_totals_stay_readable_while_a_batch_is_written(spark, scratch):
+    path = f"{scratch}/totals"
+    assert totals.published_totals(spark, path).count() == 0
+    for batch, price in ((9, 1.5), (10, 2.5)):
+        spark.createDataFrame([("Books", price, 1, 1)], totals.TOTALS_SCHEMA).write.parquet(f"{path}/batch={batch}")
+    os.makedirs(f"{path}/batch=11/_temporary/0")
+    assert [tuple(row) for row in totals.published_totals(spark, path).collect()] == [("Books", 2.5, 1, 1)]
