@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,12 @@ def cuts(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
+#: A cut with one space, at its start: its first token is its only one that begins with a space.
+ONE_SPACE = re.compile(r" \S(?:[^ ]*\S)?")
+#: Such cuts are encoded this many at a time, as one text.
+JOINED = 100
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, remembering the ids of words it has met."""
 
@@ -63,15 +70,29 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a byte-level vocabulary's sign for a space
         self.known: dict[str, bytes] = {}
 
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, parts: set[str]) -> None:
+        """Remember the ids of ``parts``."""
+        joined = [part for part in parts if ONE_SPACE.fullmatch(part)]
+        others = list(parts.difference(joined))
+        self.known.update(zip(others, (np.array(ids, "<u4").tobytes() for ids in self.ids(others))))
+        texts = ["".join(joined[k : k + JOINED]) for k in range(0, len(joined), JOINED)]
+        ids = np.fromiter(chain.from_iterable(self.ids(texts)), "<u4")
+        data, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
+        self.known.update((part, data[start:end]) for part, start, end in zip(joined, starts, [*starts[1:], len(data)], strict=True))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [cuts(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        fresh = list({part for parts in split for part in parts}.difference(self.known))
-        for part, encoded in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+        self.learn(set(chain.from_iterable(split)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
