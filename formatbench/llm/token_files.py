@@ -43,8 +43,8 @@ WORTH = 32
 ROUNDS = 6
 #: A round replaces all pairs at least this fraction as frequent as the most frequent one.
 BREADTH = 8
-#: Encoded words that a Python worker remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+#: A Python worker remembers up to twice as many encoded words, about 200 bytes each.
+REMEMBERED = 300_000
 
 BLOCKS = "shard int, block int, first long, ids long, doc_ids array<long>, symbols array<int>, rules array<int>, lengths array<int>, sequence array<int>"
 
@@ -74,6 +74,7 @@ class Encoder:
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a byte-level vocabulary's sign for a space
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -90,9 +91,12 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [cuts(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        self.learn(set(chain.from_iterable(split)).difference(self.known))
+        if len(self.known) > REMEMBERED:  # words that come up again move on, the rest is forgotten next time
+            self.older, self.known = self.known, {}
+        fresh = set(chain.from_iterable(split)).difference(self.known)
+        again = fresh.intersection(self.older)
+        self.known.update((part, self.older[part]) for part in again)
+        self.learn(fresh - again)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
@@ -106,12 +110,17 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """``(sequence, ends, rules, lengths)``; ``ends`` marks the last symbol of each document."""
     sequence, rules, lengths = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
     for _ in range(ROUNDS):
-        at = np.flatnonzero(~ends[:-1])
-        pairs = sequence[at] << 32 | sequence[at + 1]
-        # Only pairs whose hash is frequent can be frequent themselves; this spares sorting the rest.
-        hashed = (pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(44)).astype(np.int64)
-        common = np.bincount(hashed)[hashed] >= WORTH
-        at, pairs = at[common], pairs[common]
+        pairs = sequence[:-1] << 32 | sequence[1:]
+        # Only pairs whose hash is frequent enough can be so themselves; this spares sorting the rest.
+        hashed = (pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(44)).view(np.int64)
+        hashed[ends[:-1]] = 1 << 20  # no pair: the second symbol starts another document
+        held = np.bincount(hashed, minlength=(1 << 20) + 1)
+        held[1 << 20] = 0
+        if held.max() < WORTH:
+            break
+        top = np.unique(pairs[hashed == held.argmax()], return_counts=True)[1].max()
+        at = np.flatnonzero(held[hashed] >= max(WORTH, top // BREADTH))
+        pairs = pairs[at]
         kinds, counts = np.unique(pairs, return_counts=True)
         if not len(kinds) or counts.max() < WORTH:
             break
