@@ -43,8 +43,8 @@ WORTH = 32
 ROUNDS = 6
 #: A round replaces all pairs at least this fraction as frequent as the most frequent one.
 BREADTH = 8
-#: A Python worker remembers up to twice as many encoded words, about 200 bytes each.
-REMEMBERED = 300_000
+#: Encoded words that a Python worker remembers, about 200 bytes each.
+REMEMBERED = 1_000_000
 
 BLOCKS = "shard int, block int, first long, ids long, doc_ids array<long>, symbols array<int>, rules array<int>, lengths array<int>, sequence array<int>"
 
@@ -74,7 +74,6 @@ class Encoder:
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a byte-level vocabulary's sign for a space
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -91,12 +90,9 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [cuts(text) for text in texts]
-        if len(self.known) > REMEMBERED:  # words that come up again move on, the rest is forgotten next time
-            self.older, self.known = self.known, {}
-        fresh = set(chain.from_iterable(split)).difference(self.known)
-        again = fresh.intersection(self.older)
-        self.known.update((part, self.older[part]) for part in again)
-        self.learn(fresh - again)
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        self.learn(set(chain.from_iterable(split)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
