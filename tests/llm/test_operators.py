@@ -243,6 +243,16 @@ def test_token_files_round_trip(spark, docs, nothing, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_encoder_agrees_with_plain_encoding():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, rng = token_files.Encoder(path), random.Random(5)
+    pieces = [" ", " ", "  ", "\n", "\t", "\r", "a", "the", "\u00a0", "\u3000", "\u0120", "\u00e9", "\u65e5", "23", "'s", ".", "!!", "\x85", "\0", "<|endoftext|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(20_000)]
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    found = [ids for k in range(0, len(texts), 500) for ids in encoder(texts[k : k + 500])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoded.ids for encoded in plain]
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, nothing):
     rng = random.Random(3)
     good = lambda: " ".join("".join(rng.choices("aeiorst", k=5)) for _ in range(80))
