@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 #: The most labelled documents that a model holds; of more, those with the lowest hashes of their ids.
 LABELLED = 4000
 PAIRS = 1024
+#: Repeated words are counted in stretches of so many, since longer texts repeat more of their words.
+STRETCH = 100
 LATENT = 48
 NEIGHBOURS = 15
 #: Similarities count with this power, so that close neighbours outweigh distant ones.
@@ -38,12 +40,18 @@ class Model:
 
 
 def features(text: str | None) -> np.ndarray:
-    """Square roots of the shares of hashed byte pairs, and three figures on repeated words. An empty text has zeros."""
+    """Square roots of the shares of hashed byte pairs, and two figures on repeated words. An empty text has zeros.
+
+    The figures are the share of words that equal the one before, and the mean
+    share of repeated words in stretches that cover the whole text.
+    """
     data = np.frombuffer((text or "").encode(), np.uint8)
     pairs = np.bincount((data[:-1].astype(np.uint32) * 259 + data[1:]) * np.uint32(2654435761) >> np.uint32(22), minlength=PAIRS) if len(data) > 1 else np.zeros(PAIRS)
     words = (text or "").split()
-    n = max(1, len(words))
-    repeats = (sum(map(eq, words, words[1:])) / n, (len(words) - len(set(words))) / n, len(set(words)) < 0.5 * n)
+    n, last = max(1, len(words)), max(0, len(words) - STRETCH)
+    stretches = [words[min(start, last) : min(start, last) + STRETCH] for start in range(0, n, STRETCH)]
+    repeated = sum(1 - len(set(stretch)) / len(stretch) for stretch in stretches if stretch) / len(stretches)
+    repeats = (sum(map(eq, words, words[1:])) / n, repeated)
     return np.concatenate([np.sqrt(pairs / max(1, len(data) - 1)), repeats]).astype(np.float32)
 
 
@@ -56,7 +64,7 @@ def fit(labelled: DataFrame, label: str = "label", limit: int = LABELLED) -> Mod
 
     At most ``limit`` rows reach the driver, as vectors.
     """
-    width = PAIRS + 3
+    width = PAIRS + 2
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -264,3 +264,15 @@ def test_classifier_tells_held_out_texts_apart(spark, docs, nothing):
     everything = quality_classifier.score(docs, model, "size")
     assert everything.count() == len(TEXTS) and everything.where("size is null or size < 0 or size > 1").count() == 0
     assert quality_classifier.score(nothing, quality_classifier.fit(labelled.limit(0))).count() == 0
+
+
+def test_classifier_accepts_clean_texts_of_any_length(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("aeiorstlnd", k=rng.randint(2, 9))) for _ in range(5000)]
+    clean = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    repeating = lambda n: " ".join(rng.choices(rng.sample(vocabulary, 12), k=n))
+    labelled = [(k, (clean if k % 2 else repeating)(rng.randint(100, 400)), k % 2) for k in range(200)]
+    model = quality_classifier.fit(spark.createDataFrame(labelled, "doc_id long, text string, label int"))
+    long = [(k, (clean if k % 2 else repeating)(n), k % 2) for k, n in enumerate([9_000, 9_000, 20_000, 20_000, 70_000, 70_000])]
+    found = quality_classifier.score(spark.createDataFrame(long, "doc_id long, text string, label int"), model).collect()
+    assert [row.score >= 0.7 for row in found] == [bool(row.label) for row in found]
