@@ -1,10 +1,11 @@
 """Finding benchmark passages in documents with a positional inverted index.
 
 The index stores where every benchmark term occurs in the documents: term,
-document and place. A passage is found from its two rarest terms: their lists,
-shifted by the terms' places in the passage, must meet. Only where they do are
-the lists of the passage's other terms intersected. Exact matches have all ten
-terms of a window in place; near matches have most of them.
+document and place. A passage is found from the rarest terms of its windows: the
+lists of two of them, shifted by the terms' places in the passage, must meet. Only
+where they do are the lists of the passage's other terms intersected. Exact matches
+have all ten terms of a window in place; near matches have most of them. So many
+rare terms are looked up that a near match always has two of them in place.
 """
 
 from __future__ import annotations
@@ -51,16 +52,14 @@ def index_terms(docs: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def rarest_pairs(places: DataFrame, postings: DataFrame) -> DataFrame:
-    """The two rarest terms of every window: ``item, place1, term1, place2, term2``. One-word windows have one term twice."""
+def rare_places(places: DataFrame, postings: DataFrame) -> DataFrame:
+    """The rarest terms of every window, two more than a near match may lack: ``item, length, place, term``."""
     counts = postings.groupBy("term").count()
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - (WINDOW - 1)), F.least(F.col("place"), F.greatest(F.lit(0), F.col("length") - WINDOW)))
     rated = places.join(counts, "term", "left").na.fill(0, ["count"]).withColumn("start", F.explode(starts))
-    ranked = rated.groupBy("item", "start").agg(F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("by"))
-    second = F.when(F.size("by") > 1, F.col("by")[F.least(F.lit(1), F.size("by") - 1)]).otherwise(F.col("by")[0])
-    return ranked.select("item", F.col("by")[0].alias("a"), second.alias("b")).select(
-        "item", F.col("a.place").alias("place1"), F.col("a.term").alias("term1"), F.col("b.place").alias("place2"), F.col("b.term").alias("term2")
-    ).distinct()
+    ranked = rated.groupBy("item", "length", "start").agg(F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("by"))
+    lacking = F.greatest(F.lit(0), F.size("by") - NEAR)
+    return ranked.select("item", "length", F.explode(F.slice("by", F.lit(1), lacking + 2)).alias("rare")).select("item", "length", "rare.place", "rare.term").distinct()
 
 
 def matches(places: DataFrame, postings: DataFrame) -> DataFrame:
@@ -70,9 +69,10 @@ def matches(places: DataFrame, postings: DataFrame) -> DataFrame:
     says that a window has at least ``NEAR`` of its terms, or all of a shorter
     item's, in their places.
     """
-    pairs = broadcast_if_small(rarest_pairs(places, postings), BROADCAST_ROWS)
-    shifted = lambda k: postings.join(pairs, F.col("term") == F.col(f"term{k}")).select("doc_id", "item", "place1", "place2", (F.col("pos") - F.col(f"place{k}")).alias("shift"))
-    met = shifted(1).join(shifted(2), ["doc_id", "item", "place1", "place2", "shift"]).select("doc_id", "item", "shift").distinct()
+    rare = broadcast_if_small(rare_places(places, postings), BROADCAST_ROWS)
+    shifted = postings.join(rare, "term").select("doc_id", "item", "length", "place", (F.col("pos") - F.col("place")).alias("shift"))
+    before = F.lag("place").over(Window.partitionBy("doc_id", "item", "shift").orderBy("place"))
+    met = shifted.withColumn("gap", F.col("place") - before).where((F.col("length") == 1) | F.col("gap").between(1, WINDOW - 1)).select("doc_id", "item", "shift").distinct()
     wanted = met.join(broadcast_if_small(places, BROADCAST_ROWS), "item").withColumn("pos", F.col("shift") + F.col("place"))
     found = wanted.join(postings, ["doc_id", "pos", "term"]).groupBy("doc_id", "item", "item_id", "shift", "length").agg(F.sort_array(F.collect_set("pos")).alias("at"))
     span = F.least(F.col("length"), F.lit(WINDOW))

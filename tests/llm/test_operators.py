@@ -131,6 +131,32 @@ def test_benchmark_passages_match_all_windows(spark, docs, nothing):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(TEXTS)
 
 
+def test_near_passages_match_all_windows(spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{k}" for k in range(60)]
+    write = lambda n: rng.choices(vocabulary, [1 / (k + 1) for k in range(60)], k=n)
+    passages = [write(n) for n in (1, 2, 7, 8, 9, 10, 11, 14, 14, 14, 30)]
+    texts = [write(30) for _ in range(20)]
+    for passage in passages * 12:
+        changed = passage[rng.choice([0, 0, 1, 2]) :]
+        for k in rng.sample(range(len(changed)), min(len(changed), rng.randint(0, 4))):
+            changed[k] = "changed"
+        texts.append(write(rng.randint(0, 9)) + changed + write(rng.randint(0, 9)))
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(passages)], "item_id long, text string")
+
+    def near(w, item):
+        span = min(10, len(item))
+        for shift in range(-len(item), len(w)):
+            same = [0 <= shift + k < len(w) and w[shift + k] == term for k, term in enumerate(item)]
+            if any(sum(same[k : k + span]) >= min(8, span) for k in range(len(item) - span + 1)):
+                return True
+        return False
+
+    found = by_id(decontamination.find_passages(docs, items))
+    assert [found[k].near_items for k in range(len(texts))] == [sum(near(w, item) for item in passages) for w in texts]
+
+
 def test_quality_figures(docs, nothing):
     found = by_id(quality_rules.judge(docs))
     for k, text in enumerate(TEXTS):
