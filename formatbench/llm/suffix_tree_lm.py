@@ -1,163 +1,87 @@
 """Scoring texts with a probabilistic suffix tree learned from the corpus.
 
-The tree's contexts are word sequences of up to three words that make up a fixed
-share of all tokens. One is kept if its next-word distribution diverges from that
-of its longest kept suffix. A kept context holds the probabilities of its likely
-next words and leaves what remains to the suffix; at the root is the smoothed
-distribution of single words. A word is predicted from the longest kept context
-before it.
-
-Shares of the corpus bound the contexts and words that the tree holds, so the
-tree fits every task, whatever the input's size. The counts of all words grow
-with the input; they stay in a table and are joined, never collected.
+The tree's contexts are the sequences of up to three words that occur often enough
+for an estimate. One is kept if its next-word distribution diverges from that of
+its suffix. A kept context holds the probabilities of the words seen after it and
+leaves what remains to the suffix; at the root is the smoothed distribution of
+single words. A word is predicted from the longest kept context before it.
+
+What the tree holds depends on fixed counts, so it grows with the corpus. It is a
+stored table that texts are joined to, never collected. Each context changes the
+logarithm of a word's probability by a fixed amount compared with its suffix, so a
+text's score is the sum of these amounts and of its words' own logarithms. Words
+and contexts are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formatbench.llm.text import fold_case, words
+from formatbench.llm.text import broadcast_if_small, fold_case, words
 from formatbench.workspace import new_run_dir
 
 END = ""
 DEPTH = 3
-#: Least share of all tokens of a word that the tree can name: at most a million words.
-WORD_SHARE = 1e-6
-#: Least share of all tokens of a context: at most 100,000 for each length.
-CONTEXT_SHARE = 1e-5
-#: Least probability of a next word that a context holds: at most 20 words a context.
-NEXT_SHARE = 0.05
-#: Least divergence, in nats, of a kept context from its longest kept suffix.
+#: Least occurrences of a context.
+CONTEXT_COUNT = 20
+#: Least occurrences of a next word that a context holds.
+NEXT_COUNT = 2
+#: Least divergence, in nats, of a kept context from its suffix.
 DIVERGENCE = 0.02
 SMOOTHING = 0.5
+#: Tables of up to so many short rows are sent to all executors; larger ones are joined by shuffling.
+BROADCAST_ROWS = 500_000
+
+
+def followed(texts: DataFrame, depths: range) -> DataFrame:
+    """``row, context, word`` for every word of ``texts`` and the contexts of ``depths`` words before it, as hashes."""
+    shifted = lambda column: F.array_prepend(F.slice(column, F.lit(1), F.size(column) - 1), F.lit(None).cast("long"))
+    rows = texts.select("row", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")).withColumn("before1", shifted(F.col("hashes")))
+    for depth in range(2, depths.stop):
+        longer = F.zip_with(f"before{depth - 1}", "hashes", lambda context, word: F.when(context.isNotNull(), F.xxhash64(context, word)))
+        rows = rows.withColumn("longer", longer).withColumn(f"before{depth}", shifted(F.col("longer"))).drop("longer")
+    pairs = [F.arrays_zip(F.col(f"before{depth}").alias("context"), F.col("hashes").alias("word")) for depth in depths]
+    return rows.select("row", F.inline(F.concat(*pairs) if len(pairs) > 1 else pairs[0]).alias("context", "word")).where("context is not null")
+
 
+def grow(texts: DataFrame, contexts: DataFrame, shorter: DataFrame, depth: int, path: str) -> DataFrame:
+    """The tree's contexts of ``depth`` words with the words that follow them, stored at ``path``.
 
-def find(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index in the sorted ``codes`` of each wanted one, or -1."""
-    if not len(codes):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-    return np.where(codes[at] == wanted, at, -1)
-
-
-@dataclass
-class Tree:
-    """Contexts are numbers: those of one word come first and equal the word's number."""
-
-    counts: np.ndarray  # of words, most frequent first
-    end: int
-    singles: int  # words that are contexts themselves
-    mass: float  # what smoothed counts are divided by
-    total: np.ndarray  # occurrences of each context
-    suffix: np.ndarray  # each context without its first word; -1 is the root
-    kept: np.ndarray
-    rest: np.ndarray  # factor on the suffix's probabilities of words that a context doesn't hold
-    steps: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # codes of context and word, next context
-    codes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    probabilities: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def code(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        return np.where((contexts >= 0) & (ids >= 0), contexts * len(self.counts) + ids, -1)
-
-    def contexts(self, ids: np.ndarray, depth: int | None = None) -> np.ndarray:
-        """The longest context that ends at each place, or the one of just ``depth`` words; -1 if none does."""
-        ends = np.where((ids < self.singles) & (ids != self.end), ids, -1)
-        longest = ends
-        for codes, following in self.steps[: DEPTH if depth is None else depth - 1]:
-            at = find(codes, self.code(np.concatenate([[-1], ends[:-1]]), ids))
-            ends = np.where(at >= 0, following[at] if len(following) else -1, -1)
-            longest = np.where(ends >= 0, ends, longest)
-        return longest if depth is None else ends
-
-    def predict(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(factor, at_root)``: the probability of each word, or its factor on the word's own where ``at_root``."""
-        factor, state = np.ones(len(ids)), contexts.copy()
-        found = np.zeros(len(ids), bool)
-        while (open_ := np.flatnonzero((state >= 0) & ~found)).size:
-            here = state[open_]
-            at = np.where(self.kept[here], find(self.codes, self.code(here, ids[open_])), -1)
-            factor[open_] *= np.where(at >= 0, self.probabilities[at] if len(self.probabilities) else 1, np.where(self.kept[here], self.rest[here], 1))
-            found[open_] = at >= 0
-            state[open_] = np.where(at >= 0, here, self.suffix[here])
-        return factor, ~found
-
-    def grow(self, contexts: np.ndarray, ids: np.ndarray, seen: np.ndarray, least: float) -> None:
-        """Test the contexts of one length by how often words follow them, and add the next length's contexts."""
-        likely = seen >= np.maximum(NEXT_SHARE * self.total[contexts], 2)
-        c, w, n = contexts[likely], ids[likely], seen[likely]
-        p = (n - SMOOTHING) / self.total[c]
-        factor, at_root = self.predict(self.suffix[c], w)
-        q = factor * np.where(at_root, (self.counts[w] + SMOOTHING) / self.mass, 1)
-        size = len(self.total)
-        sum_p, sum_q = np.bincount(c, p, size), np.minimum(np.bincount(c, q, size), 1 - 1e-9)
-        diverge = np.bincount(c, p * np.log(p / q), size) + (1 - sum_p) * np.log(np.maximum(1 - sum_p, 1e-12) / (1 - sum_q))
-        here = (sum_p > 0) & (diverge >= DIVERGENCE)
-        self.kept |= here
-        self.rest = np.where(here, (1 - sum_p) / (1 - sum_q), self.rest)
-        codes = np.concatenate([self.codes, self.code(c, w)[here[c]]])
-        order = np.argsort(codes)
-        self.probabilities = np.concatenate([self.probabilities, p[here[c]]])[order]
-        self.codes = codes[order]
-
-        longer = (seen >= least) & (ids != self.end)
-        c, w, n = contexts[longer], ids[longer], seen[longer]
-        order = np.argsort(self.code(c, w))
-        c, w, n = c[order], w[order], n[order]
-        shorter = self.suffix[c]
-        if self.steps:
-            known, following = self.steps[-1]
-            at = find(known, self.code(shorter, w))
-            suffix = np.where(at >= 0, following[at] if len(following) else -1, -1)
-        else:
-            suffix = np.where(w < self.singles, w, -1)
-        self.steps.append((self.code(c, w), size + np.arange(len(c))))
-        add = lambda old, new: np.concatenate([old, new])
-        self.total, self.suffix = add(self.total, n), add(self.suffix, suffix)
-        self.kept, self.rest = add(self.kept, np.zeros(len(c), bool)), add(self.rest, np.ones(len(c)))
-
-
-def encode(docs: DataFrame, numbers: dict[bytes, int], learn: Column, path: str) -> DataFrame:
-    """Texts as word numbers: ``row, doc_id, learn, ids, rare``; words without a number are -1 in ``ids`` and listed in ``rare``."""
-    table = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value
-        for batch in batches:
-            ids, rare = [], []
-            for text in batch.column("text"):
-                parts = (text.as_py() or "").encode().lower().split()  # of bytes, only A-Z and ASCII spaces count
-                own = np.fromiter((known.get(word, -1) for word in parts), np.int32, len(parts))
-                ids.append(np.append(own, np.int32(known[b""])))
-                rare.append([parts[k].decode() for k in np.flatnonzero(own < 0)])
-            columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(rare, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("row", "doc_id", "learn")), *columns], ["row", "doc_id", "learn", "ids", "rare"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), learn.alias("learn"), "text")
-    rows.mapInArrow(number, "row long, doc_id long, learn boolean, ids array<int>, rare array<string>").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def followers(encoded: DataFrame, tree: Tree, depth: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often words follow the contexts of ``depth`` words, where that is at least ``least`` times."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tree)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids").flatten().to_numpy().astype(np.int64)
-            codes = shared.value.code(shared.value.contexts(ids, depth)[:-1], ids[1:])
-            kinds, seen = np.unique(codes[codes >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int64()), pa.array(seen, pa.int64())], ["code", "n"])
-
-    counted = encoded.where("learn").select("ids").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    found = counted.where(F.col("n") >= least).toArrow()
-    codes, seen = (found.column(k).to_numpy().astype(np.int64) for k in range(2))
-    return codes // len(tree.counts), codes % len(tree.counts), seen
+    ``contexts`` has ``context, suffix, total``; ``shorter`` has the probabilities
+    ``suffix, word, q`` of words after each suffix. Whatever follows a context
+    often enough also follows its suffix so often. The result has ``context,
+    suffix, word, n, p, q, kept, rest``, where ``rest`` is the factor on the
+    suffix's probabilities of words that a context doesn't hold.
+    """
+    known = broadcast_if_small(contexts, BROADCAST_ROWS)
+    seen = followed(texts, range(depth, depth + 1)).join(known.select("context"), "context", "left_semi")
+    counted = seen.groupBy("context", "word").agg(F.count("*").alias("n")).where(F.col("n") >= NEXT_COUNT)
+    rated = counted.join(known, "context").join(shorter, ["suffix", "word"] if "suffix" in shorter.columns else ["word"]).withColumn("p", (F.col("n") - SMOOTHING) / F.col("total"))
+    rated.write.parquet(f"{path}/rated")
+    rated = texts.sparkSession.read.parquet(f"{path}/rated")
+    p, q = F.col("sum_p"), F.least(F.col("sum_q"), F.lit(1 - 1e-9))
+    sums = rated.groupBy("context").agg(F.sum("p").alias("sum_p"), F.sum("q").alias("sum_q"), F.sum(F.col("p") * F.log(F.col("p") / F.col("q"))).alias("held"))
+    diverge = F.col("held") + (1 - p) * F.log((1 - p) / (1 - q))
+    tested = sums.select("context", (diverge >= DIVERGENCE).alias("kept"), ((1 - p) / (1 - q)).alias("rest"))
+    rated.join(broadcast_if_small(tested, BROADCAST_ROWS), "context").write.parquet(f"{path}/tree")
+    return texts.sparkSession.read.parquet(f"{path}/tree")
+
+
+def learn_tree(texts: DataFrame, counts: DataFrame, mass: float, path: str) -> DataFrame:
+    """The suffix tree of ``texts`` (``row, words``) in rows as of ``grow``, given how often every word occurs in them."""
+    single = counts.select(F.xxhash64("word").alias("word"), "n", (F.col("word") == END).alias("end"))
+    shorter = single.select("word", ((F.col("n") + SMOOTHING) / mass).alias("q"))
+    contexts = single.where(~F.col("end") & (F.col("n") >= CONTEXT_COUNT)).select(F.col("word").alias("context"), F.lit(None).cast("long").alias("suffix"), F.col("n").alias("total"))
+    levels = []
+    for depth in range(1, DEPTH + 1):
+        level = grow(texts, contexts, shorter, depth, f"{path}/{depth}")
+        levels.append(level)
+        shorter = level.select(F.col("context").alias("suffix"), "word", F.when(F.col("kept"), F.col("p")).otherwise(F.col("q")).alias("q"))
+        suffix = F.col("word") if depth == 1 else F.xxhash64("suffix", "word")
+        often = level.where((F.col("n") >= CONTEXT_COUNT) & (F.col("word") != F.xxhash64(F.lit(END))))
+        contexts = often.select(F.xxhash64("context", "word").alias("context"), suffix.alias("suffix"), F.col("n").alias("total"))
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -170,50 +94,26 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     other from the tree. Repeated rows are scored, and learned from, each.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "suffix-tree")
-    tokens = docs.where(learn).select(F.explode(F.array_append(words(fold_case(F.col("text"))), F.lit(END))).alias("word"))
-    tokens.groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{path}/counts")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), learn.alias("learn"), "text").write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts").withColumn("words", F.array_append(words(fold_case(F.col("text"))), F.lit(END))).drop("text")
+    texts.where("learn").select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     mass = total + SMOOTHING * (distinct + 1)
-
-    frequent = counts.where((F.col("n") >= WORD_SHARE * total) & (F.col("word") != END)).collect()
-    ends = counts.where(F.col("word") == END).first()
-    listed = sorted([(row.n, row.word) for row in frequent] + [(ends.n if ends else 0, END)], key=lambda pair: (-pair[0], pair[1]))
-    numbers = {word.encode(): k for k, (_, word) in enumerate(listed)}
-    seen = np.array([n for n, _ in listed], np.int64)
-    least = max(CONTEXT_SHARE * total, 2)
-    singles = int((seen >= least).sum())
-    tree = Tree(seen, numbers[b""], singles, mass, seen[:singles], np.full(singles, -1), np.zeros(singles, bool), np.ones(singles))
-    encoded = encode(docs, numbers, learn, f"{path}/encoded")
-    for depth in range(1, DEPTH + 1):
-        tree.grow(*followers(encoded, tree, depth, max(NEXT_SHARE * least, 2)), least)
-    shared = spark.sparkContext.broadcast(tree)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        own = np.log10(model.counts + SMOOTHING)
-        for batch in batches:
-            ids = batch.column("ids").flatten().to_numpy().astype(np.int64)
-            if not len(ids):
-                continue
-            before = np.concatenate([[-1], model.contexts(ids)[:-1]])
-            factor, at_root = model.predict(before, ids)
-            alone = np.where(ids >= 0, own[ids], 0.0)
-            starts = np.concatenate([[0], np.cumsum([len(x) for x in batch.column("ids")])[:-1]]).astype(np.int64)
-            sums = [np.add.reduceat(x, starts) for x in (np.ones(len(ids), np.int64), ((ids >= 0) & (model.counts[ids] > 0)).astype(np.int64), at_root.astype(np.int64), alone, np.log10(factor) + np.where(at_root, alone, 0.0))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *map(pa.array, sums)], ["row", "doc_id", "n_tokens", "known", "at_root", "alone", "in_context"])
-
-    scored = encoded.select("row", "doc_id", "ids").mapInArrow(score, "row long, doc_id long, n_tokens long, known long, at_root long, alone double, in_context double")
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare"), F.count("n").alias("rare_known")
+    tree = learn_tree(texts.where("learn"), counts, mass, path).where("kept")
+
+    left = broadcast_if_small(tree.select("context", F.log10("rest").alias("left")).distinct(), BROADCAST_ROWS)
+    held = broadcast_if_small(tree.select("context", "word", F.log10(F.col("p") / F.col("q")).alias("held")), BROADCAST_ROWS)
+    changes = followed(texts, range(1, DEPTH + 1)).join(left, "context").join(held, ["context", "word"], "left")
+    gained = changes.groupBy("row").agg(F.sum(F.coalesce("held", "left")).alias("gained"))
+    tokens = texts.select("row", F.explode("words").alias("word"))
+    common = broadcast_if_small(counts.where(F.col("n") >= CONTEXT_COUNT), BROADCAST_ROWS)
+    rare = tokens.join(common, "word", "left_anti").join(counts, "word", "left").select("row", "n")
+    base = tokens.join(common, "word").select("row", "n").unionByName(rare).groupBy("row").agg(
+        F.count("*").alias("n_tokens"),
+        F.count("n").alias("n_known"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - F.log10(F.lit(float(mass)))).alias("base_score"),
     )
-    logged = F.lit(float(np.log10(mass)))
-    others = F.coalesce("rare", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("alone") + others - F.col("n_tokens") * logged).alias("base_score"),
-        (F.col("in_context") + others - F.col("at_root") * logged).alias("score"),
+    return texts.select("row", "doc_id").join(base, "row").join(gained, "row", "left").select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.coalesce("gained", F.lit(0.0))).alias("score")
     )

@@ -227,18 +227,46 @@ def test_suffix_tree_scores(docs, nothing):
     assert suffix_tree_lm.score_texts(nothing, learn).count() == 0
 
 
-def test_tree_probabilities_sum_to_one():
-    counts = np.array([60, 30, 20, 10])
-    mass = counts.sum() + 0.5 * 5
-    tree = suffix_tree_lm.Tree(counts, 3, 3, mass, counts[:3], np.full(3, -1), np.zeros(3, bool), np.ones(3))
-    tree.grow(np.array([0, 0, 1]), np.array([1, 2, 0]), np.array([28, 3, 25]), 20)
-    tree.grow(np.array([3, 4]), np.array([0, 2]), np.array([20, 15]), 20)
-    assert tree.kept.any()
-    for context in range(len(tree.total)):
-        factor, at_root = tree.predict(np.full(4, context), np.arange(4))
-        p = factor * np.where(at_root, (counts + 0.5) / mass, 1)
-        unseen, _ = tree.predict(np.array([context]), np.array([-1]))
-        assert p.sum() + unseen[0] * 0.5 / mass == pytest.approx(1)
+def test_tree_probabilities_match_plain_counts_and_sum_to_one(spark):
+    rng = random.Random(8)
+    texts = [rng.choices("abcdef", [9, 5, 3, 2, 1, 1], k=rng.randint(1, 60)) for _ in range(40)] + [list("abcabd" * 9)] * 4
+    counts, followers = collections.Counter(), collections.defaultdict(collections.Counter)
+    for tokens in ([*text, ""] for text in texts):
+        counts.update(tokens)
+        for k, token in enumerate(tokens):
+            for depth in range(1, min(3, k) + 1):
+                followers[tuple(tokens[k - depth : k])][token] += 1
+    mass = sum(counts.values()) + 0.5 * (len(counts) + 1)
+
+    def probability(context, token):
+        if not context:
+            return (counts[token] + 0.5) / mass
+        total, shorter = followers[context].total(), context[1:]
+        p = {w: (n - 0.5) / total for w, n in followers[context].items() if n >= 2}
+        if total < 20 or not p:
+            return probability(shorter, token)
+        q = {w: probability(shorter, w) for w in p}
+        rest = (1 - sum(p.values())) / (1 - sum(q.values()))
+        if sum(p[w] * math.log(p[w] / q[w]) for w in p) + (1 - sum(p.values())) * math.log(rest) < 0.02:
+            return probability(shorter, token)
+        return p[token] if token in p else rest * probability(shorter, token)
+
+    for context in [(), ("a",), ("a", "b"), ("c", "a", "b")]:
+        assert sum(probability(context, w) for w in [*counts, "unseen"]) == pytest.approx(1)
+    held_out = [rng.choices("abcdefg", k=30) for _ in range(10)]
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts + held_out)]
+    found = by_id(suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < len(texts)))
+    for k, tokens in enumerate([*text, ""] for text in texts + held_out):
+        expected = sum(math.log10(probability(tuple(tokens[max(0, i - 3) : i]), w)) for i, w in enumerate(tokens))
+        assert found[k].score == pytest.approx(expected), k
+
+
+def test_tree_keeps_its_contexts_in_a_larger_corpus(spark):
+    phrase = [(k, "seldom seen") for k in range(30)]
+    others = [(k + 30, " ".join(f"w{(k * 7 + i * i) % 997}" for i in range(60_000))) for k in range(70)]
+    scored = lambda rows: by_id(suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)))[0]
+    found = scored(phrase + others)
+    assert found.score > found.base_score + 4
 
 
 def test_token_counts_match_a_unigram_model(docs, nothing):
