@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formatbench.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, repeated_passages, sharding, suffix_tree_lm, token_counts, token_files
+from formatbench.llm import (
+    decontamination,
+    embedding_duplicates,
+    importance_resampling,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    spelling_variants,
+    suffix_tree_lm,
+    token_counts,
+    token_files,
+)
 from formatbench.sources.tables import load_table
 from formatbench.workspace import new_run_dir
 
@@ -94,3 +108,18 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in earlier ones, and a digest of what remains."""
     cut = repeated_passages.remove_repeats(load_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to others of its label, and its group, named after its smallest id."""
+    return embedding_duplicates.group_vectors(load_table(spark, folder, "embeddings"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with the more frequent spelling one letter away, and the word where such steps lead."""
+    return spelling_variants.group_variants(load_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark, and the tenth drawn by these weights."""
+    return importance_resampling.resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
