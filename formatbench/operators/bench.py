@@ -30,7 +30,7 @@ RATIO_NAMES: list[str] = ["storage_ratio", "write_ratio", "read_ratio", "agg_rat
 
 def canonical_format_column(col: Column) -> Column:
     """The canonical spelling of a format name column, matched case-insensitively; else null."""
-    lowered = F.lower(F.trim(col))
+    lowered = F.lower(col)
     result = F.lit(None).cast("string")
     for fmt in reversed(FORMATS):
         result = F.when(lowered == F.lit(fmt.lower()), F.lit(fmt)).otherwise(result)
@@ -157,7 +157,7 @@ def missing_formats(results: DataFrame) -> DataFrame:
 _CLEAN_RESULTS_SQL = """
 WITH c AS (
   SELECT DISTINCT run_id, test_type, record_count,
-         CASE lower(trim(format)) WHEN 'parquet' THEN 'Parquet' WHEN 'avro' THEN 'Avro'
+         CASE lower(format) WHEN 'parquet' THEN 'Parquet' WHEN 'avro' THEN 'Avro'
               WHEN 'csv' THEN 'CSV' WHEN 'json' THEN 'JSON' END AS format,
          storage_mb, write_time_sec, read_full_time_sec, read_sample_time_sec, aggregation_time_sec,
          host, started_at

@@ -25,32 +25,31 @@ def _is_data_file(parts: Column, format_index: int) -> Column:
     return ~F.exists(tail, lambda c: c.startswith("_") | c.startswith("."))
 
 
-def dataset_sizes(listing: DataFrame, dataset_depth: int = 3) -> DataFrame:
-    """Per dataset and format folder: data files and their bytes.
+def data_files(listing: DataFrame, dataset_depth: int = 3) -> DataFrame:
+    """Every listed path once: its ``dataset`` and ``format``, and whether it ``is_data`` or a marker or leftover.
 
     A path's dataset is its first ``dataset_depth`` components
     (``/lake/bench/ds-07-00012``) and its format the next one, lower-cased, so
-    ``CSV`` and ``csv`` folders are one. Every dataset and format with any
-    listed path gets a row; ``files`` and ``size_bytes`` are 0 when no data
-    file is left. Output: dataset, format, files, size_bytes, size_mb.
+    ``CSV`` and ``csv`` folders are one. Paths without a format are left out.
     """
     # split('/a/b/c', '/') gives ['', 'a', 'b', 'c']: component k sits at index k.
     parts = F.split(F.col("path"), "/")
     dataset = F.array_join(F.slice(parts, 1, dataset_depth + 1), "/")
     fmt = F.lower(F.try_element_at(parts, F.lit(dataset_depth + 2)))
-    files = (
-        listing.dropDuplicates(["path"])
-        .select(
-            dataset.alias("dataset"),
-            fmt.alias("format"),
-            F.col("length"),
-            _is_data_file(parts, dataset_depth + 1).alias("_data"),
-        )
-        .where(F.col("format").isNotNull() & (F.col("format") != ""))
-    )
-    return files.groupBy("dataset", "format").agg(
-        F.count(F.when(F.col("_data"), F.lit(1))).alias("files"),
-        F.coalesce(F.sum(F.when(F.col("_data"), F.col("length"))), F.lit(0)).cast("bigint").alias("size_bytes"),
+    files = listing.dropDuplicates(["path"]).select("path", dataset.alias("dataset"), fmt.alias("format"), "length", _is_data_file(parts, dataset_depth + 1).alias("is_data"))
+    return files.where(F.col("format").isNotNull() & (F.col("format") != ""))
+
+
+def dataset_sizes(listing: DataFrame, dataset_depth: int = 3) -> DataFrame:
+    """Per dataset and format folder: data files and their bytes.
+
+    Every dataset and format with any listed path gets a row; ``files`` and
+    ``size_bytes`` are 0 when no data file is left. Output: dataset, format, files,
+    size_bytes, size_mb.
+    """
+    return data_files(listing, dataset_depth).groupBy("dataset", "format").agg(
+        F.count(F.when(F.col("is_data"), F.lit(1))).alias("files"),
+        F.coalesce(F.sum(F.when(F.col("is_data"), F.col("length"))), F.lit(0)).cast("bigint").alias("size_bytes"),
     ).withColumn("size_mb", F.col("size_bytes") / F.lit(MIB))
 
 

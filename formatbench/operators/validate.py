@@ -38,7 +38,8 @@ def _in_range(col: Column, low: float, high: float) -> Column:
     return F.coalesce(~F.isnan(value) & value.between(low, high), F.lit(False))
 
 
-def _valid_date(col: Column) -> Column:
+def valid_date(col: Column) -> Column:
+    """Whether a text is a date-time of the declared form and range."""
     parsed = F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     return (
         _matches(col, DATE_PATTERN)
@@ -62,7 +63,7 @@ def domain_rules(vocabulary: Vocabulary) -> list[tuple[str, Column]]:
         return F.coalesce(col(c).isin(values), F.lit(False)) if values else F.lit(False)
 
     def optional_date(c: str) -> Column:
-        return col(c).isNull() | _valid_date(col(c))
+        return col(c).isNull() | valid_date(col(c))
 
     rating = col("customer_rating").cast("double")
     return [
@@ -99,7 +100,7 @@ def domain_rules(vocabulary: Vocabulary) -> list[tuple[str, Column]]:
                 F.lit(False),
             ),
         ),
-        ("order_date", _valid_date(col("order_date"))),
+        ("order_date", valid_date(col("order_date"))),
         ("shipping_date", optional_date("shipping_date")),
         ("delivery_date", optional_date("delivery_date")),
         ("customer_rating", rating.isNull() | F.coalesce(rating.isin(1.0, 2.0, 3.0, 4.0, 5.0), F.lit(False))),

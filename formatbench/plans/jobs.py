@@ -10,6 +10,8 @@ The input tables are:
 
 * ``order_records``    — the order feed: the 23 order columns, rating as double;
 * ``order_text_lines`` — raw lines of landed CSV and JSON Lines order exports;
+* ``order_arrivals``   — the log of the feed's deliveries, in landing order;
+* ``bench_hosts``      — the hardware of the hosts in ``bench_results`` over time;
 * ``order_vocab``      — the vocabularies of categories, products, places, ...;
 * ``bench_results``    — format comparison metrics over many runs and hosts;
 * ``dataset_files``    — a recursive file listing of stored benchmark datasets;
@@ -22,12 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formatbench.operators import aggregate, bench, conform, line_items, storage, validate
-from formatbench.plans import compare, copies, export, landing, report, roundtrip
+from formatbench.operators import aggregate, arrivals, bench, compaction, conform, customers, line_items, storage, trends, validate
+from formatbench.plans import compare, copies, export, landing, layout, orders_dataset, report, roundtrip
 from formatbench.schema import ORDER_SCHEMA
 from formatbench.sources import exports, formats, synthetic
 from formatbench.sources.tables import load_table, sales
 from formatbench.streaming import landing as stream_landing
+from formatbench.streaming import sessions as stream_sessions
 from formatbench.streaming import totals as stream_totals
 from formatbench.workspace import new_run_dir
 
@@ -427,3 +430,65 @@ def benchmark_full(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
     """A Markdown report per recorded benchmark run."""
     return report.run_reports(_results(spark, folder))
+
+
+# ------------------------------------------------------------ deliveries, layout and trends
+
+
+def late_orders_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category: orders, and how many arrived after orders dated more than a day later."""
+    return arrivals.late_orders_by_category(_orders(spark, folder), load_table(spark, folder, "order_arrivals"))
+
+
+def reconcile_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the feed and the landing log hold in different numbers."""
+    return arrivals.reconcile_arrivals(_orders(spark, folder), load_table(spark, folder, "order_arrivals"))
+
+
+def build_orders_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """One valid record for each order of the feed and the exports, stored by product category."""
+    vocabulary = synthetic.vocabulary_from_table(load_table(spark, folder, "order_vocab"))
+    return orders_dataset.build_orders_dataset(_orders(spark, folder), _lines(spark, folder), vocabulary, new_run_dir(spark, "orders-dataset"))
+
+
+def cluster_orders_for_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """The order feed in files of neighbouring dates, prices and customers, with each row's file."""
+    columns = ["order_date", "unit_price", "customer_id"]
+    return layout.write_clustered(_orders(spark, folder), columns, new_run_dir(spark, "clustered-orders"))
+
+
+def distinct_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many customers ordered in any range of months, from stored monthly sketches."""
+    path = new_run_dir(spark, "monthly-customers")
+    customers.write_monthly_customers(_orders(spark, folder), path)
+    return customers.distinct_customers_by_period(spark, path)
+
+
+def plan_file_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored files of each dataset and format to merge into files of up to 128 MiB."""
+    return compaction.plan_compaction(_listing(spark, folder), new_run_dir(spark, "file-compaction"))
+
+
+def format_results_by_environment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each format's size and times per million records on each kind of machine."""
+    return trends.results_by_environment(_results(spark, folder), load_table(spark, folder, "bench_hosts"))
+
+
+def change_since_previous_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded value against the previous run of the same test on the same host."""
+    return trends.change_since_previous_run(_results(spark, folder))
+
+
+def metric_growth_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """How each format's size and times grow with the number of records."""
+    return trends.metric_growth(_results(spark, folder))
+
+
+def stream_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sessions, from a stream of the events table that is then closed."""
+    path = new_run_dir(spark, "event-sessions")
+    source, sessions, checkpoint = f"{folder.rstrip('/')}/events.parquet", f"{path}/sessions", f"{path}/checkpoint"
+    stream_sessions.start_sessions(spark, source, sessions, checkpoint).awaitTermination()
+    stream_sessions.close_sessions(spark, checkpoint)
+    stream_sessions.start_sessions(spark, source, sessions, checkpoint).awaitTermination()
+    return stream_sessions.published_sessions(spark, sessions)

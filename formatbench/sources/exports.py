@@ -280,6 +280,9 @@ def _json_reason() -> Column:
         failed = ~F.regexp_like(F.col("_j_signature"), F.lit(pattern))
         if label == "bad_quantity":
             failed = failed | F.col("_j_quantity").isNull()
+        if label == "bad_number":
+            rating = F.col("_j")["customer_rating"]
+            failed = failed | (rating.isNotNull() & ~_fits_int(rating))
         checks.append((failed, label))
     return _first_reason(checks)
 

@@ -296,3 +296,15 @@ def test_order_ids_keep_all_digits(spark):
     items = spark.createDataFrame([(123456789012, 1, 2.0, 3.0)], "l_orderkey long, l_partkey long, l_quantity double, l_extendedprice double")
     parts = spark.createDataFrame([(1, "a", "b")], "p_partkey long, p_name string, p_type string")
     assert line_items_as_orders(items, parts).first().order_id == "ORD-123456789012"
+
+
+@pytest.mark.parametrize(("rating", "kept"), [("3e9", None), ("-3000000000", None), ("-2147483648", -2147483648), ("2147483647.9", 2147483647), ("null", None)])
+def test_json_ratings_must_fit_an_int(spark, rating, kept):
+    # A made-up record whose rating is replaced as text, since Python would write it another way.
+    text = json.dumps(json.loads(_order_json()) | {"customer_rating": "here"}).replace('"here"', rating)
+    lines = spark.createDataFrame([(1, "/landing/orders/json/a.jsonl", 1, "json", text)], "line_id long, file_path string, line_no long, file_format string, text string")
+    accepted = exports.scan_json(lines).collect()
+    if kept is None and rating != "null":
+        assert not accepted and exports.export_line_errors(lines).first().reason == "bad_number"
+    else:
+        assert accepted[0].customer_rating == kept
