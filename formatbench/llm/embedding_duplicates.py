@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formatbench.llm.near_duplicates import connect
+from formatbench.llm.components import connect, unite
 from formatbench.workspace import new_run_dir
 
 #: Numbers in a tile; it holds as many vectors as that allows.
@@ -60,17 +60,6 @@ def linked(left: tuple, right: tuple, threshold: float) -> tuple[np.ndarray, np.
     return a[sure], b[sure]
 
 
-def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give the groups of ``a`` and ``b`` one root each, the smallest; ``root`` leads every member straight to it."""
-    while len(a):
-        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-        apart = low != high
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, high[apart], low[apart])
-        while not np.array_equal(root, root[root]):
-            root[:] = root[root]
-
-
 def compare_tiles(vectors: np.ndarray, sides: np.ndarray, copies: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """``(links, root)`` of each vector: its links and one member of its group.
 

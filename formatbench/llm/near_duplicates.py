@@ -8,8 +8,10 @@ similar documents into common buckets. Links that buckets suggest are confirmed
 on the whole texts, and connected documents form a group.
 
 Within a bucket all documents are first compared with one of them, which joins
-most copies at once. Only documents of a bucket that are still in different
-groups are then compared with each other, so that no link between groups is lost.
+most copies at once. Where documents of a bucket are still in different groups, each
+is described by how its set differs from that of one shared document. These
+differences are short and tell exactly which of the sets are alike, so no link between
+groups is lost and no pairs of documents are listed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formatbench.llm.components import connect, unite
 from formatbench.llm.hashing import BASE, BYTE_VALUES, mix, powers
 from formatbench.llm.text import broadcast_if_small
 from formatbench.workspace import new_run_dir
@@ -32,11 +35,13 @@ BINS = 128
 BANDS = 32
 #: Of 128 one-bit values, sets at the threshold differ in 16 on average and in over 36 once in a million times.
 MOST_DIFFERENT = 36
-#: For documents that remain to be compared with many: of 2048 bits, 256 differ on average and over 331 once in a million times.
-FINE_BINS = 2048
-FINE_DIFFERENT = 331
-#: Rounds in which documents meet one other of each bucket, before those still apart are all compared.
+#: Rounds in which documents meet one other of each bucket, before those still apart are compared by their differences.
 HUB_ROUNDS = 2
+#: Sets, and bytes of their differences, in a tile.
+TILE_SETS = 2048
+TILE_BYTES = 1 << 25
+#: Shingles that are counted at once in all sets of two tiles.
+COLUMNS = 4096
 BROADCAST_ROWS = 500_000
 
 _VALUES = BYTE_VALUES.copy()
@@ -104,61 +109,48 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, content binary, bands array<long>, bits array<long>")
 
 
-def alike(a: str, b: str, bins: int = BINS, most: int = MOST_DIFFERENT) -> Column:
+def alike(a: str, b: str) -> Column:
     """Whether two sets may reach the threshold, by their sizes and bits."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(bins // 64)), F.lit(0))
-    return (4 * small >= 3 * large) & (differ <= most)
+    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(BINS // 64)), F.lit(0))
+    return (4 * small >= 3 * large) & (differ <= MOST_DIFFERENT)
 
 
-def confirm(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
-    """Those of the distinct ``pairs`` (``a, b``) whose whole shingle sets reach the threshold."""
+def with_texts(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """The distinct ``pairs`` (``a, b``), stored at ``path``, with the texts of both; rows with one ``a`` mostly follow one another."""
     spark = docs.sparkSession
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id").write.parquet(f"{path}/texts")
+    docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
+
+
+def shingle_pairs(batch: pa.RecordBatch, last: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingles of both texts of each row; ``last`` keeps those of the latest ``a``."""
+    for a, text_a, text_b in zip(*(batch.column(name) for name in ("a", "text_a", "text_b"))):
+        if a not in last:
+            last.clear()
+            last[a] = shingles(text_a.as_py())
+        yield last[a], shingles(text_b.as_py())
+
+
+def confirm(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a, b``) whose whole shingle sets reach the threshold."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, kept = None, np.zeros(0, np.uint64)
+        last: dict = {}
         for batch in batches:
             linked = []
-            for a, text_a, text_b in zip(*(batch.column(name) for name in ("a", "text_a", "text_b"))):
-                if a != last:  # neighbours mostly share the document that they are compared with
-                    last, kept = a, shingles(text_a.as_py())
-                other = shingles(text_b.as_py())
-                common = len(np.intersect1d(kept, other, assume_unique=True))
-                linked.append(100 * common >= 75 * (len(kept) + len(other) - common))
+            for one, other in shingle_pairs(batch, last):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(100 * common >= 75 * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    both = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-    both.mapInArrow(compare, "a long, b long").write.parquet(f"{path}/links")
-    return spark.read.parquet(f"{path}/links")
-
-
-def connect(links: DataFrame, path: str) -> DataFrame:
-    """``node, root`` for every linked node: the smallest one it is connected with.
-
-    Links are moved to ever smaller neighbours, each round written to ``path``,
-    until they all lead straight to the smallest node.
-    """
-    spark = links.sparkSession
-    edges, last, turn = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(), None, 0
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        met = larger.join(least, "u")
-        smaller = met.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", "m")).where("u <> v").distinct()
-        smaller.write.parquet(f"{path}/{turn}")
-        edges, turn = spark.read.parquet(f"{path}/{turn}"), turn + 1
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_000_007)).first())
-        if now == last:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        last = now
+    with_texts(docs, pairs, path).mapInArrow(compare, "a long, b long").write.parquet(f"{path}/links")
+    return docs.sparkSession.read.parquet(f"{path}/links")
 
 
 def open_buckets(buckets: DataFrame, roots: DataFrame, path: str) -> DataFrame:
@@ -169,19 +161,6 @@ def open_buckets(buckets: DataFrame, roots: DataFrame, path: str) -> DataFrame:
     return buckets.sparkSession.read.parquet(path)
 
 
-def finer_bits(docs: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
-    """``node, fine``: one bit for each of ``FINE_BINS`` bins, for the few documents that are compared with many."""
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = [parities(mix(sketch(shingles(text.as_py()), FINE_BINS))) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.list_(pa.int64()))], ["node", "fine"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(nodes, BROADCAST_ROWS), "doc_id")
-    texts.mapInArrow(refine, "node long, fine array<long>").dropDuplicates(["node"]).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
 def hub_pairs(rooted: DataFrame, turn: int) -> DataFrame:
     """Each document with one of its bucket: first the smallest, later any one, so that most copies meet a close one."""
     rank = F.col("node") if turn == 1 else F.xxhash64("node", "band", F.lit(turn))
@@ -190,13 +169,70 @@ def hub_pairs(rooted: DataFrame, turn: int) -> DataFrame:
     return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
 
 
-def cross_pairs(docs: DataFrame, rooted: DataFrame, path: str) -> DataFrame:
-    """All documents of a bucket that may be alike but are in different groups."""
-    fine = finer_bits(docs, rooted.select(F.col("node").alias("doc_id")).distinct(), path)
-    rooted = rooted.join(fine, "node").withColumn("set", F.struct("set.n_shingles", F.col("fine").alias("bits")))
-    x, y = rooted.alias("x"), rooted.alias("y")
-    across = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & alike("x.set", "y.set", FINE_BINS, FINE_DIFFERENT)
-    return x.join(y, across).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+def differences(docs: DataFrame, rooted: DataFrame, path: str) -> DataFrame:
+    """``hub, node, n, apart``: for each document of an open bucket, its shingles and those that only it or the bucket's smallest document has."""
+    hubs = rooted.groupBy("band", "key").agg(F.min("node").alias("a"))
+    pairs = rooted.join(hubs, ["band", "key"]).select("a", F.col("node").alias("b")).distinct()
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict = {}
+        for batch in batches:
+            found = [(len(other), np.setxor1d(one, other, assume_unique=True).tobytes()) for one, other in shingle_pairs(batch, last)]
+            sizes, apart = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array(apart, pa.binary())], ["hub", "node", "n", "apart"])
+
+    with_texts(docs, pairs, path).mapInArrow(subtract, "hub long, node long, n long, apart binary").write.parquet(f"{path}/apart")
+    return docs.sparkSession.read.parquet(f"{path}/apart")
+
+
+def compare_differences(sizes: np.ndarray, apart: list[np.ndarray], sides: np.ndarray) -> np.ndarray:
+    """A linked member of each set's group, given how each set differs from one that they share.
+
+    Two sets differ in what only one of their differences holds, and reach the
+    threshold if that is at most a seventh of their summed sizes. Sets of side 0 are
+    compared with those of side 1, or with each other if there is no side 1.
+    """
+    own = np.array([len(one) for one in apart])
+    row = np.repeat(np.arange(len(apart)), own)
+    _, item, held = np.unique(np.concatenate(apart), return_inverse=True, return_counts=True)
+    shared = held > 1
+    row, item = row[shared[item]], (np.cumsum(shared) - 1)[item[shared[item]]]
+    order = np.argsort(item, kind="stable")
+    row, item = row[order], item[order]
+    first = np.flatnonzero(sides == 0)
+    second = first if len(first) == len(sides) else np.flatnonzero(sides == 1)
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(item, [start, start + COLUMNS])
+        holds = np.zeros((len(apart), COLUMNS), np.float32)
+        holds[row[low:high], item[low:high] - start] = 1
+        common += holds[first] @ holds[second].T
+    differ = own[first][:, None] + own[second][None, :] - 2 * common
+    a, b = np.nonzero(7 * differ <= sizes[first][:, None] + sizes[second][None, :])
+    root = np.arange(len(apart))
+    unite(root, first[a], second[b])
+    return root
+
+
+def links_between(differing: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all documents of one ``hub`` whose whole sets reach the threshold.
+
+    The documents of a hub are dealt into tiles, and each pair of tiles is compared
+    in a task of its own. It reports one link for each document at most.
+    """
+    load = F.greatest(F.count("*") / TILE_SETS, F.sum(F.length("apart")) / TILE_BYTES)
+    tiles = differing.groupBy("hub").agg(F.ceil(load).cast("int").alias("tiles"), F.count("*").alias("nodes")).where("nodes > 1")
+    dealt = differing.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    pairs = dealt.select("hub", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), (F.col("tile") > F.col("other")).cast("int").alias("side"), "node", "n", "apart")
+
+    def compare(table: pa.Table) -> pa.Table:
+        node = table.column("node").to_numpy()
+        apart = [np.frombuffer(one, np.uint64) for one in table.column("apart").to_pylist()]
+        root = compare_differences(table.column("n").to_numpy(), apart, table.column("side").to_numpy())
+        linked = root != np.arange(len(root))
+        return pa.table({"a": node[root[linked]], "b": node[linked]})
+
+    return pairs.groupBy("hub", "first", "second").applyInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -218,15 +254,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     alone = buckets.select("node", F.col("node").alias("root")).limit(0)
     rooted = open_buckets(buckets, alone, f"{path}/open-0")
     tested = links = None
-    for turn in range(1, HUB_ROUNDS + 2):
-        pairs = hub_pairs(rooted, turn) if turn <= HUB_ROUNDS else cross_pairs(docs, rooted, f"{path}/fine")
+    for turn in range(1, HUB_ROUNDS + 1):
+        pairs = hub_pairs(rooted, turn)
         pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         found = confirm(docs, pairs, f"{path}/turn-{turn}")
         compared = spark.read.parquet(f"{path}/turn-{turn}/pairs")
         tested, links = (compared, found) if tested is None else (tested.union(compared), links.union(found))
         roots = connect(links, f"{path}/roots-{turn}")
-        if turn <= HUB_ROUNDS:
-            rooted = open_buckets(rooted, roots, f"{path}/open-{turn}")
+        rooted = open_buckets(rooted, roots, f"{path}/open-{turn}")
+    links_between(differences(docs, rooted, f"{path}/differences")).write.parquet(f"{path}/rest")
+    roots = connect(links.union(spark.read.parquet(f"{path}/rest")), f"{path}/roots")
 
     of_content = firsts.join(roots, F.col("first") == F.col("node"), "left").select("content", F.coalesce("root", "first").alias("group"))
     group = F.coalesce("group", "doc_id")
