@@ -52,42 +52,44 @@ def index_terms(docs: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def rare_places(places: DataFrame, postings: DataFrame) -> DataFrame:
-    """The rarest terms of every window, two more than a near match may lack: ``item, length, place, term``."""
+def rare_places(places: DataFrame, postings: DataFrame, least: int) -> DataFrame:
+    """The rarest terms of every window, two more than a match may lack that has ``least`` in place: ``item, length, place, term``."""
     counts = postings.groupBy("term").count()
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - (WINDOW - 1)), F.least(F.col("place"), F.greatest(F.lit(0), F.col("length") - WINDOW)))
     rated = places.join(counts, "term", "left").na.fill(0, ["count"]).withColumn("start", F.explode(starts))
     ranked = rated.groupBy("item", "length", "start").agg(F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("by"))
-    lacking = F.greatest(F.lit(0), F.size("by") - NEAR)
+    lacking = F.greatest(F.lit(0), F.size("by") - least)
     return ranked.select("item", "length", F.explode(F.slice("by", F.lit(1), lacking + 2)).alias("rare")).select("item", "length", "rare.place", "rare.term").distinct()
 
 
-def matches(places: DataFrame, postings: DataFrame) -> DataFrame:
+def matches(places: DataFrame, postings: DataFrame, near_terms: int, path: str) -> DataFrame:
     """Where items occur: ``doc_id, item_id, hits, near``.
 
     ``hits`` are the places in the document that exact windows cover; ``near``
-    says that a window has at least ``NEAR`` of its terms, or all of a shorter
+    says that a window has at least ``near_terms`` of its terms, or all of a shorter
     item's, in their places.
     """
-    rare = broadcast_if_small(rare_places(places, postings), BROADCAST_ROWS)
+    rare_places(places, postings, near_terms).write.parquet(path)
+    rare = broadcast_if_small(places.sparkSession.read.parquet(path), BROADCAST_ROWS)
     shifted = postings.join(rare, "term").select("doc_id", "item", "length", "place", (F.col("pos") - F.col("place")).alias("shift"))
     before = F.lag("place").over(Window.partitionBy("doc_id", "item", "shift").orderBy("place"))
     met = shifted.withColumn("gap", F.col("place") - before).where((F.col("length") == 1) | F.col("gap").between(1, WINDOW - 1)).select("doc_id", "item", "shift").distinct()
     wanted = met.join(broadcast_if_small(places, BROADCAST_ROWS), "item").withColumn("pos", F.col("shift") + F.col("place"))
     found = wanted.join(postings, ["doc_id", "pos", "term"]).groupBy("doc_id", "item", "item_id", "shift", "length").agg(F.sort_array(F.collect_set("pos")).alias("at"))
     span = F.least(F.col("length"), F.lit(WINDOW))
-    least = F.least(F.col("length"), F.lit(NEAR))
+    least = F.least(F.col("length"), F.lit(near_terms))
     exact = F.filter("at", lambda pos, i: F.get("at", i + span - 1) == pos + span - 1)
     near = F.exists(F.transform("at", lambda pos, i: F.get("at", i + least - 1) < pos + span), lambda near: F.coalesce(near, F.lit(False)))
     hits = F.array_distinct(F.flatten(F.transform(exact, lambda pos: F.sequence(pos, pos + span - 1))))
     return found.select("doc_id", "item_id", hits.alias("hits"), near.alias("near"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, near_terms: int = NEAR) -> DataFrame:
     """One row for each ``doc_id``: which items' windows occur in it and how many of its words they cover.
 
     Columns: ``doc_id, n_words, n_hit, n_items, items`` (sorted as strings),
-    ``near_items`` (as many as match at least nearly) and ``contaminated``.
+    ``near_items`` (as many as have ``near_terms`` of a window's terms in place) and
+    ``contaminated``.
     Null and empty texts have no words. ``doc_id`` names a document: rows that
     repeat one count as one document. Rows without a ``doc_id`` also come out as
     one row, which is never contaminated. Items may share an ``item_id``; an item
@@ -97,7 +99,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     places, vocabulary = passages(items, path)
     postings = index_terms(docs.select("doc_id", "text"), vocabulary, f"{path}/postings")
     ends = postings.where("term = 0").groupBy("doc_id").agg((F.max("pos") + 1 - F.countDistinct("pos")).alias("n_words"))
-    found = matches(places, postings)
+    found = matches(places, postings, near_terms, f"{path}/rare")
     covered = found.select("doc_id", F.explode("hits").alias("pos")).groupBy("doc_id").agg(F.countDistinct("pos").alias("n_hit"))
     listed = found.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.when(F.size("hits") > 0, F.col("item_id")))).alias("items"),
@@ -117,5 +119,5 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark window. Rows without a ``doc_id`` stay."""
-    found = find_passages(docs, items).where("contaminated").select("doc_id")
+    found = find_passages(docs, items, near_terms=WINDOW).where("contaminated").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
