@@ -40,11 +40,10 @@ BLOCK_IDS = 1_000_000
 FIRST_RULE = 1 << 20
 #: A pair is worth a rule if it occurs this often in a block.
 WORTH = 32
-ROUNDS = 6
 #: A round replaces all pairs at least this fraction as frequent as the most frequent one.
 BREADTH = 8
 #: Encoded words that a Python worker remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 BLOCKS = "shard int, block int, first long, ids long, doc_ids array<long>, symbols array<int>, rules array<int>, lengths array<int>, sequence array<int>"
 
@@ -105,7 +104,7 @@ def shared_encoder(path: str) -> Encoder:
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(sequence, ends, rules, lengths)``; ``ends`` marks the last symbol of each document."""
     sequence, rules, lengths = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = sequence[:-1] << 32 | sequence[1:]
         # Only pairs whose hash is frequent enough can be so themselves; this spares sorting the rest.
         hashed = (pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(44)).view(np.int64)
