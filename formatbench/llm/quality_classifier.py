@@ -27,6 +27,8 @@ LATENT = 48
 NEIGHBOURS = 15
 #: Similarities count with this power, so that close neighbours outweigh distant ones.
 SHARPNESS = 8
+#: Equal vectors may differ by so much in single-precision products.
+ROUNDING = 1e-6
 #: Documents compared with all labelled vectors at a time.
 BLOCK = 512
 
@@ -88,13 +90,19 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, learn: Column, label: st
 
 
 def vote(model: Model, vectors: np.ndarray) -> np.ndarray:
-    """Shares of label 1 among the nearest labelled vectors; the labels' mean for a vector without neighbours."""
+    """Shares of label 1 among the nearest labelled vectors; the labels' mean for a vector without neighbours.
+
+    All that are as near as the last of the ``NEIGHBOURS`` vote too, so the order of rows decides nothing.
+    """
     near = unit(vectors @ model.projection) @ model.labelled.T
+    if not near.shape[1]:
+        return np.full(len(near), model.prior)
     k = min(NEIGHBOURS, near.shape[1])
-    top = np.argpartition(near, -k, axis=1)[:, -k:]
-    weights = np.maximum(np.take_along_axis(near, top, axis=1), 0).astype(np.float64) ** SHARPNESS
-    total = weights.sum(axis=1)
-    return np.where(total > 0, (weights * model.labels[top]).sum(axis=1) / np.where(total > 0, total, 1), model.prior)
+    last = np.partition(near, -k, axis=1)[:, -k]
+    text, voter = np.nonzero(near >= np.maximum(last - ROUNDING, 0)[:, None])
+    weights = near[text, voter].astype(np.float64) ** SHARPNESS
+    total, good = (np.bincount(text, votes, len(near)) for votes in (weights, weights * model.labels[voter]))
+    return np.where(total > 0, good / np.where(total > 0, total, 1), model.prior)
 
 
 def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
