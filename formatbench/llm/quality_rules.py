@@ -22,8 +22,8 @@ MIN_WORDS = 50
 MEASURES = {"symbol_share": 0.02, "capital_share": 0.1, "mark_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3, "word_length": 2.0}
 #: A limit lies this many times the distance from the median to the upper quartile above the median.
 SPREADS = 6.0
-#: Groups with fewer documents use the sketch of their language, or of all documents.
-MIN_GROUP = 200
+#: In a group of so many documents its own limits count half, and those of the wider group half.
+TRUSTED = 200
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -91,7 +91,9 @@ def limits(measured: DataFrame) -> DataFrame:
     """The upper limit of every measure for each ``lang`` and ``source``.
 
     The documents of a group are combined within each task before the shuffle,
-    whatever the group's size; the wider groups are merged from sketches alone.
+    whatever the group's size; the wider groups are merged from sketches alone. The
+    fewer documents a group has, the more its limits follow those of its language,
+    and these in turn follow those of all documents.
     """
     sketch = [F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
     merge = lambda table, *by: table.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
@@ -101,13 +103,16 @@ def limits(measured: DataFrame) -> DataFrame:
     named = lambda table, name: table.select(*[c for c in ("lang",) if c in table.columns], F.struct("n", *MEASURES).alias(name))
     langs = named(merge(groups, "lang"), "of_lang").withColumnRenamed("lang", "__lang")
     wide = groups.join(langs, F.col("lang").eqNullSafe(F.col("__lang"))).join(F.broadcast(named(merge(groups), "of_all")))
-    chosen = F.when(F.col("n") >= MIN_GROUP, F.struct("n", *MEASURES)).when(F.col("of_lang.n") >= MIN_GROUP, F.col("of_lang")).otherwise(F.col("of_all"))
 
     def limit(name: str, least: float) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(F.col(f"chosen.{name}"), F.lit(q)) for q in (0.5, 0.75))
-        return (middle + F.greatest(F.lit(least), SPREADS * (upper - middle))).alias(f"max_{name}")
-
-    return wide.select("lang", "source", chosen.alias("chosen")).select("lang", "source", *[limit(m, x) for m, x in MEASURES.items()])
+        blended = None
+        for group in ("of_all.", "of_lang.", ""):
+            middle, upper = (F.kll_sketch_get_quantile_double(F.col(group + name), F.lit(q)) for q in (0.5, 0.75))
+            own, weight = middle + F.greatest(F.lit(least), SPREADS * (upper - middle)), F.col(group + "n") / (F.col(group + "n") + TRUSTED)
+            blended = own if blended is None else weight * own + (1 - weight) * blended
+        return blended.alias(f"max_{name}")
+
+    return wide.select("lang", "source", *[limit(m, x) for m, x in MEASURES.items()])
 
 
 def judge(docs: DataFrame) -> DataFrame:
