@@ -1,11 +1,9 @@
 """Landing raw order exports as a typed Parquet orders dataset.
 
-The landed lines are parsed once (see ``formatbench.sources.exports``); the
-accepted records become the orders dataset, with their source file and line,
-and the rejected lines go to a quarantine dataset with a reason. Both targets
-are replaced. The parsed lines are persisted on local disk between the two writes so the
-input is read and parsed once; a lost executor's blocks are recomputed from
-the same deterministic parse.
+The landed lines are parsed (see ``formatbench.sources.exports``); the accepted
+records become the orders dataset, with their source file and line, and the
+rejected lines go to a quarantine dataset with a reason. Both targets are replaced.
+Each write reads and parses the lines itself, so nothing is kept between them.
 """
 
 from __future__ import annotations
