@@ -1,7 +1,6 @@
 """The text operators on small made-up documents, compared with plain Python that tries everything."""
 
 import collections
-import hashlib
 import math
 import os
 import random
