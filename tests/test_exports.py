@@ -3,7 +3,6 @@
 import csv
 import io
 import json
-import math
 import re
 
 import pytest
