@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from formatbench.operators import aggregate, arrivals, bench, compaction, conform, customers, line_items, storage, trends, validate
 from formatbench.plans import compare, copies, export, landing, layout, orders_dataset, report, roundtrip
 from formatbench.schema import ORDER_SCHEMA
-from formatbench.sources import exports, formats, synthetic
+from formatbench.sources import exports, formats, resembling, synthetic
 from formatbench.sources.tables import load_table, sales
 from formatbench.streaming import landing as stream_landing
 from formatbench.streaming import sessions as stream_sessions
@@ -394,6 +394,11 @@ def generate_orders(spark: SparkSession, folder: str, n: int | None = None) -> D
     return synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
 
 
+def generate_orders_like_feed(spark: SparkSession, folder: str, n: int = synthetic.QUICK_RECORDS, seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    """``n`` synthetic orders with the frequencies and skew of the order feed, but none of its personal data."""
+    return resembling.generate_like(aggregate.dedupe_orders(conform.conform_schema(_orders(spark, folder))), n, seed)
+
+
 def generate_and_export(
     spark: SparkSession, folder: str, n: int | None = None, format_names: list[str] | None = None
 ) -> DataFrame:
@@ -408,7 +413,7 @@ def _preset(spark: SparkSession, folder: str, n: int, test_type: str) -> DataFra
     generated = synthetic.generate_orders(spark, n, vocabulary=_vocabulary(spark, folder))
     generated = compare.stage(generated, f"{root}/staged")
     metrics = compare.compare_formats(generated, root, results_path=f"{root}/performance_results")
-    report.write_report(metrics, n, test_type, f"{root}/performance_report_{test_type}")
+    report.write_report(metrics, generated, test_type, f"{root}/performance_report_{test_type}")
     return metrics
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formatbench.operators import ranking
+from formatbench.operators.aggregate import profile_dataset
 from formatbench.operators.bench import METRICS, clean_results, format_rank_column
 
 
@@ -51,9 +52,14 @@ def run_reports(results: DataFrame) -> DataFrame:
     return render_reports(clean_results(results), ["run_id", "test_type", "record_count", "host"], title).drop("host")
 
 
-def write_report(metrics: DataFrame, records: int, test_type: str, path: str) -> str:
-    """Render one comparison's metrics as a Markdown report and save it as text under ``path``."""
+def write_report(metrics: DataFrame, dataset: DataFrame, test_type: str, path: str) -> str:
+    """Render the metrics of comparing formats on ``dataset`` as a Markdown report and save it as text under ``path``.
+
+    The title tells how many rows and columns the dataset has, and how many MiB of
+    values, whatever the format.
+    """
     measured = metrics.where(F.col("status") == "ok").withColumn("run", F.lit(0))
-    title = F.lit(f"# {test_type} test of {records} orders")
+    size = profile_dataset(dataset).agg(F.max("row_count").alias("rows"), F.max("column_count").alias("columns"), F.sum("logical_bytes").alias("bytes")).first()
+    title = F.lit(f"# {test_type} test of {size.rows} orders\n\n{size.columns} columns, {(size.bytes or 0) / 2**20:.1f} MiB of values")
     render_reports(measured, ["run"], title).select("report").coalesce(1).write.mode("overwrite").text(path)
     return path

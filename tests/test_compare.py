@@ -94,9 +94,9 @@ def test_round_trip_of_a_broken_record_fails_avro_only(spark, scratch):
 def test_report_lists_winners_and_factors(spark, scratch):
     orders = _orders(spark, 300)
     metrics = compare.compare_formats(orders, f"{scratch}/data")
-    path = report.write_report(metrics, 300, "quick", f"{scratch}/report")
+    path = report.write_report(metrics, orders, "quick", f"{scratch}/report")
     text = "".join(open(os.path.join(path, n), encoding="utf-8").read() for n in os.listdir(path) if n.startswith("part-"))
-    assert text.startswith("# quick test of 300 orders")
+    assert text.startswith("# quick test of 300 orders\n\n23 columns, 0.1 MiB of values\n")
     assert text.count("| storage_mb |") == 4 and "is the most compact." in text
 
 
