@@ -5,7 +5,10 @@ such string at least one 32-byte piece, the one with the least hash, is an
 anchor, and equal strings have equal anchors. So only the suffixes that start at
 anchors found more than once have to be sorted, with the bytes before them.
 
-Anchors are dealt out by their hash. Within a task their suffixes are sorted in
+Anchors are dealt out by their hash. Before that, each batch of documents sends on
+only one of its anchors with equal hashes or equal bytes around them, since the
+others are known to be repeated. So a passage that very many documents share
+costs each batch a few rows. Within a task their suffixes are sorted in
 two phases: by a few leading bytes for all at once, and then, where long common
 beginnings remain, by blind tries, which look only at the bytes where suffixes
 part. Sorted suffixes with their common lengths tell which strings are equal.
@@ -17,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,26 +158,51 @@ def repeated_spans(docs: DataFrame, path: str) -> DataFrame:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                at, pieces = anchors(np.frombuffer(text.as_py().encode(), np.uint8))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc_id.as_py(), np.int64)), pa.array(at.astype(np.int32)), pa.array(pieces.view(np.int64))], ["doc_id", "at", "piece"])
-
-    same = Window.partitionBy("piece").orderBy("doc_id")
-    found = docs.mapInArrow(locate, "doc_id long, at int, piece long")
-    again = found.withColumn("again", F.lag("at").over(same).isNotNull() | F.lead("at").over(same).isNotNull()).where("again")
+            found = [anchors(np.frombuffer(text.as_py().encode(), np.uint8)) for text in batch.column(1)]
+            if not found:
+                continue
+            doc_id = np.repeat(batch.column(0).to_numpy(), [len(at) for at, _ in found])
+            at, piece = (np.concatenate(column) for column in zip(*found))
+            _, first, group, count = np.unique(piece, return_index=True, return_inverse=True, return_counts=True)
+            known = count[group] > 1
+            other = first[group] != np.arange(len(piece))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (doc_id, at.astype(np.int32), piece.view(np.int64), known, other))), ["doc_id", "at", "piece", "known", "other"])
+
+    found = docs.mapInArrow(locate, "doc_id long, at int, piece long, known boolean, other boolean")
+    # Anchors that repeat another of their batch don't have to meet those of other batches.
+    same = Window.partitionBy("other", F.when(F.col("other"), F.xxhash64("doc_id", "at")).otherwise(F.col("piece"))).orderBy("doc_id")
+    again = found.withColumn("again", F.col("known") | F.lag("at").over(same).isNotNull() | F.lead("at").over(same).isNotNull()).where("again")
     again.groupBy("doc_id").agg(F.collect_list(F.struct("at", "piece")).alias("anchors")).write.parquet(f"{path}/anchors")
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def first_of_equals(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            piece, doc_id, at, right, contexts = map(np.concatenate, zip(*parts))
+            order = np.lexsort((at, doc_id))
+            piece, doc_id, at, right, contexts = (column[order] for column in (piece, doc_id, at, right, contexts))
+            whole = np.column_stack([contexts, np.minimum(at, LEFT).astype(np.uint8), right.astype(np.uint8)])
+            _, first = np.unique(whole.view(f"V{whole.shape[1]}").ravel(), return_index=True)
+            repeated = np.ones(len(at), bool)
+            repeated[first] = False
+            # Rows that need no comparison are dealt out by document.
+            piece = np.where(repeated, mix(doc_id.view(np.uint64)).view(np.int64), piece)
+            offsets = np.concatenate([[0], np.cumsum(np.where(repeated, 0, LEFT + LENGTH))]).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(contexts[~repeated]))])
+            return pa.RecordBatch.from_arrays([*map(pa.array, (piece, doc_id, at, right)), packed], ["piece", "doc_id", "at", "right", "context"])
+
+        parts, held = [], 0
         for batch in batches:
             for doc_id, text, found_ in zip(*batch.columns):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 at, piece = (found_.values.field(k).to_numpy() for k in range(2))
                 padded = np.concatenate([np.zeros(LEFT, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 contexts = np.lib.stride_tricks.sliding_window_view(padded, LEFT + LENGTH)[at]
-                offsets = np.arange(len(at) + 1, dtype=np.int32) * (LEFT + LENGTH)
-                packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(contexts))])
-                right = np.minimum(len(data) - at, LENGTH).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(np.full(len(at), doc_id.as_py(), np.int64)), pa.array(at), pa.array(right), packed], ["piece", "doc_id", "at", "right", "context"])
+                parts.append((piece, np.full(len(at), doc_id.as_py(), np.int64), at, np.minimum(len(data) - at, LENGTH).astype(np.int32), contexts))
+                held += len(at)
+                if held >= CHUNK:
+                    yield first_of_equals(parts)
+                    parts, held = [], 0
+        if parts:
+            yield first_of_equals(parts)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(part: pa.Table) -> pa.RecordBatch:
@@ -183,8 +212,20 @@ def repeated_spans(docs: DataFrame, path: str) -> DataFrame:
             rows, before, after = repeats(contexts, np.minimum(at, LEFT), right)
             return pa.RecordBatch.from_arrays([pa.array(doc_id[rows]), pa.array(at[rows] - before), pa.array(at[rows] + after)], ["doc_id", "start", "end"])
 
+        def whole_spans(part: pa.RecordBatch) -> pa.RecordBatch:
+            """The text around anchors whose surroundings all stand earlier."""
+            doc_id, at, right = (part.column(name).to_numpy() for name in ("doc_id", "at", "right"))
+            before, least = np.minimum(at, LEFT), LENGTH - right
+            long = before >= least
+            return pa.RecordBatch.from_arrays([pa.array(column[long]) for column in (doc_id, (at - before).astype(np.int64), (at + LENGTH - least).astype(np.int64))], ["doc_id", "start", "end"])
+
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            repeated = pc.equal(pc.binary_length(batch.column("context")), 0)
+            yield whole_spans(batch.filter(repeated))
+            batch = batch.filter(pc.invert(repeated))
+            if not len(batch):
+                continue
             held.append(batch)
             if sum(map(len, held)) >= CHUNK:
                 table = pa.Table.from_batches(held)

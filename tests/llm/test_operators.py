@@ -97,6 +97,24 @@ def test_repeated_passages_match_all_strings(docs, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_all_texts_is_cut_from_all_but_the_first(spark):
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh ", k=400))
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=rng.randint(0, 90)))
+    texts = [noise() + passage + noise() for _ in range(300)] + ["ab" * 500, "ab" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").orderBy(F.rand(1)).repartition(4)
+    found = by_id(repeated_passages.remove_repeats(docs))
+    assert found[0].n_removed == 0 and all(found[k].n_removed >= 400 for k in range(1, 300))
+    seen = set()
+    for k, text in enumerate(texts):
+        gone = set()
+        for i in range(len(text) - 99):
+            if text[i : i + 100] in seen:
+                gone.update(range(i, i + 100))
+            seen.add(text[i : i + 100])
+        assert bytes(found[k].kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone), k
+
+
 def test_suffixes_are_sorted_with_their_common_lengths():
     rng = np.random.default_rng(1)
     rows = rng.integers(0, 2, (400, 100), np.uint8)
