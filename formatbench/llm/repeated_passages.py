@@ -9,7 +9,7 @@ Anchors are dealt out by their hash. Before that, each batch of documents sends
 only one of its anchors with equal hashes or equal bytes around them, since the
 others are known to be repeated. So a passage that very many documents share
 costs each batch a few rows. Within a task their suffixes are sorted in
-two phases: by a few leading bytes for all at once, and then, where long common
+two phases: by a few leading bytes with multikey quicksort, and then, where long common
 beginnings remain, by blind tries, which look only at the bytes where suffixes
 part. Sorted suffixes with their common lengths tell which strings are equal.
 """
@@ -98,10 +98,35 @@ def blind_order(strings: list[bytes]) -> tuple[list[int], list[int]]:
     return order, common
 
 
+def multikey_quicksort(characters: np.ndarray) -> np.ndarray:
+    """The order of the rows of ``characters``.
+
+    A group of rows is parted in three by one character, compared with a pivot's:
+    less, equal and greater. Rows equal to the pivot go on with the next character.
+    All groups are parted at once.
+    """
+    order = np.arange(len(characters))
+    starts, sizes, depths = np.array([0]), np.array([len(order)]), np.array([0])
+    while True:
+        left = (sizes > 1) & (depths < characters.shape[1])
+        starts, sizes, depths = starts[left], sizes[left], depths[left]
+        if not len(starts):
+            return order
+        first = np.cumsum(sizes) - sizes
+        rows = order[np.arange(sizes.sum()) + np.repeat(starts - first, sizes)]
+        own = characters[rows, np.repeat(depths, sizes)]
+        pivot = np.repeat(np.sort(own[first + np.array([[0], [1], [2]]) * (sizes - 1) // 2], axis=0)[1], sizes)
+        parts = [own < pivot, own == pivot, own > pivot]
+        counts = np.stack([np.add.reduceat(part, first, dtype=np.int64) for part in parts], axis=1)
+        begins = starts[:, None] + np.cumsum(counts, axis=1) - counts
+        for part, count, begin in zip(parts, counts.T, begins.T):
+            order[np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)] = rows[part]
+        starts, sizes, depths = begins.ravel(), counts.ravel(), (depths[:, None] + [0, 1, 0]).ravel()
+
+
 def sort_suffixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(order, common)`` of the rows of a byte matrix: sorted, with the length shared with the row before."""
-    leading = np.ascontiguousarray(suffixes[:, :SHALLOW]).view(">u8")
-    order = np.lexsort(leading.T[::-1])
+    order = multikey_quicksort(np.ascontiguousarray(suffixes[:, :SHALLOW]).view(">u8").astype(np.uint64))
     ranked = suffixes[order, :SHALLOW]
     differ = ranked[1:] != ranked[:-1]
     common = np.concatenate([[0], np.where(differ.any(axis=1), differ.argmax(axis=1), SHALLOW)])

@@ -126,6 +126,15 @@ def test_suffixes_are_sorted_with_their_common_lengths():
     assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(strings, strings[1:])]
 
 
+def test_multikey_quicksort_orders_rows_by_all_characters():
+    rng = np.random.default_rng(3)
+    for n, kinds in ((0, 2), (1, 2), (2, 1), (700, 1), (700, 2), (700, 2**60)):
+        rows = rng.integers(0, kinds, (n, 4)).astype(np.uint64) << np.uint64(3)
+        order = repeated_passages.multikey_quicksort(rows)
+        assert sorted(order.tolist()) == list(range(n))
+        assert rows[order].tolist() == sorted(rows.tolist())
+
+
 def test_benchmark_passages_match_all_windows(spark, docs, nothing):
     items = spark.createDataFrame([(1, PASSAGE), (2, "A, b"), (3, None), (4, "!?"), (5, PASSAGE[:60]), (None, "nowhere")], "item_id long, text string")
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
