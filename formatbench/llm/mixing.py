@@ -22,8 +22,11 @@ WEIGHTS = (3, 1, 2)
 BUDGET = 1.5
 MOST_COPIES = 2
 SEED = 17
-#: Times that a pattern's gap is narrowed by the largest document that still fits.
-FILLINGS = 4
+#: Draws and places are numbers from 0 to this.
+LAST = 2**62 - 1
+#: Most words of a document.
+LARGEST = 2**31 - 1
+RANGES = "array<struct<start: long, end: long>>"
 
 
 def word_count(text: Column) -> Column:
@@ -92,44 +95,80 @@ def route(patterns: dict[tuple, int], quotas: dict[str | None, float], most: int
             edges[e ^ 1][1] += sent
 
 
-def plan(sized: DataFrame, wanted: dict[tuple, int], sizes: dict[tuple, int]) -> DataFrame:
-    """How to take documents of each pattern: ``pattern, whole, cut, extra``.
+def largest_first(size: Column, draw: Column) -> Column:
+    """A number from 0 to ``LAST`` that puts the largest documents first, and those of one size in the order of their draws."""
+    return F.shiftleft(F.lit(LARGEST) - size, 31) + F.shiftright(draw, 31)
+
+
+def once_more(place: Column, draw: Column, cut: Column, more: Column) -> Column:
+    """Whether a document is below the cut or in a range of ``more``."""
+    return (draw < cut) | F.exists(more, lambda part: (place >= part["start"]) & (place < part["end"]))
 
-    A document is taken ``whole`` times, and once more if its ``draw`` is below
-    ``cut`` or in ``extra``. ``sized`` has ``pattern, size, draw``. Draws fall in
-    buckets whose sums locate the cut; only the bucket that holds it is sorted.
+
+def cut_off(rows: DataFrame, wanted: dict[tuple, int], bits: int) -> dict[tuple, tuple[int, int]]:
+    """``(end, taken)`` for each pattern of ``rows`` (``pattern, size, place``).
+
+    Documents at places before ``end`` have ``taken`` words, as many as fit in those
+    wanted. Sums of buckets, the places that differ only in their last ``bits``,
+    locate the end; only the bucket that holds it is sorted.
     """
-    spark = sized.sparkSession
-    part = [(list(p), wanted[p] // size if size else 0, wanted[p] % size if size else 0) for p, size in sizes.items()]
-    share = spark.createDataFrame(part, "pattern array<string>, whole long, rest long")
-    bucketed = sized.withColumn("bucket", F.shiftright("draw", 51))
+    spark = rows.sparkSession
+    limits = spark.createDataFrame([(list(p), n) for p, n in wanted.items()], "pattern array<string>, wanted long")
+    bucketed = rows.select("pattern", "size", "place", F.shiftright("place", bits).alias("bucket"))
     sums = bucketed.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
-    before = Window.partitionBy("pattern").orderBy("bucket")
-    running = sums.withColumn("end", F.sum("size").over(before)).join(F.broadcast(share), "pattern")
-    first = running.where(F.col("end") > F.col("rest")).groupBy("pattern", "whole", "rest").agg(F.min(F.struct("bucket", (F.col("end") - F.col("size")).alias("start"))).alias("at")).select("pattern", "whole", "rest", "at.*")
-    inside = bucketed.join(F.broadcast(first), ["pattern", "bucket"]).withColumn("end", F.col("start") + F.sum("size").over(Window.partitionBy("pattern").orderBy("draw")))
-    cuts = {
-        tuple(row.pattern): (row.cut, row.rest - row.taken)
-        for row in inside.groupBy("pattern", "rest").agg(F.min(F.when(F.col("end") > F.col("rest"), F.col("draw"))).alias("cut"), F.coalesce(F.max(F.when(F.col("end") <= F.col("rest"), F.col("end"))), F.max("start")).alias("taken")).collect()
-    }
-    extra: dict[tuple, list[int]] = {p: [] for p in sizes}
-    gaps = {p: gap for p, (_, gap) in cuts.items()}
-    for _ in range(FILLINGS):
-        open_ = [(list(p), cuts[p][0], gap, extra[p]) for p, gap in gaps.items() if gap > 0]
-        if not open_:
-            break
-        gap = spark.createDataFrame(open_, "pattern array<string>, cut long, gap long, extra array<long>")
-        fits = sized.join(F.broadcast(gap), "pattern").where("size > 0 and size <= gap and draw >= cut and not array_contains(extra, draw)")
-        for row in fits.groupBy("pattern").agg(F.max(F.struct("size", "draw")).alias("top")).collect():
-            extra[tuple(row.pattern)].append(row.top.draw)
-            gaps[tuple(row.pattern)] -= row.top["size"]
-    rows = [(p, whole, cuts.get(tuple(p), (0, 0))[0], extra[tuple(p)]) for p, whole, _ in part]
-    return spark.createDataFrame(rows, "pattern array<string>, whole long, cut long, extra array<long>")
+    running = sums.withColumn("end", F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket"))).join(F.broadcast(limits), "pattern")
+    over = F.when(F.col("end") > F.col("wanted"), F.struct("bucket", (F.col("end") - F.col("size")).alias("start")))
+    found = running.groupBy("pattern").agg(F.min(over).alias("at"), F.max("end").alias("total")).collect()
+    ends = {tuple(row.pattern): (LAST + 1, row.total) for row in found if not row["at"]}
+    split = [(row.pattern, row["at"].bucket, row["at"].start, wanted[tuple(row.pattern)]) for row in found if row["at"]]
+    if split:
+        holding = spark.createDataFrame(split, "pattern array<string>, bucket long, start long, wanted long")
+        inside = bucketed.join(F.broadcast(holding), ["pattern", "bucket"]).withColumn("end", F.col("start") + F.sum("size").over(Window.partitionBy("pattern").orderBy("place")))
+        fits = F.col("end") <= F.col("wanted")
+        last = inside.groupBy("pattern").agg(F.min(F.when(~fits, F.col("place"))).alias("end"), F.coalesce(F.max(F.when(fits, F.col("end"))), F.max("start")).alias("taken"))
+        ends |= {tuple(row.pattern): (row.end, row.taken) for row in last.collect()}
+    return ends
+
+
+def plan(sized: DataFrame, wanted: dict[tuple, int], sizes: dict[tuple, int]) -> DataFrame:
+    """How to take documents of each pattern: ``pattern, whole, cut, more``.
+
+    A document is taken ``whole`` times, and once more if its draw is below ``cut``
+    or its place with the largest first is in a range of ``more``. ``sized`` has
+    ``pattern, size, draw``. The cut stops at a document that no longer fits. What
+    is then missing goes to the largest documents that fit, until none does; each
+    turn at least halves it, unless ids are repeated. At last the smallest document
+    left out is taken too if that comes nearer to what is wanted.
+    """
+    spark = sized.sparkSession
+    rest = {p: wanted[p] % size for p, size in sizes.items() if size and wanted[p] % size}
+    cuts = cut_off(sized.withColumn("place", F.col("draw")), rest, 50) if rest else {}
+    more: dict[tuple, list[tuple[int, int]]] = {p: [] for p in sizes}
+    short: dict[tuple, int] = {}
+    missing = {p: (rest[p] - taken, 0) for p, (_, taken) in cuts.items() if p in rest}
+    while missing := {p: (gap, max(start, (LARGEST - gap) << 31)) for p, (gap, start) in missing.items() if gap}:
+        gaps = spark.createDataFrame([(list(p), cuts[p][0], start) for p, (_, start) in missing.items()], "pattern array<string>, cut long, start long")
+        others = sized.join(F.broadcast(gaps), "pattern").where("size > 0 and draw >= cut").withColumn("place", largest_first(F.col("size"), F.col("draw")))
+        ends = cut_off(others.where("place >= start"), {p: gap for p, (gap, _) in missing.items()}, 27)
+        short |= {p: gap for p, (gap, _) in missing.items() if p not in ends}
+        for p, (end, _) in ends.items():
+            more[p].append((missing[p][1], end))
+        missing = {p: (missing[p][0] - taken, end + 1) for p, (end, taken) in ends.items()}
+    if short:
+        taken = spark.createDataFrame([(list(p), cuts[p][0], more[p]) for p in short], "pattern array<string>, cut long, more " + RANGES)
+        place = largest_first(F.col("size"), F.col("draw"))
+        left = sized.join(F.broadcast(taken), "pattern").where((F.col("size") > 0) & ~once_more(place, F.col("draw"), F.col("cut"), F.col("more")))
+        together = left.groupBy("pattern", place.alias("place")).agg(F.sum("size").alias("size"))
+        for row in together.groupBy("pattern").agg(F.min(F.struct("size", "place")).alias("least")).collect():
+            if row.least["size"] < 2 * short[tuple(row.pattern)]:
+                more[tuple(row.pattern)].append((row.least.place, row.least.place + 1))
+    rows = [(list(p), wanted[p] // size if size else 0, cuts.get(p, (0, 0))[0], more[p]) for p, size in sizes.items()]
+    return spark.createDataFrame(rows, "pattern array<string>, whole long, cut long, more " + RANGES)
 
 
 def draw(doc_id: Column) -> Column:
-    """A seeded number from 0 to 2^63 - 1 for each id; equal ids are taken alike."""
-    return F.xxhash64(F.lit(SEED), doc_id).bitwiseAND(F.lit(2**63 - 1))
+    """A seeded number from 0 to ``LAST`` for each id; equal ids are taken alike."""
+    return F.xxhash64(F.lit(SEED), doc_id).bitwiseAND(F.lit(LAST))
 
 
 def mix(docs: DataFrame, members: Column, size: Column) -> tuple[DataFrame, DataFrame]:
@@ -154,8 +193,8 @@ def mix(docs: DataFrame, members: Column, size: Column) -> tuple[DataFrame, Data
     goals = targets(sizes)
     taken = plan(sized, route(patterns, goals), patterns)
     taken = taken.select(*[F.col(name).alias(f"__{name}") for name in taken.columns])
-    more = (F.col("__draw") < F.col("__cut")) | F.array_contains("__extra", F.col("__draw"))
-    copies = F.col("__whole") + F.coalesce(more, F.lit(False)).cast("long")
+    place = largest_first(F.col("__size"), F.col("__draw"))
+    copies = F.col("__whole") + once_more(place, F.col("__draw"), F.col("__cut"), F.col("__more")).cast("long")
     documents = drawn.join(F.broadcast(taken), "__pattern").withColumn("__copies", copies)
     sources = spark.createDataFrame([(s, n, float(goals[s])) for s, n in sizes.items()], "source string, source_size long, target double")
     return documents.select(*docs.columns, "__size", "__copies"), sources

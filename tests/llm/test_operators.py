@@ -232,6 +232,23 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mixing.take_mixed(nothing).count() == 0
 
 
+def test_no_document_left_out_brings_a_mix_nearer(spark):
+    rng = random.Random(4)
+    rows = [(k, rng.choice("abcd"), rng.choice([0, 1, 3, 7, 20, 50, 400, 9000])) for k in range(800)]
+    rows += [(1000 + k // 3, "d", 30) for k in range(30)]  # repeated ids
+    mixed, sources = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, n long"), F.array("source"), F.col("n"))
+    mixed = mixed.collect()
+    for source in sources.collect():
+        own = [row for row in mixed if row.source == source.source]
+        gap = round(source.target) - sum(row.n * row["__copies"] for row in own)
+        least = min(row["__copies"] for row in own if row.n)
+        together = collections.Counter()
+        for row in own:
+            if row["__copies"] == least and row.n:
+                together[row.doc_id] += row.n
+        assert 2 * abs(gap) <= min(together.values()), (source, gap)
+
+
 def test_flow_serves_overlapping_sources():
     # The shared words must go to b, which has few of its own.
     assert mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}) == {("a",): 10, ("a", "b"): 10}
