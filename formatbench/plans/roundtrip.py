@@ -1,10 +1,10 @@
 """Round trips: write a table in a format, read it back, count what changed.
 
 The comparison is a multiset difference in one pass: the input rows tagged +1
-and the read-back rows tagged -1 are grouped by every column and their tags
-summed (map-side first, so repeated rows collapse before the shuffle). A
+and the read-back rows tagged -1 are grouped by a 128-bit digest of all columns
+and their tags summed (map-side first), so that long rows needn't be shuffled. A
 positive sum is input rows that did not come back (``missing``), a negative
-sum rows that came back but were not written (``extra``). Grouping treats null
+sum rows that came back but were not written (``extra``). The digest treats null
 as equal to null and NaN as equal to NaN, and timestamps compare to the
 microsecond.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,24 +35,33 @@ ROUNDTRIP_SCHEMA = T.StructType(
 )
 
 
-def multiset_difference(expected: DataFrame, actual: DataFrame) -> tuple[int, int, int, int]:
-    """(rows in ``expected``, rows in ``actual``, expected-minus-actual, actual-minus-expected)."""
-    columns = expected.columns
-    tagged = expected.select(*columns, F.lit(1).alias("_side")).unionByName(
-        actual.select(*columns, F.lit(-1).alias("_side"))
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row. Nulls leave a hash as it is, so where they stand is hashed as well."""
+    values = [F.col(f"`{c}`") for c in columns]
+    nulls = F.concat(F.lit(""), *[F.when(value.isNull(), "1").otherwise("0") for value in values])
+    return [F.xxhash64(F.lit(seed), nulls, *values).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
+def row_balance(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """For every distinct row its digest, how often it is in either table, and in ``expected`` more than in ``actual``."""
+    digest = row_digest(expected.columns)
+    tagged = expected.select(*digest, F.lit(1).alias("_side")).unionByName(
+        actual.select(*digest, F.lit(-1).alias("_side"))
     )
-    per_row = tagged.groupBy(*columns).agg(
-        F.sum("_side").alias("_net"),
-        F.count(F.when(F.col("_side") == 1, F.lit(1))).alias("_in"),
-        F.count(F.when(F.col("_side") == -1, F.lit(1))).alias("_out"),
+    return tagged.groupBy("_digest1", "_digest2").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_side").alias("_net")
     )
-    totals = per_row.agg(
-        F.coalesce(F.sum("_in"), F.lit(0)).alias("rows_in"),
-        F.coalesce(F.sum("_out"), F.lit(0)).alias("rows_out"),
+
+
+def multiset_difference(expected: DataFrame, actual: DataFrame) -> tuple[int, int, int, int]:
+    """(rows in ``expected``, rows in ``actual``, expected-minus-actual, actual-minus-expected)."""
+    totals = row_balance(expected, actual).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("_net") > 0, F.col("_net"))), F.lit(0)).alias("missing"),
         F.coalesce(F.sum(F.when(F.col("_net") < 0, -F.col("_net"))), F.lit(0)).alias("extra"),
     ).first()
-    return int(totals.rows_in), int(totals.rows_out), int(totals.missing), int(totals.extra)
+    more = totals.missing - totals.extra
+    return (totals.rows + more) // 2, (totals.rows - more) // 2, totals.missing, totals.extra
 
 
 def roundtrip(

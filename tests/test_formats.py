@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formatbench.plans.roundtrip import multiset_difference
+from formatbench.plans.roundtrip import multiset_difference, row_balance
 from formatbench.sources import formats
 
 # Text that trips up delimited formats; all of it is made up for the test.
@@ -64,6 +64,15 @@ def test_csv_round_trip_loses_only_empty_strings(spark, awkward, scratch):
     assert multiset_difference(awkward, back)[2:] == (1, 1)
 
 
+def test_differences_are_found_without_shuffling_the_rows(spark):
+    schema = "a string, b string, c double"
+    one = spark.createDataFrame([("x", None, 0.0), ("x", None, 0.0), (None, "y", float("nan")), (None, None, None)], schema)
+    other = spark.createDataFrame([(None, "x", 0.0), ("x", None, -0.0), (None, "y", float("nan")), ("", None, None)], schema)
+    assert multiset_difference(one, other) == (4, 4, 2, 2)
+    assert multiset_difference(one, other.limit(0)) == (4, 0, 4, 0)
+    assert [kind for _, kind in row_balance(one, other).dtypes] == ["bigint"] * 4
+
+
 def test_csv_files_have_headers_and_doubled_quotes(awkward, scratch):
     path = f"{scratch}/csv-text"
     formats.write_csv(awkward.coalesce(1), path)
