@@ -36,3 +36,17 @@ class Powers:
 
 
 powers = Powers()
+
+
+def mix_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each two 64-bit numbers, the same as Spark's ``xxhash64`` of two longs."""
+    one, two, three, four, five = (np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    rotate = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
+    state = np.full(1, 42, np.uint64)
+    for value in (first, second):
+        state = (state + five + np.uint64(8)) ^ (rotate(value * two, 31) * one)
+        state = rotate(state, 27) * one + four
+        state = (state ^ (state >> np.uint64(33))) * two
+        state = (state ^ (state >> np.uint64(29))) * three
+        state = state ^ (state >> np.uint64(32))
+    return state

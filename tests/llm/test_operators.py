@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from formatbench.llm import (
     decontamination,
+    hashing,
     mixing,
     near_duplicates,
     quality_classifier,
@@ -312,6 +313,19 @@ def test_tree_keeps_its_contexts_in_a_larger_corpus(spark):
     assert found.score > found.base_score + 4
 
 
+def test_tree_is_shuffled_to_few_words_of_a_text(spark, docs, monkeypatch):
+    pairs = np.array([[1, 2], [-5, 7], [2**62, -(2**63)]], np.int64)
+    expected = spark.createDataFrame(pairs.tolist(), "a long, b long").select(F.xxhash64("a", "b")).collect()
+    assert hashing.mix_pairs(*pairs.view(np.uint64).T).view(np.int64).tolist() == [row[0] for row in expected]
+    texts = docs.select(F.col("doc_id").alias("row"), "text")
+    known = suffix_tree_lm.followed(texts, range(1, 2)).where("row = 3").select("context").distinct()
+    kept = suffix_tree_lm.followed(texts, range(1, 4), suffix_tree_lm.sketch(known))
+    assert {row.context for row in kept.select("context").distinct().collect()} == {row.context for row in known.collect()}
+    scores = {k: row.score for k, row in by_id(suffix_tree_lm.score_texts(docs, F.lit(True))).items()}
+    monkeypatch.setattr(suffix_tree_lm, "BROADCAST_ROWS", 9)
+    assert {k: row.score for k, row in by_id(suffix_tree_lm.score_texts(docs, F.lit(True))).items()} == pytest.approx(scores)
+
+
 def test_token_counts_match_a_unigram_model(docs, nothing):
     from tokenizers import Tokenizer, models
 
