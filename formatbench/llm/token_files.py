@@ -20,13 +20,16 @@ A file set is a Parquet dataset with one row a block:
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,12 +45,18 @@ FIRST_RULE = 1 << 20
 WORTH = 32
 #: A round replaces all pairs at least this fraction as frequent as the most frequent one.
 BREADTH = 8
-#: Encoded words that a Python worker remembers, about 200 bytes each.
-REMEMBERED = 600_000
+#: Encoded words after which a Python worker begins to forget those it met before, about 200 bytes each.
+REMEMBERED = 200_000
+#: Texts are encoded in slices of about so many bytes.
+SLICE = 1 << 22
 
 BLOCKS = "shard int, block int, first long, ids long, doc_ids array<long>, symbols array<int>, rules array<int>, lengths array<int>, sequence array<int>"
 
 
+#: More white space than one space between words, which may be one token. The class has all that Python takes for a space.
+SPACE_RUN = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
+
+
 def cuts(text: str) -> list[str]:
     """``text`` cut before single spaces, where a byte-level vocabulary always starts a new token."""
     if re.search(r"\s ", text):
@@ -61,38 +70,109 @@ ONE_SPACE = re.compile(r" \S(?:[^ ]*\S)?")
 #: Such cuts are encoded this many at a time, as one text.
 JOINED = 100
 
+_LETTERS, _MARKS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", r"!-/:;=>?@\[-`{}~"
+#: Such cuts of common characters only, and the pieces into which a byte-level tokenizer cuts them.
+PLAIN = re.compile(rf" [{_LETTERS}0-9{_MARKS}](?:[{_LETTERS}0-9{_MARKS}\t\n\r]*[{_LETTERS}0-9{_MARKS}])?")
+PIECES = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|[\t\n\r]+(?!\S)|[\t\n\r]+")
+
+
+def byte_signs() -> dict[int, str]:
+    """The characters by which a byte-level vocabulary writes bytes: printable ones as they are, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + k) for k, byte in enumerate(others)}
+
+
+SIGNS = byte_signs()
+
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering the ids of words it has met."""
+    """Encodes texts to little-endian 32-bit ids, remembering the ids of words it has met lately."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # a byte-level vocabulary's sign for a space
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith(SIGNS[ord(" ")])]] = True
+        cutter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        #: Whether the pieces of plain cuts are known without asking the tokenizer.
+        self.by_piece = (
+            isinstance(self.tokenizer.model, models.BPE)
+            and isinstance(cutter, pre_tokenizers.ByteLevel)
+            and cutter.use_regex
+            and not cutter.add_prefix_space
+            and self.tokenizer.normalizer is None
+            and not any(PLAIN.fullmatch(" " + token.content.strip()) for token in added)
+        )
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, parts: set[str]) -> None:
+    def remember(self, parts: list[str], ids: Iterable[list[int]]) -> None:
+        held, ends = array("I"), [0]
+        for one in ids:
+            held.extend(one)
+            ends.append(4 * len(held))
+        data = np.asarray(held, "<u4").tobytes()
+        self.known.update(zip(parts, map(data.__getitem__, map(slice, ends, ends[1:]))))
+
+    def learn_plain(self, parts: list[str]) -> None:
+        """Remember the ids of plain ``parts``, many of which share their pieces."""
+        pieces = [piece for piece in set(PIECES.findall("".join(parts))) if piece not in self.known]
+        signs = "\0".join(pieces).encode().decode("latin-1").translate(SIGNS).split(SIGNS[0])
+        tokenize = self.tokenizer.model.tokenize
+        self.remember(pieces, ([token.id for token in tokenize(piece)] for piece in signs[: len(pieces)]))
+        several = [part for part in parts if part not in self.known]
+        self.known.update([(part, b"".join(map(self.known.__getitem__, PIECES.findall(part)))) for part in several])
+
+    def learn(self, parts: list[str]) -> None:
         """Remember the ids of ``parts``."""
+        if self.by_piece:
+            self.learn_plain([part for part in parts if PLAIN.fullmatch(part)])
+            parts = [part for part in parts if part not in self.known]
         joined = [part for part in parts if ONE_SPACE.fullmatch(part)]
-        others = list(parts.difference(joined))
-        self.known.update(zip(others, (np.array(ids, "<u4").tobytes() for ids in self.ids(others))))
+        others = list(set(parts).difference(joined))
+        self.remember(others, self.ids(others))
+        if not joined:
+            return
         texts = ["".join(joined[k : k + JOINED]) for k in range(0, len(joined), JOINED)]
         ids = np.fromiter(chain.from_iterable(self.ids(texts)), "<u4")
         data, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
         self.known.update((part, data[start:end]) for part, start, end in zip(joined, starts, [*starts[1:], len(data)], strict=True))
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [cuts(text) for text in texts]
+    def look_up(self, parts: list[str]) -> list[bytes]:
+        """The ids of each of ``parts``. Words not met for long are forgotten."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        self.learn(set(chain.from_iterable(split)).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+            self.known, self.older = {}, self.known
+        new = set(parts).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((part, self.older[part]) for part in again)
+        self.learn(list(new.difference(again)))
+        return [self.known[part] for part in parts]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; equal words of all texts are looked up once."""
+        column = pa.array(texts, pa.string())
+        split = pc.split_pattern(column, " ")
+        words, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        spaced = pc.binary_join_element_wise("", words.dictionary, " ").to_numpy(zero_copy_only=False).tolist()
+        found = self.look_up(spaced + [text.partition(" ")[0] for text in texts])
+        which = words.indices.to_numpy().astype(np.int64)
+        which[starts[:-1]] = len(spaced) + np.arange(len(texts))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        held = sizes[which]
+        ends = np.cumsum(held)
+        source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends + held, held) + np.arange(held.sum())
+        data, cut = np.frombuffer(b"".join(found), "<u4")[source].tobytes(), [0, *(4 * ends[starts[1:] - 1]).tolist()]
+        encoded = [data[start:end] for start, end in zip(cut, cut[1:])]
+        for k in np.flatnonzero(pc.match_substring_regex(column, SPACE_RUN).to_numpy(zero_copy_only=False)).tolist():
+            encoded[k] = b"".join(self.look_up(cuts(texts[k])))
+        return encoded
 
 
 @cache
@@ -182,8 +262,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
             )
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            rows = max(1, batch.num_rows * SLICE // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 for doc_id, ids in zip(part.column(0).to_pylist(), encode([text or "" for text in part.column(1).to_pylist()])):
                     doc_ids.append(doc_id)
                     encoded.append(ids + end)

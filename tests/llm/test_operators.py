@@ -364,6 +364,17 @@ def test_encoder_agrees_with_plain_encoding():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encoded.ids for encoded in plain]
 
 
+def test_encoder_takes_texts_of_one_word_and_all_plain_characters():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, rng = token_files.Encoder(path), random.Random(6)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(["", "word"])] == [encoder.tokenizer.encode(text).ids for text in ("", "word")]
+    plain = [chr(k) for k in range(0x250) if token_files.PLAIN.fullmatch(" " + chr(k))]
+    pieces = [*plain, *["'", "'s", "'ll", "'re", "n't", "\n", "\n\n", "\t", "the", "ing", "42", "...", " "] * 20]
+    texts = ["x " + "".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(20_000)] + [f"a b{x}c {x} {x}1" for x in plain]
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.by_piece and [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == [encoded.ids for encoded in expected]
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, nothing):
     rng = random.Random(3)
     good = lambda: " ".join("".join(rng.choices("aeiorst", k=5)) for _ in range(80))
