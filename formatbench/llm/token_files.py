@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -45,8 +45,10 @@ FIRST_RULE = 1 << 20
 WORTH = 32
 #: A round replaces all pairs at least this fraction as frequent as the most frequent one.
 BREADTH = 8
-#: Encoded words after which a Python worker begins to forget those it met before, about 200 bytes each.
-REMEMBERED = 200_000
+#: Pairs are counted by hashes of so many bits first; the counts fit a processor's cache.
+HASH_BITS = 17
+#: A Python worker that remembers more words, or more pieces of words, forgets all but half as many; each takes about 40 bytes.
+REMEMBERED = 400_000
 #: Texts are encoded in slices of about so many bytes.
 SLICE = 1 << 22
 
@@ -71,9 +73,9 @@ ONE_SPACE = re.compile(r" \S(?:[^ ]*\S)?")
 JOINED = 100
 
 _LETTERS, _MARKS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", r"!-/:;=>?@\[-`{}~"
-#: Such cuts of common characters only, and the pieces into which a byte-level tokenizer cuts them.
+#: Such cuts of common characters only, and the pieces into which a byte-level tokenizer cuts them unless they hold a run of white space.
 PLAIN = re.compile(rf" [{_LETTERS}0-9{_MARKS}](?:[{_LETTERS}0-9{_MARKS}\t\n\r]*[{_LETTERS}0-9{_MARKS}])?")
-PIECES = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|[\t\n\r]+(?!\S)|[\t\n\r]+")
+PIECES = rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|[\t\n\r]"
 
 
 def byte_signs() -> dict[int, str]:
@@ -86,8 +88,53 @@ def byte_signs() -> dict[int, str]:
 SIGNS = byte_signs()
 
 
+def binaries(data: pa.Buffer, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """``data`` cut at ``ends``, of which the first is where it begins."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), data])
+
+
+def packed_ids(ids: Iterable[list[int]]) -> pa.LargeBinaryArray:
+    held, ends = array("I"), [0]
+    for one in ids:
+        held.extend(one)
+        ends.append(4 * len(held))
+    return binaries(pa.py_buffer(np.asarray(held, "<u4").tobytes()), np.array(ends))
+
+
+def put_together(ids: pa.LargeBinaryArray, which: pa.Array, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The ``ids`` of the parts ``which``, joined from each of ``bounds`` to the next."""
+    taken = ids.take(which)
+    ends = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset :] if len(taken) else np.zeros(1, np.int64)
+    return binaries(taken.buffers()[2] or pa.py_buffer(b""), ends[bounds])
+
+
+class Memory:
+    """The ids of parts of texts, of which those not met for long are forgotten."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeBinaryArray]):
+        self.encode = encode
+        self.parts, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        self.met, self.calls = np.zeros(0, np.int64), 0
+
+    def __call__(self, parts: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each of ``parts``, which differ from each other."""
+        at = pc.index_in(parts, value_set=self.parts)
+        unknown = at.is_null()
+        new, place = parts.filter(unknown), at.fill_null(0).to_numpy().astype(np.int64)
+        place[unknown.to_numpy(zero_copy_only=False)] = len(self.parts) + np.arange(len(new))
+        self.calls += 1
+        self.parts, self.ids = pa.concat_arrays([self.parts, new]), pa.concat_arrays([self.ids, self.encode(new)])
+        self.met = np.append(self.met, np.zeros(len(new), np.int64))
+        self.met[place] = self.calls
+        found = self.ids.take(pa.array(place))
+        if len(self.parts) > REMEMBERED:
+            lately = np.sort(np.argsort(-self.met, kind="stable")[: REMEMBERED // 2])
+            self.parts, self.ids, self.met = self.parts.take(pa.array(lately)), self.ids.take(pa.array(lately)), self.met[lately]
+        return found
+
+
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering the ids of words it has met lately."""
+    """Encodes texts to little-endian 32-bit ids, remembering the ids of words and pieces of words that it has met lately."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
@@ -107,71 +154,56 @@ class Encoder:
             and self.tokenizer.normalizer is None
             and not any(PLAIN.fullmatch(" " + token.content.strip()) for token in added)
         )
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words, self.pieces = Memory(self.encode_words), Memory(self.encode_pieces)
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def remember(self, parts: list[str], ids: Iterable[list[int]]) -> None:
-        held, ends = array("I"), [0]
-        for one in ids:
-            held.extend(one)
-            ends.append(4 * len(held))
-        data = np.asarray(held, "<u4").tobytes()
-        self.known.update(zip(parts, map(data.__getitem__, map(slice, ends, ends[1:]))))
-
-    def learn_plain(self, parts: list[str]) -> None:
-        """Remember the ids of plain ``parts``, many of which share their pieces."""
-        pieces = [piece for piece in set(PIECES.findall("".join(parts))) if piece not in self.known]
-        signs = "\0".join(pieces).encode().decode("latin-1").translate(SIGNS).split(SIGNS[0])
+    def encode_pieces(self, pieces: pa.Array) -> pa.LargeBinaryArray:
+        signs = "\0".join(pieces.to_pylist()).encode().decode("latin-1").translate(SIGNS).split(SIGNS[0])
         tokenize = self.tokenizer.model.tokenize
-        self.remember(pieces, ([token.id for token in tokenize(piece)] for piece in signs[: len(pieces)]))
-        several = [part for part in parts if part not in self.known]
-        self.known.update([(part, b"".join(map(self.known.__getitem__, PIECES.findall(part)))) for part in several])
-
-    def learn(self, parts: list[str]) -> None:
-        """Remember the ids of ``parts``."""
-        if self.by_piece:
-            self.learn_plain([part for part in parts if PLAIN.fullmatch(part)])
-            parts = [part for part in parts if part not in self.known]
-        joined = [part for part in parts if ONE_SPACE.fullmatch(part)]
-        others = list(set(parts).difference(joined))
-        self.remember(others, self.ids(others))
-        if not joined:
-            return
-        texts = ["".join(joined[k : k + JOINED]) for k in range(0, len(joined), JOINED)]
+        return packed_ids([token.id for token in tokenize(piece)] for piece in signs[: len(pieces)])
+
+    def encode_plain(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of plain ``words``, many of which share their pieces."""
+        cut = pc.split_pattern(pc.replace_substring_regex(words, PIECES, r"\0" + "\0"), "\0")
+        pieces = cut.flatten().dictionary_encode()
+        return put_together(self.pieces(pieces.dictionary), pieces.indices, cut.offsets.to_numpy())
+
+    def encode_others(self, words: list[str]) -> pa.LargeBinaryArray:
+        joined = [bool(ONE_SPACE.fullmatch(word)) for word in words]
+        together, alone = [word for word, one in zip(words, joined) if one], [word for word, one in zip(words, joined) if not one]
+        texts = ["".join(together[k : k + JOINED]) for k in range(0, len(together), JOINED)]
         ids = np.fromiter(chain.from_iterable(self.ids(texts)), "<u4")
-        data, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
-        self.known.update((part, data[start:end]) for part, start, end in zip(joined, starts, [*starts[1:], len(data)], strict=True))
-
-    def look_up(self, parts: list[str]) -> list[bytes]:
-        """The ids of each of ``parts``. Words not met for long are forgotten."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        new = set(parts).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((part, self.older[part]) for part in again)
-        self.learn(list(new.difference(again)))
-        return [self.known[part] for part in parts]
+        found = pa.concat_arrays([binaries(pa.py_buffer(ids.tobytes()), 4 * np.append(np.flatnonzero(self.spaced[ids]), len(ids))), packed_ids(self.ids(alone))])
+        return found.take(pa.array(np.argsort(np.argsort(~np.array(joined, bool), kind="stable"))))
+
+    def encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of ``words``, each with the space before it."""
+        if not self.by_piece:
+            return self.encode_others(words.to_pylist())
+        plain = pc.and_not(pc.match_substring_regex(words, f"^(?:{PLAIN.pattern})$"), pc.match_substring_regex(words, r"[\t\n\r]{2}"))
+        found = pa.concat_arrays([self.encode_plain(words.filter(plain)), self.encode_others(words.filter(pc.invert(plain)).to_pylist())])
+        return found.take(pa.array(np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; equal words of all texts are looked up once."""
         column = pa.array(texts, pa.string())
-        split = pc.split_pattern(column, " ")
+        uneven = pc.match_substring_regex(column, SPACE_RUN)
+        split = pc.split_pattern(pc.if_else(uneven, "", column), " ")
         words, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        spaced = pc.binary_join_element_wise("", words.dictionary, " ").to_numpy(zero_copy_only=False).tolist()
-        found = self.look_up(spaced + [text.partition(" ")[0] for text in texts])
+        first = split.flatten().take(pa.array(starts[:-1])).dictionary_encode()
         which = words.indices.to_numpy().astype(np.int64)
-        which[starts[:-1]] = len(spaced) + np.arange(len(texts))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        held = sizes[which]
-        ends = np.cumsum(held)
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends + held, held) + np.arange(held.sum())
-        data, cut = np.frombuffer(b"".join(found), "<u4")[source].tobytes(), [0, *(4 * ends[starts[1:] - 1]).tolist()]
-        encoded = [data[start:end] for start, end in zip(cut, cut[1:])]
-        for k in np.flatnonzero(pc.match_substring_regex(column, SPACE_RUN).to_numpy(zero_copy_only=False)).tolist():
-            encoded[k] = b"".join(self.look_up(cuts(texts[k])))
+        which[starts[:-1]] = len(words.dictionary) + first.indices.to_numpy()
+        parts = pa.concat_arrays([pc.binary_join_element_wise("", words.dictionary, " "), first.dictionary])
+        encoded = put_together(self.words(parts), pa.array(which), starts).to_pylist()
+        if at := np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist():
+            cut = [cuts(texts[k]) for k in at]
+            parts = pa.array(list(chain.from_iterable(cut)), pa.string()).dictionary_encode()
+            found = put_together(self.words(parts.dictionary), parts.indices, np.cumsum([0, *map(len, cut)]))
+            for k, ids in zip(at, found.to_pylist()):
+                encoded[k] = ids
+        pa.default_memory_pool().release_unused()  # else each worker keeps the most that it ever took
         return encoded
 
 
@@ -187,10 +219,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     while True:
         pairs = sequence[:-1] << 32 | sequence[1:]
         # Only pairs whose hash is frequent enough can be so themselves; this spares sorting the rest.
-        hashed = (pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(44)).view(np.int64)
-        hashed[ends[:-1]] = 1 << 20  # no pair: the second symbol starts another document
-        held = np.bincount(hashed, minlength=(1 << 20) + 1)
-        held[1 << 20] = 0
+        hashed = (pairs.view(np.uint64) * np.uint64(BASE) >> np.uint64(64 - HASH_BITS)).view(np.int64)
+        hashed[ends[:-1]] = 1 << HASH_BITS  # no pair: the second symbol starts another document
+        held = np.bincount(hashed, minlength=(1 << HASH_BITS) + 1)
+        held[1 << HASH_BITS] = 0
         if held.max() < WORTH:
             break
         top = np.unique(pairs[hashed == held.argmax()], return_counts=True)[1].max()
@@ -298,6 +330,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 texts = pa.array([data[4 * (end - size) : 4 * end] for end, size in zip(ends.tolist(), held.tolist())], pa.binary())
                 starts = batch.column("start")[k].as_py() + ends - held
                 yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[k].values, pa.array(starts), pa.array(held), texts], ["doc_id", "start", "n_tokens", "ids"])
+            pa.default_memory_pool().release_unused()
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

@@ -375,6 +375,18 @@ def test_encoder_takes_texts_of_one_word_and_all_plain_characters():
     assert encoder.by_piece and [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == [encoded.ids for encoded in expected]
 
 
+def test_encoder_forgets_words_and_takes_little_memory_for_them(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(token_files, "REMEMBERED", 1000)
+    encoder, rng = token_files.Encoder(path), random.Random(7)
+    texts = [" ".join("".join(rng.choices("aeionrst\n,\u65e5", k=rng.randint(1, 5))) for _ in range(200)) for _ in range(60)]
+    for text in texts:
+        assert np.frombuffer(encoder([text, text])[1], "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        for memory in (encoder.words, encoder.pieces):
+            assert len(memory.parts) == len(memory.ids) <= 1000
+            assert memory.parts.nbytes + memory.ids.nbytes + memory.met.nbytes < 60_000
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, nothing):
     rng = random.Random(3)
     good = lambda: " ".join("".join(rng.choices("aeiorst", k=5)) for _ in range(80))
