@@ -95,6 +95,12 @@ def sketch(contexts: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def within(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` are in the sketch ``known``."""
+    bit = hashes & np.uint64(SKETCH_BITS - 1)
+    return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def before(hashes: np.ndarray, place: np.ndarray, depth: int, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Which words have ``depth`` words before them in their text, and the hashes of these contexts.
 
@@ -106,18 +112,35 @@ def before(hashes: np.ndarray, place: np.ndarray, depth: int, known: np.ndarray
         context = mix_pairs(context, hashes[at - back])
     if known is None:
         return at, context
-    bit = context & np.uint64(SKETCH_BITS - 1)
-    held = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    held = within(known, context)
     return at[held], context[held]
 
 
-def followed(texts: DataFrame, depths: range, known: np.ndarray | None = None) -> DataFrame:
-    """``row, context, word`` for every word of ``texts`` and the ``known`` contexts of ``depths`` words before it, as hashes."""
+def store(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as stored at ``path``. The files shuffled for it are removed at once, not when the driver next collects garbage."""
+    conf, setting = table.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        conf.set(setting, was)
+    return table.sparkSession.read.parquet(path)
+
+
+def followed(texts: DataFrame, depths: range, known: np.ndarray | None = None, held: np.ndarray | None = None) -> DataFrame:
+    """``row, context, word`` for every word of ``texts`` and the ``known`` contexts of ``depths`` words before it, as hashes.
+
+    Words that, paired with their context, are outside the sketch ``held`` are left out.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, place in hashed_pieces(batches):
             for depth in depths:
                 at, context = before(hashes, place, depth, known)
+                if held is not None:
+                    kept = within(held, mix_pairs(context, hashes[at]))
+                    at, context = at[kept], context[kept]
                 yield pa.RecordBatch.from_arrays([pa.array(rows[at]), pa.array(context.view(np.int64)), pa.array(hashes[at].view(np.int64))], ["row", "context", "word"])
 
     return texts.select("row", "text").mapInArrow(find, "row long, context long, word long")
@@ -148,14 +171,12 @@ def grow(texts: DataFrame, contexts: DataFrame, shorter: DataFrame, depth: int,
     """
     counted = count_followed(texts, depth, sketch(contexts)).groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= NEXT_COUNT)
     rated = counted.join(broadcast_if_small(contexts, BROADCAST_ROWS), "context").join(shorter, ["suffix", "word"] if "suffix" in shorter.columns else ["word"]).withColumn("p", (F.col("n") - SMOOTHING) / F.col("total"))
-    rated.write.parquet(f"{path}/rated")
-    rated = texts.sparkSession.read.parquet(f"{path}/rated")
+    rated = store(rated, f"{path}/rated")
     p, q = F.col("sum_p"), F.least(F.col("sum_q"), F.lit(1 - 1e-9))
     sums = rated.groupBy("context").agg(F.sum("p").alias("sum_p"), F.sum("q").alias("sum_q"), F.sum(F.col("p") * F.log(F.col("p") / F.col("q"))).alias("held"))
     diverge = F.col("held") + (1 - p) * F.log((1 - p) / (1 - q))
     tested = sums.select("context", (diverge >= DIVERGENCE).alias("kept"), ((1 - p) / (1 - q)).alias("rest"))
-    rated.join(broadcast_if_small(tested, BROADCAST_ROWS), "context").write.parquet(f"{path}/tree")
-    return texts.sparkSession.read.parquet(f"{path}/tree")
+    return store(rated.join(broadcast_if_small(tested, BROADCAST_ROWS), "context"), f"{path}/tree")
 
 
 def learn_tree(texts: DataFrame, counts: DataFrame, mass: float, path: str) -> DataFrame:
@@ -195,26 +216,30 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     scores are log10 probabilities of the text: the base from single words, the
     other from the tree. Repeated rows are scored, and learned from, each.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "suffix-tree")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), learn.alias("learn"), "text").write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
-    count_followed(texts.where("learn"), 0).groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
+    path = new_run_dir(docs.sparkSession, "suffix-tree")
+    texts = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), learn.alias("learn"), "text"), f"{path}/texts")
+    counts = store(count_followed(texts.where("learn"), 0).groupBy("word").agg(F.sum("n").alias("n")), f"{path}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     mass = total + SMOOTHING * (distinct + 1)
     tree = learn_tree(texts.where("learn"), counts, mass, path).where("kept")
 
     # A word takes the factor of each kept context before it, then the difference where the context holds the word.
-    # Frequent differences are sent to all texts; only words without one are shuffled, to find the others.
+    # Frequent differences are sent to all texts; only words that may have another one are shuffled, to find it.
     contexts = tree.groupBy("context").agg(F.log10(F.first("rest")).alias("gained"), F.sum("n").alias("n"))
     held = tree.select(F.xxhash64("context", "word").alias("pair"), (F.log10(F.col("p") / F.col("q")) - F.log10("rest")).alias("gained"), "n")
-    steps = followed(texts, range(1, DEPTH + 1), sketch(contexts)).select("row", "context", F.xxhash64("context", "word").alias("pair"))
+    known = sketch(contexts)
+    steps = followed(texts, range(1, DEPTH + 1), known).select("row", "context", F.xxhash64("context", "word").alias("pair"))
     (left, other_left), (often, others) = frequent(contexts, BROADCAST_ROWS), frequent(held, BROADCAST_ROWS)
     both = steps.join(left.withColumnRenamed("gained", "left"), "context", "left").join(often, "pair", "left")
     near = both.select("row", (F.coalesce("left", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0))).alias("gained"))
-    far = [steps.join(table, key, "left_anti").select("row", key).join(rest, key) for key, table, rest in (("context", left, other_left), ("pair", often, others)) if rest is not None]
-    total_of = lambda changes: changes.groupBy("row").agg(F.sum("gained").alias("gained"))
-    gained = total_of(reduce(DataFrame.unionByName, [total_of(near), *[total_of(found.select("row", "gained")) for found in far]]))
+    changes = [near]
+    if other_left is not None:
+        changes.append(steps.join(left, "context", "left_anti").select("row", "context").join(other_left, "context"))
+    if others is not None:
+        wanted = followed(texts, range(1, DEPTH + 1), known, sketch(others.select(F.col("pair").alias("context"))))
+        changes.append(wanted.select("row", F.xxhash64("context", "word").alias("pair")).join(others, "pair"))
+    total_of = lambda found: found.groupBy("row").agg(F.sum("gained").alias("gained"))
+    gained = total_of(reduce(DataFrame.unionByName, [store(total_of(found), f"{path}/gained/{k}") for k, found in enumerate(changes)]))
     tokens = followed(texts, range(1)).select("row", "word")
     common, others = frequent(counts.withColumn("times", F.col("n")), BROADCAST_ROWS)
     rare = tokens.join(common, "word", "left_anti")

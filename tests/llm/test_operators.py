@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -326,6 +327,30 @@ def test_tree_is_shuffled_to_few_words_of_a_text(spark, docs, monkeypatch):
     assert {k: row.score for k, row in by_id(suffix_tree_lm.score_texts(docs, F.lit(True))).items()} == pytest.approx(scores)
 
 
+def test_stored_tables_leave_no_shuffled_files(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString(" ").split() if "/shuffle_" in name}
+    before = shuffled()
+    stored = suffix_tree_lm.store(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), f"{scratch}/stored")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert stored.agg(F.sum("count")).first()[0] == 1000
+
+
+def test_only_words_held_by_the_tree_are_looked_for(docs):
+    texts = docs.select(F.col("doc_id").alias("row"), "text")
+    steps = suffix_tree_lm.followed(texts, range(1, 4))
+    wanted = steps.where("row = 3").select(F.xxhash64("context", "word").alias("context")).distinct()
+    everything = suffix_tree_lm.sketch(steps.select("context"))
+    found = suffix_tree_lm.followed(texts, range(1, 4), everything, suffix_tree_lm.sketch(wanted))
+    pairs = {row[0] for row in found.select(F.xxhash64("context", "word")).distinct().collect()}
+    wanted = {row.context for row in wanted.collect()}
+    assert wanted <= pairs and len(pairs - wanted) <= 5  # a sketch lets a few others pass
+
+
 def test_token_counts_match_a_unigram_model(docs, nothing):
     from tokenizers import Tokenizer, models
 
